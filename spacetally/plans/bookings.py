@@ -202,3 +202,13 @@ def format_report(spark: SparkSession, root: str, tz: str = times.LONDON) -> Dat
     from spacetally.operators.reports import format_driver_stats
 
     return format_driver_stats(drivers.driver_stats(current(spark, root)), tz)
+
+
+def validate_bookings(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Violations of every landed booking item; in strict mode the run fails on any."""
+    from spacetally.operators import validate
+
+    found = validate.violations(Tables(spark, root).booking_items)
+    if strict:
+        validate.require_valid(found)
+    return found
