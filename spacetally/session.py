@@ -48,3 +48,10 @@ def local_session(app: str = "spacetally", cores: int | str = "*", shuffle_parti
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
     )
+
+
+def staged(spark: SparkSession, df):
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage, for an
+    input that many sections read. Survives executor loss (never a local checkpoint)."""
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
