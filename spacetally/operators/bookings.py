@@ -14,7 +14,6 @@ from spacetally.functions import times
 from spacetally.operators.ranking import bucketed_rank
 from spacetally.sources.exports import is_cancelled, readable
 
-SPACE = F.lit(" ")
 
 
 def filter_status(bookings: DataFrame) -> DataFrame:
