@@ -53,10 +53,8 @@ def booking_change_log(snapshots: DataFrame, items: DataFrame) -> DataFrame:
         "owner_id", F.col("snapshot_id").alias("previous_snapshot_id"), "id",
         F.col("status").alias("p_status"), F.col("fp").alias("p_fp"),
     )
-    # Rows present now, compared with the previous export (absent there: new).
-    present = cur.filter(F.col("previous_snapshot_id").isNotNull()).join(
-        prev, ["owner_id", "previous_snapshot_id", "id"], "left"
-    )
+    # Rows present now, compared with the previous export (absent there, or first export: new).
+    present = cur.join(prev, ["owner_id", "previous_snapshot_id", "id"], "left")
     was_active = F.coalesce(F.col("p_status") != "cancelled", F.lit(True))
     change = (
         F.when(F.col("p_fp").isNull(), F.lit("new"))
