@@ -1,5 +1,338 @@
-"""DuckDB statements of what some jobs return, written independently of the Spark code
-(different algorithms where possible: minute counting for occupancy, a direct range join
-for observations). Tests run them over views named after the tables and compare."""
+"""DuckDB statements of what jobs return, written independently of the Spark code.
 
-ORACLES: dict[str, str] = {}
+They run over views named after the landed tables. The newest export is picked
+with a window instead of ``max_by``, the observation join is a direct range
+join instead of day buckets, and intervals merge with a gaps-and-islands query.
+Tests compare each job with its statement.
+"""
+
+# ISO-8601 date-time text accepted as an instant, and the offset at its end.
+ISO_DATETIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?"
+OFFSET_AT_END = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+
+
+def _instant(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{ISO_DATETIME}') THEN TRY_CAST(CASE WHEN regexp_matches({col}, "
+        f"'{OFFSET_AT_END}') THEN {col} ELSE {col} || '+00:00' END AS TIMESTAMPTZ) END"
+    )
+
+
+# Items of each owner's newest export (owner from the export), typed.
+CURRENT_ROWS = f"""
+latest AS (
+  SELECT snapshot_id, owner_id, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY fetched_at DESC, snapshot_id DESC) AS r
+    FROM snapshots) WHERE r = 1),
+cur AS (
+  SELECT i.* EXCLUDE (owner_id), l.owner_id,
+    {_instant('i.start_date')} AS st,
+    {_instant('i.end_date')} AS en,
+    coalesce(i.status <> 'cancelled', true) AS active,
+    i.space_owner_earnings.data.value AS earn,
+    i.driver_price.data.value AS paid_v
+  FROM booking_items i JOIN latest l USING (snapshot_id)),
+ok AS (SELECT *, CAST(timezone('Europe/London', st) AS DATE) AS lday, timezone('Europe/London', st) AS lst,
+       timezone('Europe/London', en) AS len FROM cur WHERE st IS NOT NULL AND en IS NOT NULL)
+"""
+
+LATEST_SNAPSHOTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY fetched_at DESC, snapshot_id DESC) AS r FROM snapshots)
+SELECT r.owner_id, r.snapshot_id, r.fetched_at, r.landed_at, r.total,
+  CAST((SELECT count(*) FROM booking_items i WHERE i.snapshot_id = r.snapshot_id) AS BIGINT) AS items
+FROM ranked r WHERE r = 1
+"""
+
+FILTER_STATUS_SQL = f"WITH {CURRENT_ROWS} SELECT owner_id, snapshot_id, pos, id, status, active FROM cur"
+
+SUMMARY_SQL = f"""WITH {CURRENT_ROWS}
+SELECT o.owner_id,
+  CAST(count(c.snapshot_id) FILTER (WHERE c.active) AS BIGINT) AS bookings,
+  CAST(count(c.snapshot_id) FILTER (WHERE c.status = 'cancelled') AS BIGINT) AS cancelled,
+  CAST(count(DISTINCT c.driver_id) FILTER (WHERE c.active) AS BIGINT) AS drivers
+FROM latest o LEFT JOIN cur c USING (owner_id) GROUP BY o.owner_id
+"""
+
+EARNINGS_TOTALS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT o.owner_id,
+  CAST(coalesce(sum(CAST(coalesce(k.earn, 0) AS DECIMAL(20,2))), 0) AS DECIMAL(20,2)) AS total,
+  CAST(coalesce(sum(CAST(coalesce(k.earn, 0) AS DECIMAL(20,2))) FILTER (WHERE k.lday >= DATE '2026-04-06'), 0) AS DECIMAL(20,2)) AS tax_year,
+  CAST(count(k.snapshot_id) AS BIGINT) AS bookings
+FROM latest o LEFT JOIN (SELECT * FROM ok WHERE active) k USING (owner_id) GROUP BY o.owner_id
+"""
+
+EARNINGS_BY_PERIOD_SQL = f"""WITH {CURRENT_ROWS},
+keyed AS (
+  SELECT owner_id, earn, 'day' AS period, lday AS period_start FROM ok WHERE active
+  UNION ALL SELECT owner_id, earn, 'week', CAST(date_trunc('week', lday) AS DATE) FROM ok WHERE active
+  UNION ALL SELECT owner_id, earn, 'month', CAST(date_trunc('month', lday) AS DATE) FROM ok WHERE active
+  UNION ALL SELECT owner_id, earn, 'quarter', CAST(date_trunc('quarter', lday) AS DATE) FROM ok WHERE active
+  UNION ALL SELECT owner_id, earn, 'year', CAST(date_trunc('year', lday) AS DATE) FROM ok WHERE active)
+SELECT owner_id, period, period_start, CAST(sum(CAST(coalesce(earn, 0) AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS value
+FROM keyed GROUP BY ALL
+"""
+
+EARNINGS_BY_TAX_YEAR_SQL = f"""WITH {CURRENT_ROWS}
+SELECT owner_id,
+  CASE WHEN lday >= make_date(year(lday), 4, 6) THEN make_date(year(lday), 4, 6) ELSE make_date(year(lday) - 1, 4, 6) END AS tax_year_start,
+  CAST(sum(CAST(coalesce(earn, 0) AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS earnings,
+  CAST(sum(CAST(coalesce(paid_v, 0) AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS paid,
+  CAST(count(*) AS BIGINT) AS bookings
+FROM ok WHERE active GROUP BY ALL
+"""
+
+UPCOMING_BOOKINGS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT owner_id, snapshot_id, pos, id, status, end_date FROM cur
+WHERE regexp_full_match(substr(end_date, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND TRY_CAST(substr(end_date, 1, 10) AS DATE) >= DATE '2026-06-28'
+"""
+
+DRIVER_BOOKINGS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT owner_id, driver_id, snapshot_id, pos, id, status FROM cur WHERE CAST(driver_id AS VARCHAR) LIKE '%7'
+"""
+
+DRIVER_MONTHLY_HISTORY_SQL = f"""WITH {CURRENT_ROWS}
+SELECT owner_id, driver_id, substr(start_date, 1, 7) AS month, CAST(count(*) AS BIGINT) AS bookings
+FROM cur WHERE active AND regexp_full_match(substr(start_date, 1, 7), '[0-9]{{4}}-(0[1-9]|1[0-2])')
+GROUP BY ALL
+"""
+
+DRIVER_PROFILES_SQL = f"""WITH {CURRENT_ROWS},
+last AS (SELECT *, row_number() OVER (PARTITION BY owner_id, driver_id ORDER BY pos DESC) AS r FROM cur)
+SELECT owner_id, driver_id, driver.data.name AS name, driver.data.email AS email, driver.data.phone_number AS phone,
+  driver.data.company_name AS company, driver.data.profile_photo AS profile_photo,
+  driver.data.registration_date AS registered_at
+FROM last WHERE r = 1
+"""
+
+REPEAT_DRIVERS_SQL = f"""WITH {CURRENT_ROWS},
+per AS (SELECT owner_id, driver_id, count(*) AS n, sum(CAST(coalesce(earn, 0) AS DECIMAL(20,2))) AS e
+        FROM cur WHERE active GROUP BY ALL)
+SELECT owner_id, CAST(count(*) AS BIGINT) AS drivers, CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeaters,
+  count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_rate,
+  CASE WHEN sum(e) = 0 THEN 0.0 ELSE CAST(coalesce(sum(e) FILTER (WHERE n >= 2), 0) AS DOUBLE) / CAST(sum(e) AS DOUBLE) END
+    AS returning_revenue_share
+FROM per GROUP BY owner_id
+"""
+
+NEW_DRIVERS_SQL = f"""WITH {CURRENT_ROWS},
+firsts AS (SELECT owner_id, driver_id, min(lday) AS f FROM ok WHERE active GROUP BY ALL)
+SELECT owner_id, CAST(count(*) FILTER (WHERE f >= DATE '2026-04-06') AS BIGINT) AS new_drivers FROM firsts GROUP BY owner_id
+"""
+
+BUSIEST_WEEKDAY_SQL = f"""WITH {CURRENT_ROWS},
+per AS (SELECT owner_id, dayname(lday) AS weekday, count(*) AS n, min(pos) AS p FROM ok WHERE active GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY n DESC, p) AS r FROM per)
+SELECT owner_id, weekday, CAST(n AS BIGINT) AS bookings FROM ranked WHERE r = 1
+"""
+
+BUSIEST_HOUR_SQL = f"""WITH {CURRENT_ROWS},
+per AS (SELECT owner_id, printf('%02d:00', hour(lst)) AS hour, count(*) AS n, min(pos) AS p FROM ok WHERE active GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY n DESC, p) AS r FROM per)
+SELECT owner_id, hour, CAST(n AS BIGINT) AS bookings FROM ranked WHERE r = 1
+"""
+
+TOP_REVENUE_SHARE_SQL = f"""WITH {CURRENT_ROWS},
+per AS (SELECT owner_id, driver_id, sum(CAST(coalesce(earn, 0) AS DECIMAL(20,2))) AS e FROM cur WHERE active GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY e DESC) AS r FROM per)
+SELECT owner_id, CAST(sum(e) FILTER (WHERE r <= 3) AS DECIMAL(20,2)) AS top_three, CAST(sum(e) AS DECIMAL(20,2)) AS total,
+  CASE WHEN sum(e) = 0 THEN 0.0 ELSE CAST(sum(e) FILTER (WHERE r <= 3) AS DOUBLE) / CAST(sum(e) AS DOUBLE) END AS share
+FROM ranked GROUP BY owner_id
+"""
+
+LONGEST_STAY_SQL = f"""WITH {CURRENT_ROWS},
+ranked AS (SELECT *, epoch_us(en) - epoch_us(st) AS us,
+  row_number() OVER (PARTITION BY owner_id ORDER BY epoch_us(en) - epoch_us(st) DESC, pos) AS r FROM ok WHERE active)
+SELECT owner_id, id AS booking_id, pos, driver.data.name AS driver_name,
+  CAST(printf('%.1f', us / 3600000000.0) AS DOUBLE) AS hours, TRY_CAST(substr(start_date, 1, 10) AS DATE) AS date
+FROM ranked WHERE r = 1
+"""
+
+DATE_SPINE_SQL = f"""WITH {CURRENT_ROWS},
+b AS (SELECT listing_id, min(CAST(lst AS DATE)) AS f, max(CAST(len AS DATE)) AS l FROM ok WHERE active GROUP BY listing_id)
+SELECT listing_id, CAST(d AS DATE) AS day FROM b, generate_series(f, l, INTERVAL 1 DAY) AS g(d) WHERE f <= l
+"""
+
+_SEGMENTS = f"""WITH {CURRENT_ROWS},
+days AS (SELECT listing_id, snapshot_id, pos, id, lst, len, CAST(d AS DATE) AS day
+         FROM ok, generate_series(CAST(lst AS DATE), CAST(len AS DATE), INTERVAL 1 DAY) AS g(d)
+         WHERE active AND CAST(lst AS DATE) <= CAST(len AS DATE)),
+segs AS (SELECT listing_id, snapshot_id, pos, id, day, greatest(lst, CAST(day AS TIMESTAMP)) AS seg_start,
+         least(len, CAST(day + 1 AS TIMESTAMP)) AS seg_end FROM days)
+"""
+
+DAY_SEGMENTS_SQL = _SEGMENTS + """
+SELECT listing_id, snapshot_id, pos, id, day, seg_start, seg_end,
+  (epoch_us(seg_end) - epoch_us(seg_start)) / 60000000.0 AS minutes
+FROM segs WHERE seg_start < seg_end
+"""
+
+_MERGED = _SEGMENTS + """,
+live AS (SELECT * FROM segs WHERE seg_start < seg_end),
+marked AS (SELECT *, CASE WHEN seg_start <= max(seg_end) OVER (PARTITION BY listing_id, day ORDER BY seg_start, seg_end,
+    snapshot_id, pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS new_island FROM live),
+islands AS (SELECT *, sum(new_island) OVER (PARTITION BY listing_id, day ORDER BY seg_start, seg_end, snapshot_id, pos
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM marked),
+merged AS (SELECT listing_id, day, min(seg_start) AS start, max(seg_end) AS "end", count(*) AS parts
+           FROM islands GROUP BY listing_id, day, island)
+"""
+
+MERGE_INTERVALS_SQL = _MERGED + """
+SELECT listing_id, day, start, "end", (epoch_us("end") - epoch_us(start)) / 60000000.0 AS minutes, CAST(parts AS BIGINT) AS parts
+FROM merged
+"""
+
+DAILY_OCCUPANCY_SQL = _MERGED.replace("WITH ", "WITH ", 1) + """,
+bounds AS (SELECT listing_id, min(CAST(lst AS DATE)) AS f, max(CAST(len AS DATE)) AS l FROM ok WHERE active GROUP BY listing_id),
+spine AS (SELECT listing_id, CAST(d AS DATE) AS day FROM bounds, generate_series(f, l, INTERVAL 1 DAY) AS g(d) WHERE f <= l),
+per AS (SELECT listing_id, day, sum((epoch_us("end") - epoch_us(start)) / 60000000.0) AS m FROM merged GROUP BY ALL)
+SELECT s.listing_id, s.day, least(coalesce(p.m, 0.0), 1440.0) AS minutes, least(coalesce(p.m, 0.0), 1440.0) / 1440.0 AS ratio,
+  CASE WHEN coalesce(p.m, 0) > 0 THEN 1 ELSE 0 END AS occupied
+FROM spine s LEFT JOIN per p USING (listing_id, day)
+"""
+
+_OBS_PAIRS = f"""WITH {CURRENT_ROWS},
+pairs AS (SELECT o.listing_id, o.id AS observation_id, o.observed_at, o.status, k.id AS booking_id, k.snapshot_id, k.pos, k.st,
+                 k.owner_id
+          FROM observations o JOIN ok k ON o.listing_id = k.listing_id AND k.active AND k.st <= o.observed_at AND o.observed_at < k.en)
+"""
+
+OBSERVATIONS_IN_BOOKINGS_SQL = _OBS_PAIRS + """
+SELECT listing_id, observation_id, observed_at, status, booking_id, snapshot_id, pos FROM pairs
+"""
+
+ATTRIBUTE_OBSERVATIONS_SQL = _OBS_PAIRS + """,
+best AS (SELECT *, row_number() OVER (PARTITION BY observation_id ORDER BY st, pos, snapshot_id) AS r FROM pairs)
+SELECT o.listing_id, o.id AS observation_id, o.observed_at, b.booking_id, b.snapshot_id, b.pos
+FROM (SELECT DISTINCT id, listing_id, observed_at FROM observations) o
+LEFT JOIN (SELECT * FROM best WHERE r = 1) b ON b.observation_id = o.id
+"""
+
+UNMATCHED_OBSERVATIONS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT o.listing_id, o.id, o.observed_at, o.plate, CAST(timezone('Europe/London', o.observed_at) AS DATE) AS day
+FROM observations o WHERE o.status = 'occupied' AND NOT EXISTS (
+  SELECT 1 FROM ok k WHERE k.active AND k.listing_id = o.listing_id AND k.st <= o.observed_at AND o.observed_at < k.en)
+"""
+
+BOOKING_OBSERVATION_COUNTS_SQL = _OBS_PAIRS + """
+SELECT k.owner_id, k.listing_id, k.snapshot_id, k.pos, k.id,
+  CAST(count(p.observation_id) AS BIGINT) AS observations,
+  CAST(count(p.observation_id) FILTER (WHERE p.status = 'occupied') AS BIGINT) AS occupied,
+  min(p.observed_at) AS first_seen, max(p.observed_at) AS last_seen
+FROM ok k LEFT JOIN pairs p ON p.snapshot_id = k.snapshot_id AND p.pos = k.pos
+WHERE k.active GROUP BY ALL
+"""
+
+_VALID_FILES = """
+files AS (SELECT file_id, month FROM sensor_files
+          WHERE schema_version = 1 AND regexp_full_match(month, '[0-9]{4}-[0-9]{2}')
+            AND regexp_extract(path, '/([0-9]{4}-[0-9]{2})\\.json$', 1) = month),
+counted AS (SELECT o.*, f.month FROM observations o JOIN files f USING (file_id))
+"""
+
+LAND_OBSERVATIONS_SQL = f"""WITH {_VALID_FILES}
+SELECT id, file_id, listing_id, observed_at, status, plate, vehicle_description, month FROM counted
+"""
+
+READ_OBSERVATIONS_SQL = f"""WITH {_VALID_FILES}
+SELECT id, file_id, listing_id, observed_at, status, plate, vehicle_description, month FROM counted
+WHERE month IN ('2026-03', '2026-04')
+"""
+
+_IN_RANGE = f"""WITH {_VALID_FILES},
+ranged AS (SELECT *, CAST(timezone('Europe/London', observed_at) AS DATE) AS day, timezone('Europe/London', observed_at) AS lt
+           FROM counted WHERE CAST(timezone('Europe/London', observed_at) AS DATE) BETWEEN DATE '2026-03-15' AND DATE '2026-04-18')
+"""
+
+OBSERVATIONS_BY_DAY_SQL = _IN_RANGE + """,
+listings AS (SELECT DISTINCT listing_id FROM ranged),
+spine AS (SELECT listing_id, CAST(d AS DATE) AS day FROM listings,
+          generate_series(DATE '2026-03-15', DATE '2026-04-18', INTERVAL 1 DAY) AS g(d)),
+per AS (SELECT listing_id, day, count(*) AS n, list_sort(list(id)) AS ids FROM ranged GROUP BY ALL)
+SELECT s.listing_id, s.day, CAST(coalesce(p.n, 0) AS BIGINT) AS observations, coalesce(p.ids, []::BIGINT[]) AS ids
+FROM spine s LEFT JOIN per p USING (listing_id, day)
+"""
+
+OBSERVATION_BINS_SQL = _IN_RANGE + """
+SELECT listing_id, day, CAST((hour(lt) * 60 + minute(lt)) // 15 AS INTEGER) AS bin, status,
+  printf('%02d:%02d', ((hour(lt) * 60 + minute(lt)) // 15 * 15) // 60, ((hour(lt) * 60 + minute(lt)) // 15 * 15) % 60) AS label,
+  CAST(count(*) AS BIGINT) AS observations, list_sort(list(id)) AS ids
+FROM ranged GROUP BY ALL
+"""
+
+TIME_COLUMNS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT snapshot_id, pos, id, lday AS local_day, CAST(hour(lst) * 60 + minute(lst) AS INTEGER) AS minute_of_day,
+  dayname(lday) AS weekday, CAST(hour(lst) AS INTEGER) AS hour, CAST(date_trunc('week', lday) AS DATE) AS week_start,
+  CAST(date_trunc('month', lday) AS DATE) AS month_start, CAST(date_trunc('quarter', lday) AS DATE) AS quarter_start,
+  CAST(date_trunc('year', lday) AS DATE) AS year_start,
+  CASE WHEN lday >= make_date(year(lday), 4, 6) THEN make_date(year(lday), 4, 6) ELSE make_date(year(lday) - 1, 4, 6) END AS tax_year_start,
+  (epoch_us(en) - epoch_us(st)) / 3600000000.0 AS hours
+FROM ok
+"""
+
+MONTH_EVENTS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT snapshot_id, pos, id, st AS start, en AS "end",
+  coalesce(vehicle.data.registration, '') || ' · ' || coalesce(driver.data.name, '') AS title,
+  coalesce(status = 'cancelled', false) AS cancelled,
+  CAST(timezone('Europe/London', st) AS DATE) = CAST(timezone('Europe/London', en - INTERVAL 1 MILLISECOND) AS DATE) AS single_day
+FROM ok
+"""
+
+VEHICLES_SQL = f"""WITH {CURRENT_ROWS},
+ranked AS (SELECT owner_id, vehicle_id, vehicle.data AS v, pos,
+           row_number() OVER (PARTITION BY owner_id, vehicle_id ORDER BY pos DESC) AS r,
+           min(pos) OVER (PARTITION BY owner_id, vehicle_id) AS first_pos FROM cur),
+last AS (SELECT * FROM ranked WHERE r = 1)
+SELECT owner_id, vehicle_id, v.id AS id, v.registration AS registration, v.make AS make, v.model AS model, v.colour AS colour,
+  v.is_primary AS "primary", v.auto_pay AS auto_pay,
+  CAST(row_number() OVER (PARTITION BY owner_id ORDER BY v.registration NULLS FIRST, first_pos) AS INTEGER) AS rank
+FROM last
+"""
+
+DRIVER_LEADERBOARD_SQL = f"""WITH {CURRENT_ROWS},
+per AS (SELECT owner_id, driver_id,
+          CAST(coalesce(sum(CAST(coalesce(earn, 0) AS DECIMAL(20,2))) FILTER (WHERE active), 0) AS DECIMAL(20,2)) AS earnings,
+          max(CASE WHEN is_last THEN driver.data.name END) AS name, min(pos) AS first_pos,
+          CAST(count(*) FILTER (WHERE active) AS BIGINT) AS bookings, CAST(count(*) FILTER (WHERE NOT active) AS BIGINT) AS cancelled
+        FROM (SELECT *, pos = max(pos) OVER (PARTITION BY owner_id, driver_id) AS is_last FROM cur) GROUP BY ALL)
+SELECT owner_id, driver_id,
+  CAST(row_number() OVER (PARTITION BY owner_id ORDER BY earnings DESC, name NULLS LAST, first_pos) AS INTEGER) AS rank,
+  earnings, name, bookings, cancelled
+FROM per
+"""
+
+ORACLES: dict[str, str] = {
+    "latest_snapshots": LATEST_SNAPSHOTS_SQL,
+    "filter_status": FILTER_STATUS_SQL,
+    "summary": SUMMARY_SQL,
+    "earnings_totals": EARNINGS_TOTALS_SQL,
+    "earnings_by_period": EARNINGS_BY_PERIOD_SQL,
+    "earnings_by_tax_year": EARNINGS_BY_TAX_YEAR_SQL,
+    "upcoming_bookings": UPCOMING_BOOKINGS_SQL,
+    "driver_bookings": DRIVER_BOOKINGS_SQL,
+    "driver_monthly_history": DRIVER_MONTHLY_HISTORY_SQL,
+    "driver_profiles": DRIVER_PROFILES_SQL,
+    "repeat_drivers": REPEAT_DRIVERS_SQL,
+    "new_drivers": NEW_DRIVERS_SQL,
+    "busiest_weekday": BUSIEST_WEEKDAY_SQL,
+    "busiest_hour": BUSIEST_HOUR_SQL,
+    "top_revenue_share": TOP_REVENUE_SHARE_SQL,
+    "longest_stay": LONGEST_STAY_SQL,
+    "date_spine": DATE_SPINE_SQL,
+    "day_segments": DAY_SEGMENTS_SQL,
+    "merge_intervals": MERGE_INTERVALS_SQL,
+    "daily_occupancy": DAILY_OCCUPANCY_SQL,
+    "observations_in_bookings": OBSERVATIONS_IN_BOOKINGS_SQL,
+    "attribute_observations": ATTRIBUTE_OBSERVATIONS_SQL,
+    "unmatched_observations": UNMATCHED_OBSERVATIONS_SQL,
+    "booking_observation_counts": BOOKING_OBSERVATION_COUNTS_SQL,
+    "land_observations": LAND_OBSERVATIONS_SQL,
+    "read_observations": READ_OBSERVATIONS_SQL,
+    "observations_by_day": OBSERVATIONS_BY_DAY_SQL,
+    "observation_bins": OBSERVATION_BINS_SQL,
+    "time_columns": TIME_COLUMNS_SQL,
+    "month_events": MONTH_EVENTS_SQL,
+    "vehicles": VEHICLES_SQL,
+    "driver_leaderboard": DRIVER_LEADERBOARD_SQL,
+}
