@@ -163,10 +163,12 @@ def vehicles(bookings: DataFrame) -> DataFrame:
     Registration order is code-point order with nulls first.
     """
     recs = vehicle_records(bookings)
-    w = Window.partitionBy("owner_id").orderBy(
-        F.col("record.registration").asc_nulls_first(), F.col("first_pos")
-    )
-    return recs.select(
+    order = [F.col("record.registration").asc_nulls_first(), F.col("first_pos")]
+    # Plates share a bucket by their first two characters; prefix order agrees with full
+    # code-point order. '0' marks a null plate and '1' prefixes the rest, so nulls come first.
+    prefix = F.concat(F.lit("1"), F.substring("record.registration", 1, 2))
+    ranked = bucketed_rank(recs, ["owner_id"], order, F.coalesce(prefix, F.lit("0")))
+    return ranked.select(
         "owner_id", "vehicle_id",
         F.col("record.id").alias("id"),
         F.col("record.registration").alias("registration"),
@@ -175,7 +177,7 @@ def vehicles(bookings: DataFrame) -> DataFrame:
         F.col("record.colour").alias("colour"),
         F.col("record.is_primary").alias("primary"),
         F.col("record.auto_pay").alias("auto_pay"),
-        F.row_number().over(w).cast("int").alias("rank"),
+        "rank",
     )
 
 

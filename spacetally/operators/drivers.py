@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spacetally.functions import times
 from spacetally.functions.money import money_sum, round_half_even_exact, share
+from spacetally.operators.ranking import bucketed_rank
 from spacetally.sources.exports import is_cancelled, readable
 
 OWNER = ("owner_id",)
@@ -70,7 +71,7 @@ def driver_leaderboard(bookings: DataFrame, by: Sequence[str] = OWNER) -> DataFr
     """Drivers ranked per key by earnings (descending), then name (nulls last), then first
     appearance; cancelled-only drivers included with zero earnings.
 
-    The rank window runs over one row per driver, after aggregation.
+    The rank runs over one row per driver, after aggregation, in whole-pound buckets.
     """
     act = F.col("active")
     per = bookings.groupBy(*by, "driver_id").agg(
@@ -80,11 +81,11 @@ def driver_leaderboard(bookings: DataFrame, by: Sequence[str] = OWNER) -> DataFr
         F.count_if(act).alias("bookings"),
         F.count_if(~act).alias("cancelled"),
     )
-    w = Window.partitionBy(*by).orderBy(F.desc("earnings"), F.asc_nulls_last("name"), F.asc("first_pos"))
-    return per.select(
-        *by, "driver_id", F.row_number().over(w).cast("int").alias("rank"),
-        "earnings", "name", "bookings", "cancelled",
-    )
+    # Bucket by whole pounds (descending) so an owner with very many drivers is ranked
+    # bucket by bucket rather than in one sorted partition.
+    bucket = -F.floor(F.col("earnings")).cast("long")
+    ranked = bucketed_rank(per, list(by), [F.desc("earnings"), F.asc_nulls_last("name"), F.asc("first_pos")], bucket)
+    return ranked.select(*by, "driver_id", "rank", "earnings", "name", "bookings", "cancelled")
 
 
 def _driver_money(bookings: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -29,7 +29,9 @@ def bucketed_rank(
 ) -> DataFrame:
     """Add a 1-based ``name`` column equal to ``row_number()`` over
     ``partition_by`` ordered by ``order_by``. ``bucket`` must never decrease
-    along that ordering (e.g. the date of the first sort key)."""
+    along that ordering (e.g. the date of the first sort key) and must never be null;
+    ``partition_by`` columns must not be null either (plain equi-join keys keep the
+    join and the final window on one hash partitioning)."""
     keys = list(partition_by)
     df = df.withColumn("_bucket", bucket)
     counts = df.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
