@@ -139,13 +139,13 @@ def booking_vehicles(bookings: DataFrame) -> DataFrame:
     records = vehicle_records(bookings)
     by_nested = (
         records.filter(F.col("record.id").isNotNull())
-        .groupBy("owner_id", F.col("record.id").alias("nested_id"))
+        .groupBy(F.col("owner_id").alias("record_owner"), F.col("record.id").alias("nested_id"))
         .agg(F.max_by("record", "last_pos").alias("record"))
     )
     rows = bookings.select("owner_id", "snapshot_id", "pos", "id", F.col("vehicle.data").alias("own"))
     joined = rows.join(
-        by_nested, (rows.owner_id == by_nested.owner_id) & (F.col("own.id") == by_nested.nested_id), "left"
-    ).drop(by_nested.owner_id)
+        by_nested, (F.col("owner_id") == F.col("record_owner")) & (F.col("own.id") == F.col("nested_id")), "left"
+    )
     matched = F.col("nested_id").isNotNull()
     own_mm = F.concat_ws(" ", F.nullif(F.col("own.make"), F.lit("")), F.nullif(F.col("own.model"), F.lit("")))
     rec_mm = F.concat_ws(" ", F.nullif(F.col("record.make"), F.lit("")), F.nullif(F.col("record.model"), F.lit("")))

@@ -302,6 +302,141 @@ SELECT owner_id, driver_id,
 FROM per
 """
 
+BOOKING_ROWS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT owner_id, snapshot_id, pos, id, st AS start, en AS "end", status, title, booking_type,
+  driver.data.id AS driver_id, vehicle.data.id AS vehicle_id, driver.data.name AS driver_name,
+  driver.data.email AS driver_email, driver.data.phone_number AS driver_phone,
+  vehicle.data.registration AS registration,
+  concat_ws(' ', nullif(vehicle.data.make, ''), nullif(vehicle.data.model, '')) AS vehicle,
+  vehicle.data.colour AS vehicle_colour, earn AS earnings, paid_v AS paid,
+  CAST(row_number() OVER (PARTITION BY owner_id ORDER BY st, pos) AS INTEGER) AS rank
+FROM ok
+"""
+
+DRIVER_STATS_SQL = f"""WITH {CURRENT_ROWS},
+regs AS (SELECT owner_id, driver_id, list_sort(list(DISTINCT vehicle.data.registration)
+           FILTER (WHERE vehicle.data.registration IS NOT NULL)) AS vehicles FROM ok GROUP BY ALL),
+agg AS (SELECT owner_id, driver_id,
+  CAST(count(*) FILTER (WHERE active) AS BIGINT) AS bookings,
+  CAST(count(*) FILTER (WHERE NOT active) AS BIGINT) AS cancelled,
+  CAST(coalesce(sum(CAST(coalesce(earn, 0) AS DECIMAL(20,2))) FILTER (WHERE active), 0) AS DECIMAL(20,2)) AS earnings,
+  CAST(coalesce(sum(CAST(coalesce(paid_v, 0) AS DECIMAL(20,2))) FILTER (WHERE active), 0) AS DECIMAL(20,2)) AS paid,
+  CAST(sum(epoch_us(en) - epoch_us(st)) FILTER (WHERE active) AS HUGEINT) AS us_sum,
+  max(epoch_us(en) - epoch_us(st)) FILTER (WHERE active) AS us_max,
+  min(st) FILTER (WHERE active) AS first_start, max(st) FILTER (WHERE active) AS last_start
+  FROM ok GROUP BY ALL)
+SELECT a.owner_id, a.driver_id, bookings, cancelled, earnings, paid,
+  CASE WHEN bookings > 0 THEN CAST(printf('%.1f', CAST(us_sum AS DOUBLE) / bookings / 3600000000.0) AS DOUBLE) ELSE 0.0 END AS average_hours,
+  CASE WHEN bookings > 0 THEN CAST(printf('%.1f', us_max / 3600000000.0) AS DOUBLE) ELSE 0.0 END AS longest_hours,
+  first_start, last_start, coalesce(r.vehicles, []::VARCHAR[]) AS vehicles
+FROM agg a JOIN regs r ON r.owner_id = a.owner_id AND r.driver_id IS NOT DISTINCT FROM a.driver_id
+"""
+
+SEARCH_BOOKINGS_SQL = f"""WITH {CURRENT_ROWS}
+SELECT owner_id, snapshot_id, pos, id FROM cur
+WHERE coalesce(status, '') <> 'cancelled'
+  AND contains(lower(coalesce(driver.data.name, '') || ' ' || coalesce(vehicle.data.registration, '') || ' '
+      || concat_ws(' ', nullif(vehicle.data.make, ''), nullif(vehicle.data.model, ''))), 'fo')
+"""
+
+SEARCH_DRIVERS_SQL = f"""WITH {CURRENT_ROWS},
+last AS (SELECT owner_id, driver_id, driver.data.name AS name, driver.data.email AS email,
+         row_number() OVER (PARTITION BY owner_id, driver_id ORDER BY pos DESC) AS r FROM cur),
+regs AS (SELECT owner_id, driver_id, array_to_string(list_sort(list(DISTINCT vehicle.data.registration)
+           FILTER (WHERE vehicle.data.registration IS NOT NULL)), ',') AS plates FROM cur GROUP BY ALL)
+SELECT l.owner_id, l.driver_id FROM last l JOIN regs g ON g.owner_id = l.owner_id AND g.driver_id IS NOT DISTINCT FROM l.driver_id
+WHERE l.r = 1 AND contains(lower(coalesce(l.name, '') || ' ' || coalesce(l.email, '') || ' ' || coalesce(g.plates, '')), 'ow')
+"""
+
+TIMELINE_SEGMENTS_SQL = f"""WITH {CURRENT_ROWS},
+b AS (SELECT listing_id, snapshot_id, pos, id, CAST(lst AS DATE) AS sd, CAST(len AS DATE) AS ed,
+        hour(lst) * 60 + minute(lst) AS sm, hour(len) * 60 + minute(len) AS em FROM ok WHERE active),
+d AS (SELECT b.*, CAST(g.d AS DATE) AS day FROM b,
+        generate_series(DATE '2026-03-15', DATE '2026-04-18', INTERVAL 1 DAY) AS g(d)
+      WHERE CAST(g.d AS DATE) BETWEEN sd AND ed),
+m AS (SELECT listing_id, snapshot_id, pos, id, day, CAST(CASE WHEN day = sd THEN sm ELSE 0 END AS INTEGER) AS start_min,
+        CAST(CASE WHEN day = ed THEN em ELSE 1440 END AS INTEGER) AS end_min FROM d)
+SELECT * FROM m WHERE end_min > start_min
+"""
+
+CALENDAR_SEGMENTS_SQL = f"""WITH {CURRENT_ROWS},
+v AS (SELECT * FROM ok WHERE coalesce(status, '') <> 'cancelled'),
+d AS (SELECT v.owner_id, v.snapshot_id, v.pos, v.id, v.st, v.en, CAST(g.d AS DATE) AS day
+      FROM v, generate_series(CAST(v.lst AS DATE), CAST(v.len AS DATE), INTERVAL 1 DAY) AS g(d)
+      WHERE CAST(v.lst AS DATE) <= CAST(v.len AS DATE)),
+m AS (SELECT *, timezone('Europe/London', CAST(day AS TIMESTAMP)) AS mid,
+        timezone('Europe/London', CAST(day + 1 AS TIMESTAMP)) AS nxt FROM d)
+SELECT owner_id, snapshot_id, pos, id, day,
+  (epoch_us(greatest(st, mid)) - epoch_us(mid)) / 60000000.0 AS start_minutes,
+  (epoch_us(least(en, nxt)) - epoch_us(mid)) / 60000000.0 AS end_minutes
+FROM m WHERE mid < en
+"""
+
+OBSERVATIONS_ON_DAY_SQL = """
+SELECT listing_id, id, observed_at, status, plate,
+  CAST(row_number() OVER (PARTITION BY listing_id ORDER BY observed_at, id) AS BIGINT) AS seq
+FROM observations
+WHERE observed_at >= TIMESTAMPTZ '2026-03-29 00:00:00+00' AND observed_at < TIMESTAMPTZ '2026-03-29 23:00:00+00'
+"""
+
+EVENTS_AFTER_SQL = f"""
+WITH e AS (SELECT calendar_id, event_id, {_instant('start.date_time')} AS st, {_instant('"end".date_time')} AS en,
+             extended_properties.private['data_hash'] AS data_hash, extended_properties.private['booking_id'] AS booking_id
+           FROM calendar_events)
+SELECT calendar_id, event_id, st AS start, en AS "end", data_hash, booking_id FROM e
+WHERE st IS NOT NULL AND en IS NOT NULL AND en > TIMESTAMPTZ '2026-06-27 23:00:00+00'
+"""
+
+READ_SNAPSHOT_SQL = f"""
+SELECT i.snapshot_id, i.pos, s.fetched_at, i.id, i.listing_id, i.owner_id, i.driver_id, i.vehicle_id, i.status,
+  {_instant('i.start_date')} AS start, {_instant('i.end_date')} AS "end", i.start_date AS start_text, i.end_date AS end_text,
+  i.space_owner_earnings.data.value AS earnings, i.driver_price.data.value AS paid
+FROM booking_items i LEFT JOIN snapshots s USING (snapshot_id)
+"""
+
+BOOKING_VEHICLES_SQL = f"""WITH {CURRENT_ROWS},
+rec AS (SELECT owner_id, vehicle_id, vehicle.data AS v, pos,
+          row_number() OVER (PARTITION BY owner_id, vehicle_id ORDER BY pos DESC) AS r FROM cur),
+byid AS (SELECT owner_id, v, row_number() OVER (PARTITION BY owner_id, v.id ORDER BY pos DESC) AS r2
+         FROM rec WHERE r = 1 AND v.id IS NOT NULL)
+SELECT c.owner_id, c.snapshot_id, c.pos, c.id, b.v IS NOT NULL AS matched,
+  coalesce(b.v.colour, c.vehicle.data.colour) AS colour,
+  CASE WHEN b.v IS NOT NULL THEN concat_ws(' ', nullif(b.v.make, ''), nullif(b.v.model, ''))
+       ELSE concat_ws(' ', nullif(c.vehicle.data.make, ''), nullif(c.vehicle.data.model, '')) END AS make_model
+FROM cur c LEFT JOIN (SELECT * FROM byid WHERE r2 = 1) b ON b.owner_id = c.owner_id AND b.v.id = c.vehicle.data.id
+"""
+
+REFRESH_DASHBOARDS_STREAM_SQL = """
+WITH latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY owner_id ORDER BY fetched_at DESC, snapshot_id DESC) AS r
+                FROM snapshots) WHERE r = 1)
+SELECT l.owner_id, l.snapshot_id, l.fetched_at, CAST(count(i.pos) AS BIGINT) AS items,
+  CAST(count(i.pos) FILTER (WHERE coalesce(i.status <> 'cancelled', true)) AS BIGINT) AS active,
+  CAST(count(i.pos) FILTER (WHERE i.status = 'cancelled') AS BIGINT) AS cancelled,
+  CAST(count(DISTINCT i.driver_id) FILTER (WHERE coalesce(i.status <> 'cancelled', true)) AS BIGINT) AS drivers,
+  CAST(coalesce(sum(CAST(i.space_owner_earnings.data.value AS DECIMAL(20,2))) FILTER (WHERE coalesce(i.status <> 'cancelled', true)), 0) AS DECIMAL(20,2)) AS earnings
+FROM latest l LEFT JOIN booking_items i USING (snapshot_id) GROUP BY l.owner_id, l.snapshot_id, l.fetched_at
+"""
+
+OBSERVATION_BINS_STREAM_SQL = """
+WITH t AS (SELECT *, timezone('Europe/London', observed_at) AS lt FROM observations)
+SELECT listing_id, CAST(lt AS DATE) AS day, CAST((hour(lt) * 60 + minute(lt)) // 15 AS INTEGER) AS bin, status,
+  printf('%02d:%02d', ((hour(lt) * 60 + minute(lt)) // 15 * 15) // 60, ((hour(lt) * 60 + minute(lt)) // 15 * 15) % 60) AS label,
+  CAST(count(*) AS BIGINT) AS events, min(observed_at) AS first_at, max(observed_at) AS last_at
+FROM t GROUP BY ALL
+"""
+
+MERGE_SNAPSHOT_INTO_BOOKINGS_SQL = """
+WITH rows AS (SELECT s.owner_id, i.id, i.snapshot_id, s.fetched_at, i.pos, i.status,
+                row_number() OVER (PARTITION BY i.snapshot_id, i.id ORDER BY i.pos DESC) AS r
+              FROM booking_items i JOIN snapshots s USING (snapshot_id) WHERE i.id IS NOT NULL),
+last_in_export AS (SELECT * FROM rows WHERE r = 1),
+best AS (SELECT *, row_number() OVER (PARTITION BY owner_id, id ORDER BY fetched_at DESC, snapshot_id DESC) AS r2 FROM last_in_export),
+newest AS (SELECT owner_id, snapshot_id AS newest_id FROM (SELECT *, row_number() OVER (PARTITION BY owner_id
+           ORDER BY fetched_at DESC, snapshot_id DESC) AS r FROM snapshots) WHERE r = 1)
+SELECT b.owner_id, b.id, b.snapshot_id, b.fetched_at, b.pos, b.status, b.snapshot_id <> n.newest_id AS removed
+FROM best b JOIN newest n USING (owner_id) WHERE r2 = 1
+"""
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -335,4 +470,17 @@ ORACLES: dict[str, str] = {
     "month_events": MONTH_EVENTS_SQL,
     "vehicles": VEHICLES_SQL,
     "driver_leaderboard": DRIVER_LEADERBOARD_SQL,
+    "booking_rows": BOOKING_ROWS_SQL,
+    "driver_stats": DRIVER_STATS_SQL,
+    "search_bookings": SEARCH_BOOKINGS_SQL,
+    "search_drivers": SEARCH_DRIVERS_SQL,
+    "timeline_segments": TIMELINE_SEGMENTS_SQL,
+    "calendar_segments": CALENDAR_SEGMENTS_SQL,
+    "observations_on_day": OBSERVATIONS_ON_DAY_SQL,
+    "events_after": EVENTS_AFTER_SQL,
+    "read_snapshot": READ_SNAPSHOT_SQL,
+    "booking_vehicles": BOOKING_VEHICLES_SQL,
+    "refresh_dashboards_stream": REFRESH_DASHBOARDS_STREAM_SQL,
+    "observation_bins_stream": OBSERVATION_BINS_STREAM_SQL,
+    "merge_snapshot_into_bookings": MERGE_SNAPSHOT_INTO_BOOKINGS_SQL,
 }
