@@ -212,3 +212,15 @@ def validate_bookings(spark: SparkSession, root: str, strict: bool = False) -> D
     if strict:
         validate.require_valid(found)
     return found
+
+
+def occupancy_by_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Daily occupancy with all of an owner's spaces pooled as one (overlaps across spaces
+    count once), with trailing 7/14/30/90-day means: the view each owner's dashboard shows.
+    Columns: owner_id, day, minutes, ratio, occupied, signal, w7, w14, w30, w90."""
+    by = ["owner_id"]
+    cur = current(spark, root)
+    merged = occupancy.merge_intervals(occupancy.day_segments(cur, keys=by), by)
+    daily = occupancy.daily_occupancy(occupancy.date_spine(cur, by), merged, by)
+    rolling = occupancy.rolling_occupancy(daily, by)
+    return daily.join(rolling, ["owner_id", "day"])

@@ -162,3 +162,13 @@ def test_by_listing_equals_each_listing_alone(spark, tmp_path, listing_split):
         root_l = export(spark, str(tmp_path / f"l{lid}"), alone)
         for r in bookings.daily_occupancy(spark, root_l).collect():
             assert together[(lid, r.day)] == r.minutes
+
+
+def test_owner_pooling_counts_overlap_across_spaces_once(spark, tmp_path):
+    rows = [item(1, 0, 1, "2026-01-10T09:00:00Z", "2026-01-10T11:00:00Z", listing_id=1),
+            item(1, 1, 2, "2026-01-10T10:00:00Z", "2026-01-10T12:00:00Z", listing_id=2)]
+    root = export(spark, str(tmp_path), rows)
+    pooled = {r.day: r.minutes for r in bookings.occupancy_by_owner(spark, root).filter("signal = 'days'").collect()}
+    assert pooled == {dt.date(2026, 1, 10): 180.0}
+    per_listing = sorted(r.minutes for r in bookings.daily_occupancy(spark, root).collect())
+    assert per_listing == [120.0, 120.0]
