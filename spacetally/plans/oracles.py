@@ -437,6 +437,81 @@ SELECT b.owner_id, b.id, b.snapshot_id, b.fetched_at, b.pos, b.status, b.snapsho
 FROM best b JOIN newest n USING (owner_id) WHERE r2 = 1
 """
 
+FETCH_TO_SNAPSHOT_SQL = """
+WITH p AS (
+  SELECT fetch_id, page_no, owner_id, fetched_at,
+    CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_extract(body, '$')
+         WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN
+           CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data')
+                WHEN json_type(body, '$.results') = 'ARRAY' THEN json_extract(body, '$.results')
+                WHEN json_type(body, '$.bookings') = 'ARRAY' THEN json_extract(body, '$.bookings')
+                WHEN json_type(body, '$.items') = 'ARRAY' THEN json_extract(body, '$.items') END END AS arr
+  FROM landed_pages),
+items AS (
+  SELECT p.fetch_id, p.page_no, i AS idx, json_extract(p.arr, '$[' || i || ']') AS it
+  FROM p, LATERAL (SELECT unnest(range(CAST(json_array_length(p.arr) AS BIGINT))) AS i) WHERE p.arr IS NOT NULL),
+ids AS (
+  SELECT fetch_id, page_no, idx,
+    CASE WHEN json_type(it, '$.id') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(it, '$.id') AS BIGINT) END AS id
+  FROM items),
+runs AS (SELECT fetch_id, arg_min(owner_id, page_no) AS owner_id, arg_min(fetched_at, page_no) AS fetched_at
+         FROM landed_pages GROUP BY fetch_id),
+agg AS (SELECT fetch_id, count(*) AS total,
+          max(id) FILTER (WHERE (page_no, idx) = (SELECT min((page_no, idx)) FROM ids j WHERE j.fetch_id = ids.fetch_id)) AS first_id,
+          max(id) FILTER (WHERE (page_no, idx) = (SELECT max((page_no, idx)) FROM ids j WHERE j.fetch_id = ids.fetch_id)) AS last_id
+        FROM ids GROUP BY fetch_id)
+SELECT r.fetch_id, r.owner_id, r.fetched_at, CAST(coalesce(a.total, 0) AS BIGINT) AS total, a.first_id, a.last_id
+FROM runs r LEFT JOIN agg a USING (fetch_id)
+"""
+
+# Booking fields compared between exports (every item column but its position).
+BOOKING_FIELDS = (
+    "id, start_date, end_date, listing_id, owner_id, driver_id, vehicle_id, type, status, timezone, title, photos, "
+    "infinite, booking_type, auto_pay, ev_charging, vehicle, driver, driver_price, space_owner_earnings"
+)
+_C_FIELDS = ", ".join("c." + f.strip() for f in BOOKING_FIELDS.split(","))
+_P_FIELDS = ", ".join("p." + f.strip() for f in BOOKING_FIELDS.split(","))
+
+BOOKING_CHANGE_LOG_SQL = f"""
+WITH ord AS (SELECT owner_id AS export_owner, snapshot_id,
+               lag(snapshot_id) OVER (PARTITION BY owner_id ORDER BY fetched_at, snapshot_id) AS previous_snapshot_id
+             FROM snapshots),
+lastrow AS (SELECT * FROM (SELECT i.*, row_number() OVER (PARTITION BY i.snapshot_id, i.id ORDER BY i.pos DESC) AS r
+            FROM booking_items i WHERE i.id IS NOT NULL) WHERE r = 1),
+eb AS (SELECT o.export_owner, o.previous_snapshot_id, l.* FROM lastrow l JOIN ord o USING (snapshot_id)),
+present AS (
+  SELECT c.export_owner AS owner_id, c.snapshot_id, c.previous_snapshot_id, c.id,
+    CASE WHEN p.id IS NULL THEN 'new'
+         WHEN c.status = 'cancelled' AND coalesce(p.status <> 'cancelled', true) THEN 'cancelled'
+         WHEN ROW({_C_FIELDS}) IS DISTINCT FROM ROW({_P_FIELDS}) THEN 'changed' END AS change
+  FROM eb c LEFT JOIN eb p ON p.snapshot_id = c.previous_snapshot_id AND p.id = c.id),
+removed AS (
+  SELECT o.export_owner AS owner_id, o.snapshot_id, o.previous_snapshot_id, p.id, 'removed' AS change
+  FROM ord o JOIN eb p ON p.snapshot_id = o.previous_snapshot_id
+  WHERE NOT EXISTS (SELECT 1 FROM eb c WHERE c.snapshot_id = o.snapshot_id AND c.id = p.id))
+SELECT * FROM present WHERE change IS NOT NULL
+UNION ALL SELECT * FROM removed
+"""
+
+_REQUIRED = (
+    [f.strip() for f in "id, start_date, end_date, listing_id, owner_id, driver_id, vehicle_id, type, status, timezone, "
+     "title, photos, infinite, booking_type, auto_pay, ev_charging".split(",")]
+    + ["vehicle.data." + f for f in ("id", "make", "model", "registration", "is_primary", "auto_pay", "is_auto_pay_eligible")]
+    + ["driver.data." + f for f in ("id", "name", "first_name", "last_name", "profile_photo", "is_managed",
+                                    "registration_date", "email", "email_verified", "company_name")]
+    + [f"{p}.data.{f}" for p in ("driver_price", "space_owner_earnings") for f in ("id", "value", "pennies", "currency", "formatted")]
+)
+_DATES = ("start_date", "end_date", "driver.data.registration_date")
+
+
+def _violation(path: str) -> str:
+    unreadable = f" WHEN {_instant(path)} IS NULL THEN 'unreadable'" if path in _DATES else ""
+    return (f"SELECT snapshot_id, pos, '{path}' AS field, CASE WHEN {path} IS NULL THEN 'missing'{unreadable} END AS problem "
+            f"FROM booking_items")
+
+
+VALIDATE_BOOKINGS_SQL = "SELECT * FROM (" + " UNION ALL ".join(_violation(p) for p in _REQUIRED) + ") WHERE problem IS NOT NULL"
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -483,4 +558,7 @@ ORACLES: dict[str, str] = {
     "refresh_dashboards_stream": REFRESH_DASHBOARDS_STREAM_SQL,
     "observation_bins_stream": OBSERVATION_BINS_STREAM_SQL,
     "merge_snapshot_into_bookings": MERGE_SNAPSHOT_INTO_BOOKINGS_SQL,
+    "fetch_to_snapshot": FETCH_TO_SNAPSHOT_SQL,
+    "booking_change_log": BOOKING_CHANGE_LOG_SQL,
+    "validate_bookings": VALIDATE_BOOKINGS_SQL,
 }
