@@ -174,21 +174,67 @@ def longest_stay(bookings: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
 
 
 def driver_highlights(bookings: DataFrame, as_of: dt.date | str, by: Sequence[str] = OWNER, tz: str = times.LONDON) -> DataFrame:
-    """One record per key that has an active row with readable start and end."""
+    """One record per key that has an active row with readable start and end.
+
+    Two aggregations serve all seven measures: one per driver (counts, earnings,
+    first local start day) and one per key, weekday and hour (counts, first pos,
+    and the longest stay so far). Each component keeps its own rules: shares
+    use every active row, the calendar measures only readable ones.
+    """
     keys = list(by)
-    longest = longest_stay(bookings, by).select(
-        *keys, F.col("driver_name").alias("longest_driver"), F.col("hours").alias("longest_hours"),
-        F.col("date").alias("longest_date"),
-    )
-    rep = repeat_drivers(bookings, by).select(*keys, "repeat_rate", "returning_revenue_share")
-    top = top_revenue_share(bookings, by).select(*keys, F.col("share").alias("top_three_revenue_share"))
-    new = new_drivers(bookings, as_of, by, tz)
-    wd = busiest_weekday(bookings, by, tz).select(*keys, "weekday")
-    hr = busiest_hour(bookings, by, tz).select(*keys, "hour")
-    out = longest.join(rep, keys, "left").join(top, keys, "left").join(new, keys, "left").join(wd, keys, "left").join(hr, keys, "left")
+    start = F.lit(str(times.tax_year_start_of(as_of))).cast("date")
+    ok = F.col("start").isNotNull() & F.col("end").isNotNull()
+    rows = bookings.filter("active").withColumns({"_ok": ok, "_clock": times.local_clock("start", tz)})
+
+    per_driver = rows.groupBy(*keys, "driver_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        money_sum("earnings").alias("e"),
+        F.min(F.when(F.col("_ok"), F.col("_clock").cast("date"))).alias("first"),
+    )
+    rep = F.col("n") >= 2
+    loyalty = per_driver.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_drivers"),
+        F.count_if(rep).alias("_repeaters"),
+        F.sum(F.when(rep, F.col("e"))).alias("_rep"),
+        F.sum("e").alias("_all"),
+        F.count_if(F.col("first") >= start).alias("new_drivers"),
+    )
+    w = Window.partitionBy(*keys).orderBy(F.desc("e"))
+    top = per_driver.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 3).groupBy(*keys).agg(
+        F.sum("e").alias("_top")
+    )
+
+    longest_key = F.struct(F.col("_micros"), -F.col("pos"))
+    longest_val = F.struct("_micros", "pos", F.col("driver.data.name").alias("name"), "start_text")
+    cells = (
+        rows.filter("_ok")
+        .withColumn("_micros", times.elapsed_micros("start", "end"))
+        .groupBy(*keys, times.weekday_name(F.col("_clock").cast("date")).alias("wd"), F.hour("_clock").alias("hr"))
+        .agg(
+            F.count(F.lit(1)).alias("c"), F.min("pos").alias("p"),
+            F.max_by(longest_val, longest_key).alias("l"),
+        )
+    )
+    weekday = cells.groupBy(*keys, "wd").agg(F.sum("c").alias("c"), F.min("p").alias("p")).groupBy(*keys).agg(
+        F.max_by("wd", F.struct(F.col("c"), -F.col("p"))).alias("weekday")
+    )
+    hour = cells.groupBy(*keys, "hr").agg(F.sum("c").alias("c"), F.min("p").alias("p")).groupBy(*keys).agg(
+        F.max_by("hr", F.struct(F.col("c"), -F.col("p"))).alias("_hr")
+    )
+    longest = cells.groupBy(*keys).agg(F.max_by("l", F.struct(F.col("l._micros"), -F.col("l.pos"))).alias("l"))
+
+    out = longest.join(loyalty, keys, "left").join(top, keys, "left").join(weekday, keys, "left").join(hour, keys, "left")
     return out.select(
-        *keys, "repeat_rate", "returning_revenue_share", "top_three_revenue_share", "new_drivers",
-        "weekday", "hour", "longest_driver", "longest_hours", "longest_date",
+        *keys,
+        share(F.col("_repeaters"), F.col("_drivers")).alias("repeat_rate"),
+        share(F.coalesce(F.col("_rep"), F.lit(0)), F.col("_all")).alias("returning_revenue_share"),
+        share(F.col("_top"), F.col("_all")).alias("top_three_revenue_share"),
+        "new_drivers",
+        "weekday",
+        F.format_string("%02d:00", F.col("_hr")).alias("hour"),
+        F.col("l.name").alias("longest_driver"),
+        round_half_even_exact(F.col("l._micros") / F.lit(float(times.MICROS_PER_HOUR)), 1).alias("longest_hours"),
+        times.text_date(F.col("l.start_text")).alias("longest_date"),
     )
 
 

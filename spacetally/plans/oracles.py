@@ -512,6 +512,17 @@ def _violation(path: str) -> str:
 
 VALIDATE_BOOKINGS_SQL = "SELECT * FROM (" + " UNION ALL ".join(_violation(p) for p in _REQUIRED) + ") WHERE problem IS NOT NULL"
 
+DRIVER_HIGHLIGHTS_SQL = f"""
+SELECT l.owner_id, r.repeat_rate, r.returning_revenue_share, t.share AS top_three_revenue_share, n.new_drivers,
+  w.weekday, h.hour, l.driver_name AS longest_driver, l.hours AS longest_hours, l.date AS longest_date
+FROM ({LONGEST_STAY_SQL}) l
+LEFT JOIN ({REPEAT_DRIVERS_SQL}) r USING (owner_id)
+LEFT JOIN ({TOP_REVENUE_SHARE_SQL}) t USING (owner_id)
+LEFT JOIN ({NEW_DRIVERS_SQL}) n USING (owner_id)
+LEFT JOIN ({BUSIEST_WEEKDAY_SQL}) w USING (owner_id)
+LEFT JOIN ({BUSIEST_HOUR_SQL}) h USING (owner_id)
+"""
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -561,4 +572,5 @@ ORACLES: dict[str, str] = {
     "fetch_to_snapshot": FETCH_TO_SNAPSHOT_SQL,
     "booking_change_log": BOOKING_CHANGE_LOG_SQL,
     "validate_bookings": VALIDATE_BOOKINGS_SQL,
+    "driver_highlights": DRIVER_HIGHLIGHTS_SQL,
 }
