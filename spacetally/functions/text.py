@@ -40,3 +40,55 @@ def duration_text(hours: Column) -> Column:
         F.when(r > 0, F.concat(r.cast("string"), F.lit("h"))).otherwise(F.lit("")),
     )
     return F.when(hours.isNotNull(), F.when(parts == "", F.lit("0h")).otherwise(parts))
+
+
+def percent_text(share: Column) -> Column:
+    """A share as a whole percent, rounded half up: 0.125 -> '13%'."""
+    return F.when(share.isNotNull(), F.concat(F.floor(share * 100 + F.lit(0.5)).cast("long").cast("string"), F.lit("%")))
+
+
+# Date display patterns: short date, date with time, chart day and chart month.
+SHORT_DATE = "d MMM yyyy"
+DATE_TIME = "EEE d MMM, HH:mm"
+CHART_DAY = "d MMM"
+CHART_MONTH = "MMM yyyy"
+
+# Relative-age units and their size in minutes (a month is 30 days, a year 365).
+_MINUTES_IN_DAY = 1440
+_MINUTES_IN_MONTH = 43200
+_MINUTES_IN_YEAR = 525600
+
+
+def _unit(n: Column, name: str) -> Column:
+    return F.concat(n.cast("string"), F.lit(f" {name}"), F.when(n != 1, F.lit("s")).otherwise(F.lit("")))
+
+
+def relative_text(ts: Column, now: Column, tz: str) -> Column:
+    """Age of an instant against ``now``, e.g. '2 hours ago' or 'in 3 days'.
+
+    The unit is seconds under a minute, minutes under an hour, hours under a
+    day, days under 30 days, months under 365 days, else years; the count is
+    rounded half up. Day, month and year counts ignore a clock change between
+    the two instants (they use the wall-clock distance in zone ``tz``).
+    """
+    from spacetally.functions.times import local_clock, ntz_micros
+
+    ms = F.abs(F.unix_micros(ts) - F.unix_micros(now)) / F.lit(1000.0)
+    wall_ms = F.abs(ntz_micros(local_clock(ts, tz)) - ntz_micros(local_clock(now, tz))) / F.lit(1000.0)
+    minutes = ms / 60000.0
+    wall_minutes = wall_ms / 60000.0
+
+    def rnd(x: Column) -> Column:
+        return F.floor(x + F.lit(0.5)).cast("long")
+
+    months = rnd(wall_minutes / _MINUTES_IN_MONTH)
+    body = (
+        F.when(minutes < 1, _unit(rnd(ms / 1000.0), "second"))
+        .when(minutes < 60, _unit(rnd(minutes), "minute"))
+        .when(minutes < _MINUTES_IN_DAY, _unit(rnd(minutes / 60.0), "hour"))
+        .when(wall_minutes < _MINUTES_IN_MONTH, _unit(rnd(wall_minutes / _MINUTES_IN_DAY), "day"))
+        .when(wall_minutes < _MINUTES_IN_YEAR, F.when(months == 12, F.lit("1 year")).otherwise(_unit(months, "month")))
+        .otherwise(_unit(rnd(wall_minutes / _MINUTES_IN_YEAR), "year"))
+    )
+    future = F.unix_micros(ts) > F.unix_micros(now)
+    return F.when(ts.isNotNull(), F.when(future, F.concat(F.lit("in "), body)).otherwise(F.concat(body, F.lit(" ago"))))

@@ -63,3 +63,24 @@ def test_dashboard_documents_round_trip(spark, tmp_path):
     assert a == b
     sections = dashboard.read_sections(spark, out, built.schema)
     assert sections["summary"].first().bookings == 1 and sections["drivers"].count() == 2
+
+
+def test_percent_dates_and_relative_age(spark):
+    from spacetally.operators.reports import format_columns
+
+    now = dt.datetime(2026, 6, 28, 15, 0)
+    rows = [(0.125, dt.date(2026, 3, 5), now - dt.timedelta(hours=2)),
+            (0.5, dt.date(2026, 12, 1), now - dt.timedelta(seconds=20)),
+            (1.0, dt.date(2026, 1, 31), now + dt.timedelta(days=3, hours=2)),
+            (0.0, dt.date(2026, 2, 1), now - dt.timedelta(days=45)),
+            (0.994, dt.date(2026, 2, 2), now - dt.timedelta(days=400))]
+    df = spark.createDataFrame(rows, "s double, d date, t timestamp")
+    out = format_columns(df, percent=("s",), dates={"d": "short"}, relative=("t",),
+                         as_of=F.lit(now).cast("timestamp"))
+    out = format_columns(out, dates={"d": "month"}, suffix="_month")
+    got = [(r.s_text, r.d_text, r.d_month, r.t_text) for r in out.collect()]
+    assert got == [("13%", "5 Mar 2026", "Mar 2026", "2 hours ago"),
+                   ("50%", "1 Dec 2026", "Dec 2026", "20 seconds ago"),
+                   ("100%", "31 Jan 2026", "Jan 2026", "in 3 days"),
+                   ("0%", "1 Feb 2026", "Feb 2026", "2 months ago"),
+                   ("99%", "2 Feb 2026", "Feb 2026", "1 year ago")]
