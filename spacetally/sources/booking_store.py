@@ -17,28 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spacetally.session import list_names, path_exists
+
 ROWS_SCHEMA = "owner_id bigint, id bigint, snapshot_id bigint, fetched_at timestamp, pos bigint, status string"
 APPLIED_SCHEMA = "owner_id bigint, snapshot_id bigint, fetched_at timestamp"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
 def committed_versions(spark: SparkSession, store: str) -> list[int]:
     """Version numbers whose writes completed (driver-side listing of a few folder names)."""
-    fs, root, jvm = _fs(spark, store)
-    if not fs.exists(root):
-        return []
     out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            done = jvm.org.apache.hadoop.fs.Path(f"{store}/{name}/applied/_SUCCESS")
-            if fs.exists(done):
-                out.append(int(name[1:]))
+    for name in list_names(spark, store):
+        if name.startswith("v") and name[1:].isdigit() and path_exists(spark, f"{store}/{name}/applied/_SUCCESS"):
+            out.append(int(name[1:]))
     return sorted(out)
 
 

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spacetally.session import path_exists
+
 RUN_SCHEMA = "fetch_id bigint, owner_id bigint, fetched_at timestamp, total bigint"
 
 
@@ -27,16 +29,9 @@ def _overwrite(df: DataFrame, path: str, key: str) -> None:
     df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_runs(spark: SparkSession, store: str, which: str = "archive") -> DataFrame:
     path = f"{store}/{which}/runs"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], RUN_SCHEMA)
     return spark.read.schema(RUN_SCHEMA).parquet(path).select("fetch_id", "owner_id", "fetched_at", "total")
 

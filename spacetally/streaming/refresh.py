@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetally.functions.money import MONEY, money_sum
-from spacetally.session import run_dir
+from spacetally.session import list_names, run_dir
 from spacetally.sources.exports import is_active, is_cancelled
 from spacetally.sources.tables import Tables
 from spacetally.streaming.sources import batch_sink, stream_table
@@ -43,10 +43,9 @@ def export_summary(exports: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _published_before(spark: SparkSession, log: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(log)
-    except Exception:
+    if not any(name.startswith("batch_id=") for name in list_names(spark, log)):
         return None
+    df = spark.read.parquet(log)
     return df.filter(F.col("batch_id") < batch_id).groupBy("owner_id").agg(F.max(F.struct(*ORDER)).alias("p"))
 
 

@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spacetally.session import is_directory
 from spacetally.sources.tables import table_path
 
 
@@ -21,10 +22,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
+    if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
 
