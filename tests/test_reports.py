@@ -84,3 +84,16 @@ def test_percent_dates_and_relative_age(spark):
                    ("100%", "31 Jan 2026", "Jan 2026", "in 3 days"),
                    ("0%", "1 Feb 2026", "Feb 2026", "2 months ago"),
                    ("99%", "2 Feb 2026", "Feb 2026", "1 year ago")]
+
+
+def test_whole_row_search_matches_keys_and_nulls(spark):
+    from spacetally.operators.bookings import search_rows
+
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, "Quarry Road", None), (2, "Mill Lane", "Blue")], "id bigint, street string, colour string")
+    hits = lambda q: sorted(r.id for r in search_rows(df, q, ["id"]).collect())
+    assert hits("road") == [1]
+    assert hits("null") == [1]
+    assert hits('"colour"') == [1, 2]
+    assert hits("BLUE") == [2]
+    assert hits("") == [1, 2]
