@@ -23,26 +23,36 @@ from spacetally.sources import exports
 from spacetally.sources.tables import Tables
 
 
-def _inputs(spark: SparkSession, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(latest exports, current bookings of valid items, violations of current items)."""
-    t = Tables(spark, root)
-    latest = exports.latest_exports(t.snapshots)
-    items = t.booking_items.join(latest.select("snapshot_id"), "snapshot_id", "left_semi")
-    found = validate.violations(items)
+def dashboard_inputs(
+    spark: SparkSession, snapshots: DataFrame, items: DataFrame, strict: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(newest export per owner, current bookings of its valid items, violations of its items).
+
+    The validated current rows feed every section, so they are staged once in the
+    shared checkpoint folder.
+    """
+    latest = exports.latest_exports(snapshots)
+    chosen = items.join(latest.select("snapshot_id"), "snapshot_id", "left_semi")
+    found = validate.violations(chosen)
     if strict:
         validate.require_valid(found)
-    valid, _ = validate.quarantine(items, found)
-    return latest, staged(spark, exports.current_bookings(t.snapshots, valid)), found
+    valid, _ = validate.quarantine(chosen, found)
+    return latest, staged(spark, exports.current_bookings(snapshots, valid)), found
+
+
+def _inputs(spark: SparkSession, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    t = Tables(spark, root)
+    return dashboard_inputs(spark, t.snapshots, t.booking_items, strict)
 
 
-def _generated(as_of: dt.date | str) -> str:
+def generated_at(as_of: dt.date | str) -> str:
     return f"{as_of}T00:00:00+00:00"
 
 
 def build_dashboard(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, strict: bool = False) -> DataFrame:
     """Version-2 dashboard documents, one row per owner, built from valid items."""
     latest, cur, _ = _inputs(spark, root, strict)
-    return dashboard.documents(latest, cur, as_of, _generated(as_of))
+    return dashboard.documents(latest, cur, as_of, generated_at(as_of))
 
 
 def document_text(docs: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def export_to_dashboard(
     and one document per owner; return a manifest per owner (rows, violations, path)."""
     path = out or run_dir(spark, "dashboards")
     latest, cur, found = _inputs(spark, root, strict)
-    docs = dashboard.documents(latest, cur, as_of, _generated(as_of))
+    docs = dashboard.documents(latest, cur, as_of, generated_at(as_of))
     write_documents(docs, path)
     sections = {
         "bookings": dashboard.booking_section(cur),

@@ -5,16 +5,23 @@ newest export (greatest fetched_at, then snapshot_id) is published only when it
 is newer than the one already published -- an older export landing late
 changes nothing, and exports are never combined. Each published row is stored
 under its batch id (re-running a batch replaces only its own rows) and the
-owner's document is replaced in the ``published`` table.
+owner's full dashboard document (validated items of that export only) replaces
+the one in ``published/documents``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetally.functions.money import MONEY, money_sum
-from spacetally.session import list_names, run_dir
+from spacetally.operators import dashboard as dashboard_ops
+from spacetally.plans import dashboard as dashboard_plan
+from spacetally.plans import defaults
+from spacetally.plans.dashboard import dashboard_inputs
+from spacetally.session import list_names, run_dir, staged
 from spacetally.sources.exports import is_active, is_cancelled
 from spacetally.sources.tables import Tables
 from spacetally.streaming.sources import batch_sink, stream_table
@@ -49,7 +56,7 @@ def _published_before(spark: SparkSession, log: str, batch_id: int) -> DataFrame
     return df.filter(F.col("batch_id") < batch_id).groupBy("owner_id").agg(F.max(F.struct(*ORDER)).alias("p"))
 
 
-def refresher(spark: SparkSession, items: DataFrame, out: str):
+def refresher(spark: SparkSession, items: DataFrame, out: str, as_of: dt.date | str = defaults.AS_OF):
     log = f"{out}/log"
     sink = batch_sink(log)
 
@@ -62,21 +69,29 @@ def refresher(spark: SparkSession, items: DataFrame, out: str):
             newest = newest.join(before, "owner_id", "left").filter(
                 F.col("p").isNull() | (F.struct(*ORDER) > F.col("p"))
             ).drop("p")
-        docs = export_summary(newest, items)
-        sink(docs, batch_id)
-        (
-            docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("owner_id").json(f"{out}/published")
+        newest = staged(spark, newest)
+        sink(export_summary(newest, items), batch_id)
+        if newest.isEmpty():
+            return
+        chosen = newest.select(
+            "snapshot_id", "owner_id", "fetched_at",
+            F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("long").alias("total"),
+        )
+        latest, cur, _ = dashboard_inputs(spark, chosen, items)
+        dashboard_plan.write_documents(
+            dashboard_ops.documents(latest, cur, as_of, dashboard_plan.generated_at(as_of)), f"{out}/published"
         )
 
     return process
 
 
-def run(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> None:
+def run(
+    spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None, as_of: dt.date | str = defaults.AS_OF
+) -> None:
     items = Tables(spark, root).booking_items
     snaps = stream_table(spark, root, "snapshots", max_files_per_trigger)
     query = (
-        snaps.writeStream.foreachBatch(refresher(spark, items, out))
+        snaps.writeStream.foreachBatch(refresher(spark, items, out, as_of))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -84,5 +84,9 @@ def test_refresh_stream_keeps_newest_export(spark, tmp_path):
     refresh.run(spark, root, out)
     got = {r.owner_id: (r.snapshot_id, r.items, r.active, r.cancelled, r.drivers, float(r.earnings)) for r in refresh.read(spark, out).collect()}
     assert got == {1: (1, 2, 1, 1, 1, 10.0), 2: (3, 0, 0, 0, 0, 0.0)}
-    published = spark.read.json(os.path.join(out, "published")).filter(F.col("owner_id") == 1).collect()
-    assert [r.snapshot_id for r in published] == [1]
+    docs = spark.read.json(os.path.join(out, "published", "documents"))
+    one = docs.filter(F.col("owner_id") == 1).collect()
+    assert len(one) == 1 and one[0].summary.bookings == 1 and one[0].summary.cancelled == 1
+    assert one[0].fetchedAt.startswith("2026-01-02")
+    two = docs.filter(F.col("owner_id") == 2).collect()
+    assert len(two) == 1 and two[0].summary.bookings == 0
