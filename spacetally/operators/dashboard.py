@@ -42,22 +42,19 @@ def booking_section(cur: DataFrame) -> DataFrame:
 
 
 def earnings_section(owners: DataFrame, cur: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Totals plus the five sparse period series, collected in one aggregation."""
     totals = earnings.earnings_totals(owners, cur, as_of)
     periods = earnings.earnings_by_period(cur)
-    series = {}
-    for p in times.PERIODS:
-        one = periods.filter(F.col("period") == p).select(
-            *OWNER, F.struct(F.col("period_start").alias("_o"), F.struct(
-                F.col("period_start").cast("string").alias("date"), F.col("value").cast("double").alias("value")
-            ).alias("v")).alias("e")
-        )
-        series[p] = one.groupBy(*OWNER).agg(F.sort_array(F.collect_list("e")).alias(p))
-    out = totals
-    for p in times.PERIODS:
-        out = out.join(series[p], OWNER, "left")
+    point = F.struct(
+        F.col("period_start").alias("_o"),
+        F.struct(F.col("period_start").cast("string").alias("date"), F.col("value").cast("double").alias("value")).alias("v"),
+    )
+    series = periods.groupBy(*OWNER).agg(
+        *[F.sort_array(F.collect_list(F.when(F.col("period") == p, point))).alias(p) for p in times.PERIODS]
+    )
     empty = F.array().cast("array<struct<date:string,value:double>>")
     period_struct = F.struct(*[F.coalesce(F.transform(p, lambda x: x["v"]), empty).alias(p) for p in times.PERIODS])
-    return out.select(
+    return totals.join(series, OWNER, "left").select(
         *OWNER,
         F.struct(
             F.col("total").cast("double").alias("total"), F.col("tax_year").cast("double").alias("taxYear"),
@@ -67,16 +64,18 @@ def earnings_section(owners: DataFrame, cur: DataFrame, as_of: dt.date | str) ->
 
 
 def occupancy_section(cur: DataFrame) -> DataFrame:
-    """The owner's spaces pooled as one, as the dashboard shows them."""
+    """The owner's spaces pooled as one, as the dashboard shows them; both signals
+    collected in one aggregation."""
     by = OWNER
     segs = occupancy.day_segments(cur, keys=by)
     daily = occupancy.daily_occupancy(occupancy.date_spine(cur, by), occupancy.merge_intervals(segs, by), by)
     rolling = occupancy.rolling_occupancy(daily, by)
     cols = [F.col("day").cast("string").alias("date")] + [F.col(f"w{n}").alias(str(n)) for n in occupancy.WINDOWS]
-    per = {}
-    for signal in ("minutes", "days"):
-        per[signal] = _nest(rolling.filter(F.col("signal") == signal), "day", cols, signal)
-    return per["minutes"].join(per["days"], OWNER, "full")
+    point = F.struct(F.col("day").alias("_o"), F.struct(*cols).alias("v"))
+    nested = rolling.groupBy(*OWNER).agg(
+        *[F.sort_array(F.collect_list(F.when(F.col("signal") == sig, point))).alias(sig) for sig in ("minutes", "days")]
+    )
+    return nested.select(*OWNER, *[F.transform(sig, lambda x: x["v"]).alias(sig) for sig in ("minutes", "days")])
 
 
 def driver_section(cur: DataFrame) -> DataFrame:

@@ -131,3 +131,20 @@ def test_owner_pooled_occupancy_matches_single_space(spark, root):
     pooled = bookings.occupancy_by_owner(spark, root).filter("signal = 'minutes'").orderBy("day").collect()
     single = bookings.daily_occupancy(spark, root).orderBy("day").collect()
     assert [(r.day, r.minutes) for r in pooled] == [(r.day, r.minutes) for r in single]
+
+
+def test_document_sections_match_the_reports(spark, root):
+    doc = dashboard.build_dashboard(spark, root).first()
+    assert doc.schemaVersion == 2 and doc.summary.bookings == 21 and doc.summary.cancelled == 1
+    assert doc.earnings.total == 367.45 and doc.earnings.taxYear == 84.25 and doc.earnings.bookings == 21
+    assert [p.value for p in doc.earnings.periods.month] == [23.5, 249.65, 50.4, 43.9]
+    assert len(doc.earnings.periods.day) == 21 and len(doc.earnings.periods.week) == 12
+    dates = [p.date for p in doc.earnings.periods.day]
+    assert dates == sorted(dates)
+    assert len(doc.occupancy.minutes) == 83 and doc.occupancy.windows == [7, 14, 30, 90]
+    rolling = {r.day.isoformat(): r.w7 for r in bookings.rolling_occupancy(spark, root).filter("signal = 'minutes'").collect()}
+    assert all(rolling[p.date] == p["7"] for p in doc.occupancy.minutes)
+    assert [d.id for d in doc.drivers] == [r.driver_id for r in bookings.driver_leaderboard(spark, root).orderBy("rank").collect()]
+    assert [b.id for b in doc.bookings] == [r.id for r in bookings.booking_rows(spark, root).orderBy("rank").collect()]
+    assert doc.driverHighlights.busiestWeekday == "Friday" and doc.driverHighlights.longestStay.hours == 19.0
+    assert [v.id for v in doc.vehicles] == [r.vehicle_id for r in bookings.vehicles(spark, root).orderBy("rank").collect()]
