@@ -22,8 +22,11 @@ def landed_rows(sensor_files: DataFrame, observations: DataFrame) -> DataFrame:
 def write_months(rows: DataFrame, path: str) -> None:
     """Write rows partitioned by month; months present in ``rows`` replace their old copy,
     other months stay untouched (dynamic partition overwrite)."""
+    # No shuffle by month: a month can hold a large share of all rows, so each task writes
+    # its own rows, sorted so a month's files are written one after another and row-group
+    # statistics on listing and time stay tight for later pruning.
     (
-        rows.repartition("month")
+        rows.sortWithinPartitions("month", "listing_id", "observed_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -26,7 +26,12 @@ RUN_SCHEMA = "fetch_id bigint, owner_id bigint, fetched_at timestamp, total bigi
 
 
 def _overwrite(df: DataFrame, path: str, key: str) -> None:
-    df.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    """Replace the ``key`` partitions present in ``df``; each task writes its own rows (no
+    shuffle that would put a large owner's items into one task)."""
+    (
+        df.sortWithinPartitions(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key).parquet(path)
+    )
 
 
 def read_runs(spark: SparkSession, store: str, which: str = "archive") -> DataFrame:
