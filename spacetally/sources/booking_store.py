@@ -69,7 +69,9 @@ def apply_exports(spark: SparkSession, store: str, snapshots: DataFrame, items:
         .agg(F.max_by(F.struct("snapshot_id", "fetched_at", "pos", "status"), order).alias("r"))
         .select("owner_id", "id", "r.snapshot_id", "r.fetched_at", "r.pos", "r.status")
     )
-    nxt = (version or 0) + 1
+    # Skip past any folder an interrupted run left behind (it has no _SUCCESS marker).
+    taken = [int(n[1:]) for n in list_names(spark, store) if n.startswith("v") and n[1:].isdigit()]
+    nxt = max(taken + [version or 0]) + 1
     base = f"{store}/v{nxt:06d}"
     merged.write.mode("errorifexists").parquet(f"{base}/rows")
     applied.unionByName(pending).write.mode("errorifexists").parquet(f"{base}/applied")

@@ -40,6 +40,16 @@ def test_merge_into_bookings_and_resume(spark, tmp_path):
     again = {(r.id, r.snapshot_id, r.pos, r.status, r.removed) for r in changes.merge_snapshot_into_bookings(spark, root, store).collect()}
     assert again == first
     assert sorted(n for n in os.listdir(store) if n.startswith("v")) == ["v000001"]
+    # An interrupted later run leaves a version folder without its commit marker.
+    os.makedirs(os.path.join(store, "v000002", "rows"))
+    more = os.path.join(str(tmp_path), "in2")
+    exports(spark, more)
+    extra = [snapshot(5, 1, dt.datetime(2026, 1, 5), 1)]
+    write_tables(spark, more, snapshots=(extra + [snapshot(i, 1, T[i - 1], 0) for i in (1, 2, 3, 4)], SNAPSHOT_SCHEMA),
+                 booking_items=([item(5, 0, 9, S, E)], ITEM_SCHEMA))
+    after = {(r.id, r.removed) for r in changes.merge_snapshot_into_bookings(spark, more, store).collect()}
+    assert after == {(1, True), (2, True), (3, True), (9, False)}
+    assert sorted(n for n in os.listdir(store) if n.startswith("v")) == ["v000001", "v000002", "v000003"]
 
 
 def observations_folder(spark, root, rows, name):
