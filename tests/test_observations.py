@@ -1,4 +1,5 @@
-"""Observation joins, bins and sensor files on hand-made rows, checked against brute force."""
+"""Observation joins, bins and sensor files on hand-made rows (made up for the tests), checked
+against brute force."""
 
 import datetime as dt
 import random

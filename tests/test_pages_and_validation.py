@@ -1,4 +1,7 @@
-"""API page shapes, landing runs, and item validation."""
+"""API page shapes, landing runs, export documents and item validation.
+
+Page bodies, names and bookings are made up for the tests.
+"""
 
 import datetime as dt
 import json
@@ -64,3 +67,26 @@ def test_violations(spark, tmp_path):
         raise AssertionError("strict mode should fail")
     except validate.ValidationError:
         pass
+
+
+def test_export_documents_round_trip(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from spacetally.sources.export_documents import read_export_documents, write_export_documents
+    from tests.builders import SNAPSHOT_SCHEMA, snapshot
+
+    rows = [item(7, 0, 1, "2026-01-10T09:00:00+01:00", "2026-01-10T10:00:00Z", name="Zoë Ñ"),
+            item(7, 1, 2, "2026-01-11 09:00:00", None, phone=None, colour=None),
+            item(7, 2, 2, "2026-01-11 09:00:00", None, phone=None, colour=None)]
+    items = spark.createDataFrame(rows, ITEM_SCHEMA)
+    snaps = spark.createDataFrame([snapshot(7, 1, dt.datetime(2026, 6, 28, 13, 18), 3)], SNAPSHOT_SCHEMA)
+    path = str(tmp_path / "docs")
+    write_export_documents(snaps, items, path)
+    s2, i2 = read_export_documents(spark, path)
+    got = s2.first()
+    assert got.owner_id == 1 and got.total == 3 and got.fetched_at == dt.datetime(2026, 6, 28, 13, 18)
+    cols = [c for c in items.columns if c != "snapshot_id"]
+    before = sorted(map(tuple, items.select(*cols).collect()), key=repr)
+    after = sorted(map(tuple, i2.select(*cols).collect()), key=repr)
+    assert before == after
+    assert i2.select("snapshot_id").distinct().count() == 1 and i2.filter(F.col("snapshot_id") == got.snapshot_id).count() == 3
