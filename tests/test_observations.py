@@ -108,3 +108,29 @@ def test_on_day_sequence_is_exact(spark, sf001):
     lo, hi = dt.datetime(2026, 3, 29), dt.datetime(2026, 3, 29, 23)
     at = raw["observed_at"].dt.tz_localize(None) if raw["observed_at"].dt.tz is None else raw["observed_at"].dt.tz_convert(None)
     assert len(df) == int(((at >= lo) & (at < hi)).sum())
+
+
+def test_raw_month_files(spark, tmp_path):
+    import json
+    import os
+
+    from spacetally.sources.observation_files import read_observation_files
+    from spacetally.sources.sensors import counted_observations, valid_files
+
+    def envelope(listing, name, version, month, obs):
+        os.makedirs(tmp_path / "observations" / str(listing), exist_ok=True)
+        body = {"schemaVersion": version, "month": month, "generatedAt": "2026-04-01T03:00:00Z",
+                "observations": [{"id": i, "observedAt": at, "status": "occupied", "plate": None, "vehicleDescription": "Blue car"}
+                                 for i, at in obs]}
+        (tmp_path / "observations" / str(listing) / f"{name}.json").write_text(json.dumps(body, indent=2))
+
+    envelope(5, "2026-03", 1, "2026-03", [(1, "2026-03-02T10:00:00Z"), (2, "2026-03-31T23:30:00.5Z")])
+    envelope(5, "2026-04", 2, "2026-04", [(3, "2026-04-02T10:00:00Z")])
+    envelope(6, "2026-03", 1, "2026-02", [(4, "2026-03-02T10:00:00Z")])
+    envelope(6, "2026-05", 1, "2026-05", [(5, "2026-05-02T10:00:00Z")])
+    files, obs = read_observation_files(spark, str(tmp_path / "observations"), ["2026-03", "2026-04"])
+    assert sorted(r.path for r in files.collect()) == ["observations/5/2026-03.json", "observations/5/2026-04.json",
+                                                       "observations/6/2026-03.json"]
+    kept = counted_observations(obs, valid_files(files)).collect()
+    assert sorted((r.id, r.listing_id, r.month) for r in kept) == [(1, 5, "2026-03"), (2, 5, "2026-03")]
+    assert [r.observed_at for r in kept if r.id == 2] == [dt.datetime(2026, 3, 31, 23, 30, 0, 500000)]
