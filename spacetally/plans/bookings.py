@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from spacetally.functions import times
 from spacetally.functions.fingerprint import with_fingerprint
 from spacetally.operators import bookings as ops
-from spacetally.operators import drivers, earnings, occupancy
+from spacetally.operators import drivers, earnings, occupancy, validate
+from spacetally.operators.reports import format_driver_stats
 from spacetally.plans import defaults
 from spacetally.sources import exports
 from spacetally.sources.tables import Tables
@@ -199,15 +200,11 @@ def month_events(spark: SparkSession, root: str) -> DataFrame:
 
 def format_report(spark: SparkSession, root: str, tz: str = times.LONDON) -> DataFrame:
     """Driver statistics as display text: money, durations and dates."""
-    from spacetally.operators.reports import format_driver_stats
-
     return format_driver_stats(drivers.driver_stats(current(spark, root)), tz)
 
 
 def validate_bookings(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Violations of every landed booking item; in strict mode the run fails on any."""
-    from spacetally.operators import validate
-
     found = validate.violations(Tables(spark, root).booking_items)
     if strict:
         validate.require_valid(found)
