@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spacetally.functions import times
 from spacetally.functions.money import money_sum, round_half_even_exact, share
+from spacetally.operators.keys import join_on
 from spacetally.operators.ranking import bucketed_rank
 from spacetally.sources.exports import readable
 
@@ -124,7 +125,7 @@ def top_revenue_share(bookings: DataFrame, by: Sequence[str] = OWNER, k: int = 3
         F.sum("earnings").alias("top_three")
     )
     total = per.groupBy(*by).agg(F.sum("earnings").alias("total"))
-    return total.join(top, list(by)).select(
+    return join_on(total, top, by).select(
         *by,
         F.col("top_three").cast("decimal(20,2)").alias("top_three"),
         F.col("total").cast("decimal(20,2)").alias("total"),
@@ -223,7 +224,9 @@ def driver_highlights(bookings: DataFrame, as_of: dt.date | str, by: Sequence[st
     )
     longest = cells.groupBy(*keys).agg(F.max_by("l", F.struct(F.col("l._micros"), -F.col("l.pos"))).alias("l"))
 
-    out = longest.join(loyalty, keys, "left").join(top, keys, "left").join(weekday, keys, "left").join(hour, keys, "left")
+    out = longest
+    for part in (loyalty, top, weekday, hour):
+        out = join_on(out, part, keys, "left")
     return out.select(
         *keys,
         share(F.col("_repeaters"), F.col("_drivers")).alias("repeat_rate"),
@@ -256,7 +259,7 @@ def approx_driver_count(bookings: DataFrame, by: Sequence[str] = ("listing_id",)
     rows = bookings.filter(F.col("active")).select(*keys, "driver_id")
     est = rows.groupBy(*keys).agg(F.approx_count_distinct("driver_id", rsd).alias("approx"))
     small = est.filter(F.col("approx") < exact_below).select(*keys)
-    exact = rows.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("driver_id").alias("exact"))
-    return est.join(exact, keys, "left").select(
+    exact = join_on(rows, small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("driver_id").alias("exact"))
+    return join_on(est, exact, keys, "left").select(
         *keys, F.greatest(F.coalesce("exact", "approx"), F.lit(1)).cast("long").alias("drivers")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spacetally.functions import times
 from spacetally.functions.money import MONEY, money_sum
+from spacetally.operators.keys import join_on
 from spacetally.sources.exports import is_cancelled, readable
 
 OWNER = ("owner_id",)
@@ -31,7 +32,7 @@ def summary(owners: DataFrame, bookings: DataFrame, by: Sequence[str] = OWNER) -
         F.count_if(is_cancelled("status")).alias("cancelled"),
         F.count_distinct(F.when(F.col("active"), F.col("driver_id"))).alias("drivers"),
     )
-    return owners.select(*by).join(counts, list(by), "left").select(
+    return join_on(owners.select(*by).limit(1) if not by else owners.select(*by), counts, by, "left").select(
         *by, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("bookings", "cancelled", "drivers")]
     )
 
@@ -50,7 +51,7 @@ def earnings_totals(
         F.count(F.lit(1)).alias("bookings"),
     )
     zero = F.lit(0).cast(MONEY)
-    return owners.select(*by).join(sums, list(by), "left").select(
+    return join_on(owners.select(*by).limit(1) if not by else owners.select(*by), sums, by, "left").select(
         *by,
         F.coalesce("total", zero).alias("total"),
         F.coalesce("tax_year", zero).alias("tax_year"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from spacetally.plans import defaults
 from spacetally.sources import exports
 from spacetally.sources.tables import Tables
 
+# Grouping keys: per owner, per listing, or () to pool everything.
+Keys = Sequence[str]
+OWNER = ("owner_id",)
+LISTING = ("listing_id",)
+
 
 def current(spark: SparkSession, root: str, fingerprinted: bool = False) -> DataFrame:
     """Current rows (newest export per owner) with typed booking columns."""
@@ -103,91 +109,101 @@ def calendar_segments(spark: SparkSession, root: str) -> DataFrame:
     return occupancy.calendar_segments(current(spark, root))
 
 
-def date_spine(spark: SparkSession, root: str) -> DataFrame:
-    return occupancy.date_spine(current(spark, root))
+def date_spine(spark: SparkSession, root: str, by: Keys = LISTING) -> DataFrame:
+    return occupancy.date_spine(current(spark, root), by)
 
 
-def merge_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return occupancy.merge_intervals(occupancy.day_segments(current(spark, root)))
+def merge_intervals(spark: SparkSession, root: str, by: Keys = LISTING) -> DataFrame:
+    return occupancy.merge_intervals(occupancy.day_segments(current(spark, root), keys=by), by)
 
 
-def daily_occupancy(spark: SparkSession, root: str) -> DataFrame:
+def daily_occupancy(spark: SparkSession, root: str, by: Keys = LISTING) -> DataFrame:
+    """Occupied minutes, share and flag per key and spine day; ``by=("owner_id",)`` pools an
+    owner's spaces, ``by=()`` pools everything."""
     cur = current(spark, root)
-    merged = occupancy.merge_intervals(occupancy.day_segments(cur))
-    return occupancy.daily_occupancy(occupancy.date_spine(cur), merged)
+    merged = occupancy.merge_intervals(occupancy.day_segments(cur, keys=by), by)
+    return occupancy.daily_occupancy(occupancy.date_spine(cur, by), merged, by)
 
 
-def rolling_occupancy(spark: SparkSession, root: str) -> DataFrame:
+def rolling_occupancy(spark: SparkSession, root: str, by: Keys = LISTING) -> DataFrame:
     """Trailing 7/14/30/90-day occupancy means per listing (the flagship report)."""
-    return occupancy.rolling_occupancy(daily_occupancy(spark, root))
+    return occupancy.rolling_occupancy(daily_occupancy(spark, root, by), by)
+
+
+def _keys(spark: SparkSession, root: str, by: Keys) -> DataFrame:
+    """Every key to report: all owners (empty newest exports included), or the keys seen in
+    current rows when grouping by something else."""
+    if tuple(by) == OWNER:
+        return owners(spark, root)
+    return current(spark, root).select(*by).distinct()
 
 
-def summary(spark: SparkSession, root: str) -> DataFrame:
-    return earnings.summary(owners(spark, root), current(spark, root))
+def summary(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return earnings.summary(_keys(spark, root, by), current(spark, root), by)
 
 
-def earnings_totals(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return earnings.earnings_totals(owners(spark, root), current(spark, root), as_of)
+def earnings_totals(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, by: Keys = OWNER) -> DataFrame:
+    return earnings.earnings_totals(_keys(spark, root, by), current(spark, root), as_of, by)
 
 
-def earnings_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return earnings.earnings_by_period(current(spark, root))
+def earnings_by_period(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return earnings.earnings_by_period(current(spark, root), by)
 
 
-def earnings_by_tax_year(spark: SparkSession, root: str) -> DataFrame:
-    return earnings.earnings_by_tax_year(current(spark, root))
+def earnings_by_tax_year(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return earnings.earnings_by_tax_year(current(spark, root), by)
 
 
-def driver_stats(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.driver_stats(current(spark, root))
+def driver_stats(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.driver_stats(current(spark, root), by)
 
 
-def driver_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.driver_profiles(current(spark, root))
+def driver_profiles(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.driver_profiles(current(spark, root), by)
 
 
-def driver_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.driver_leaderboard(current(spark, root))
+def driver_leaderboard(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.driver_leaderboard(current(spark, root), by)
 
 
-def repeat_drivers(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.repeat_drivers(current(spark, root))
+def repeat_drivers(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.repeat_drivers(current(spark, root), by)
 
 
-def new_drivers(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return drivers.new_drivers(current(spark, root), as_of)
+def new_drivers(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, by: Keys = OWNER) -> DataFrame:
+    return drivers.new_drivers(current(spark, root), as_of, by)
 
 
-def busiest_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.busiest_weekday(current(spark, root))
+def busiest_weekday(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.busiest_weekday(current(spark, root), by)
 
 
-def busiest_hour(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.busiest_hour(current(spark, root))
+def busiest_hour(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.busiest_hour(current(spark, root), by)
 
 
-def top_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.top_revenue_share(current(spark, root))
+def top_revenue_share(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.top_revenue_share(current(spark, root), by)
 
 
-def longest_stay(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.longest_stay(current(spark, root))
+def longest_stay(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.longest_stay(current(spark, root), by)
 
 
-def driver_highlights(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    return drivers.driver_highlights(current(spark, root), as_of)
+def driver_highlights(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, by: Keys = OWNER) -> DataFrame:
+    return drivers.driver_highlights(current(spark, root), as_of, by)
 
 
-def driver_monthly_history(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.driver_monthly_history(current(spark, root))
+def driver_monthly_history(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.driver_monthly_history(current(spark, root), by)
 
 
 def vehicles(spark: SparkSession, root: str) -> DataFrame:
     return ops.vehicles(current(spark, root))
 
 
-def approx_driver_count(spark: SparkSession, root: str) -> DataFrame:
-    return drivers.approx_driver_count(current(spark, root))
+def approx_driver_count(spark: SparkSession, root: str, by: Keys = LISTING) -> DataFrame:
+    return drivers.approx_driver_count(current(spark, root), by)
 
 
 def time_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +216,7 @@ def month_events(spark: SparkSession, root: str) -> DataFrame:
 
 def format_report(spark: SparkSession, root: str, tz: str = times.LONDON) -> DataFrame:
     """Driver statistics as display text: money, durations and dates."""
-    return format_driver_stats(drivers.driver_stats(current(spark, root)), tz)
+    return format_driver_stats(drivers.driver_stats(current(spark, root), by), tz)
 
 
 def validate_bookings(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:

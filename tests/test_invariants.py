@@ -29,3 +29,22 @@ def test_same_result_after_reshuffling_files(spark, sf001, shuffled, name):
     a = sorted((tuple(norm(x) for x in r) for r in job(name)(spark, sf001).collect()), key=rows_key)
     b = sorted((tuple(norm(x) for x in r) for r in job(name)(spark, shuffled).collect()), key=rows_key)
     assert a == b
+
+
+def test_reports_can_be_rekeyed(spark, sf001):
+    from spacetally.plans import bookings
+
+    per_owner = bookings.earnings_totals(spark, sf001).agg(F.sum("total"), F.sum("bookings")).first()
+    pooled = bookings.earnings_totals(spark, sf001, by=()).first()
+    assert (pooled.total, pooled.bookings) == (per_owner[0], per_owner[1])
+    by_listing = bookings.summary(spark, sf001, by=("listing_id",)).agg(F.sum("bookings")).first()[0]
+    assert by_listing == bookings.summary(spark, sf001).agg(F.sum("bookings")).first()[0]
+    stats = bookings.driver_stats(spark, sf001, by=("listing_id",)).agg(F.sum("earnings")).first()[0]
+    assert stats == pooled.total
+    periods = bookings.earnings_by_period(spark, sf001, by=()).groupBy("period").agg(F.sum("value").alias("v")).collect()
+    assert {r.v for r in periods} == {pooled.total}
+    rolling = bookings.rolling_occupancy(spark, sf001, by=())
+    assert rolling.columns == ["day", "signal", "w7", "w14", "w30", "w90"]
+    assert rolling.filter("w7 < 0 OR w7 > 1").count() == 0 and rolling.count() > 0
+    owner_daily = bookings.daily_occupancy(spark, sf001, by=("owner_id",))
+    assert owner_daily.filter("minutes > 1440 OR ratio > 1").count() == 0
