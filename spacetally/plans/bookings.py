@@ -117,17 +117,17 @@ def merge_intervals(spark: SparkSession, root: str, by: Keys = LISTING) -> DataF
     return occupancy.merge_intervals(occupancy.day_segments(current(spark, root), keys=by), by)
 
 
-def daily_occupancy(spark: SparkSession, root: str, by: Keys = LISTING) -> DataFrame:
+def daily_occupancy(spark: SparkSession, root: str, by: Keys = LISTING, until: dt.date | None = None) -> DataFrame:
     """Occupied minutes, share and flag per key and spine day; ``by=("owner_id",)`` pools an
-    owner's spaces, ``by=()`` pools everything."""
+    owner's spaces, ``by=()`` pools everything; ``until`` ends the spine at that date."""
     cur = current(spark, root)
-    merged = occupancy.merge_intervals(occupancy.day_segments(cur, keys=by), by)
-    return occupancy.daily_occupancy(occupancy.date_spine(cur, by), merged, by)
+    merged = occupancy.merge_intervals(occupancy.day_segments(cur, keys=by, until=until), by)
+    return occupancy.daily_occupancy(occupancy.date_spine(cur, by, until=until), merged, by)
 
 
-def rolling_occupancy(spark: SparkSession, root: str, by: Keys = LISTING) -> DataFrame:
+def rolling_occupancy(spark: SparkSession, root: str, by: Keys = LISTING, until: dt.date | None = None) -> DataFrame:
     """Trailing 7/14/30/90-day occupancy means per listing (the flagship report)."""
-    return occupancy.rolling_occupancy(daily_occupancy(spark, root, by), by)
+    return occupancy.rolling_occupancy(daily_occupancy(spark, root, by, until), by)
 
 
 def _keys(spark: SparkSession, root: str, by: Keys) -> DataFrame:

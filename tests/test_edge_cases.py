@@ -172,3 +172,13 @@ def test_owner_pooling_counts_overlap_across_spaces_once(spark, tmp_path):
     assert pooled == {dt.date(2026, 1, 10): 180.0}
     per_listing = sorted(r.minutes for r in bookings.daily_occupancy(spark, root).collect())
     assert per_listing == [120.0, 120.0]
+
+
+def test_until_clips_open_ended_bookings(spark, tmp_path):
+    rows = [item(1, 0, 1, "2026-01-10T22:00:00Z", "2099-12-31T23:59:00+00:00"),
+            item(1, 1, 2, "2026-01-11T09:00:00Z", "2026-01-11T10:00:00Z")]
+    root = export(spark, str(tmp_path), rows)
+    full = {r.day: r.minutes for r in bookings.daily_occupancy(spark, root).collect()}
+    clipped = {r.day: r.minutes for r in bookings.daily_occupancy(spark, root, until=dt.date(2026, 1, 20)).collect()}
+    assert max(full) == dt.date(2099, 12, 31) and max(clipped) == dt.date(2026, 1, 20)
+    assert all(full[d] == m for d, m in clipped.items())
