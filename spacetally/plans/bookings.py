@@ -46,6 +46,11 @@ def latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return exports.latest_snapshots(t.snapshots, t.booking_items)
 
 
+def late_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Exports that landed after a newer export of the same owner (they never become current)."""
+    return exports.late_exports(Tables(spark, root).snapshots)
+
+
 def filter_status(spark: SparkSession, root: str) -> DataFrame:
     return ops.filter_status(current(spark, root))
 

@@ -523,6 +523,16 @@ LEFT JOIN ({BUSIEST_WEEKDAY_SQL}) w USING (owner_id)
 LEFT JOIN ({BUSIEST_HOUR_SQL}) h USING (owner_id)
 """
 
+LATE_EXPORTS_SQL = """
+SELECT e.owner_id, e.snapshot_id, e.fetched_at, e.landed_at,
+  (SELECT min(n.landed_at) FROM snapshots n WHERE n.owner_id = e.owner_id
+     AND (n.fetched_at > e.fetched_at OR (n.fetched_at = e.fetched_at AND n.snapshot_id > e.snapshot_id))) AS newer_landed_at,
+  (epoch_us(e.landed_at) - epoch_us(e.fetched_at)) / 3600000000.0 AS lag_hours
+FROM snapshots e
+WHERE EXISTS (SELECT 1 FROM snapshots n WHERE n.owner_id = e.owner_id AND n.landed_at < e.landed_at
+     AND (n.fetched_at > e.fetched_at OR (n.fetched_at = e.fetched_at AND n.snapshot_id > e.snapshot_id)))
+"""
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -573,4 +583,5 @@ ORACLES: dict[str, str] = {
     "booking_change_log": BOOKING_CHANGE_LOG_SQL,
     "validate_bookings": VALIDATE_BOOKINGS_SQL,
     "driver_highlights": DRIVER_HIGHLIGHTS_SQL,
+    "late_exports": LATE_EXPORTS_SQL,
 }

@@ -10,7 +10,7 @@ wins a busiest-weekday tie), so nothing here relies on row order in a file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetally.functions.times import parse_instant
@@ -104,3 +104,20 @@ def read_snapshot(snapshots: DataFrame, items: DataFrame) -> DataFrame:
         "snapshot_id", "pos", "fetched_at", "id", "listing_id", "owner_id", "driver_id",
         "vehicle_id", "status", "start", "end", "start_text", "end_text", "earnings", "paid",
     )
+
+
+def late_exports(snapshots: DataFrame) -> DataFrame:
+    """Exports that landed after a newer export (by fetch order) of the same owner had already
+    landed: owner_id, snapshot_id, fetched_at, landed_at, newer_landed_at (the earliest landing
+    of a newer export) and lag_hours (fetch to landing, elapsed).
+
+    The window runs over one row per export of an owner.
+    """
+    newer = Window.partitionBy("owner_id").orderBy(F.desc("fetched_at"), F.desc("snapshot_id")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    marked = snapshots.select(
+        "owner_id", "snapshot_id", "fetched_at", "landed_at", F.min("landed_at").over(newer).alias("newer_landed_at")
+    )
+    lag = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(3_600_000_000.0)
+    return marked.filter(F.col("newer_landed_at") < F.col("landed_at")).withColumn("lag_hours", lag)
