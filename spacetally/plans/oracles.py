@@ -533,6 +533,40 @@ WHERE EXISTS (SELECT 1 FROM snapshots n WHERE n.owner_id = e.owner_id AND n.land
      AND (n.fetched_at > e.fetched_at OR (n.fetched_at = e.fetched_at AND n.snapshot_id > e.snapshot_id)))
 """
 
+OBSERVATION_TIMELINE_SQL = f"""WITH {CURRENT_ROWS}, {_VALID_FILES},
+ranged AS (SELECT *, CAST(timezone('Europe/London', observed_at) AS DATE) AS day, timezone('Europe/London', observed_at) AS lt
+           FROM counted WHERE month IN ('2026-03', '2026-04')
+             AND CAST(timezone('Europe/London', observed_at) AS DATE) BETWEEN DATE '2026-03-15' AND DATE '2026-04-18'),
+listings AS (SELECT DISTINCT listing_id FROM ranged),
+spine AS (SELECT listing_id, CAST(d AS DATE) AS day FROM listings,
+          generate_series(DATE '2026-03-15', DATE '2026-04-18', INTERVAL 1 DAY) AS g(d)),
+per AS (SELECT listing_id, day, count(*) AS n, list_sort(list(id)) AS ids FROM ranged GROUP BY ALL),
+bins AS (SELECT listing_id, day, bin, status, label, count(*) AS observations FROM (
+           SELECT listing_id, day, CAST((hour(lt) * 60 + minute(lt)) // 15 AS INTEGER) AS bin, status,
+             printf('%02d:%02d', ((hour(lt) * 60 + minute(lt)) // 15 * 15) // 60, ((hour(lt) * 60 + minute(lt)) // 15 * 15) % 60) AS label
+           FROM ranged) GROUP BY ALL),
+bin_lists AS (SELECT listing_id, day, list_sort(list({{'bin': bin, 'status': status, 'label': label, 'observations': observations}})) AS bins
+              FROM bins GROUP BY ALL),
+b AS (SELECT listing_id, snapshot_id, pos, id, CAST(lst AS DATE) AS sd, CAST(len AS DATE) AS ed,
+        hour(lst) * 60 + minute(lst) AS sm, hour(len) * 60 + minute(len) AS em FROM ok WHERE active),
+segs AS (SELECT listing_id, day, CAST(CASE WHEN day = sd THEN sm ELSE 0 END AS INTEGER) AS start_min,
+           CAST(CASE WHEN day = ed THEN em ELSE 1440 END AS INTEGER) AS end_min, id AS booking_id, pos
+         FROM (SELECT b.*, CAST(g.d AS DATE) AS day FROM b, generate_series(DATE '2026-03-15', DATE '2026-04-18', INTERVAL 1 DAY) AS g(d)
+               WHERE CAST(g.d AS DATE) BETWEEN sd AND ed)),
+seg_lists AS (SELECT listing_id, day, list_sort(list({{'start_min': start_min, 'end_min': end_min, 'booking_id': booking_id, 'pos': pos}})) AS segments
+              FROM segs WHERE end_min > start_min GROUP BY ALL),
+obs AS (SELECT DISTINCT id, listing_id, observed_at, day FROM ranged),
+matched AS (SELECT o.listing_id, o.day, o.id, EXISTS (SELECT 1 FROM ok k WHERE k.active AND k.listing_id = o.listing_id
+              AND k.st <= o.observed_at AND o.observed_at < k.en) AS m FROM obs o),
+attr AS (SELECT listing_id, day, count(*) FILTER (WHERE m) AS attributed, count(*) FILTER (WHERE NOT m) AS unattributed
+         FROM matched GROUP BY ALL)
+SELECT s.listing_id, s.day, CAST(coalesce(p.n, 0) AS BIGINT) AS observations, coalesce(p.ids, []::BIGINT[]) AS ids,
+  coalesce(bl.bins, []) AS bins, coalesce(sl.segments, []) AS segments,
+  CAST(coalesce(a.attributed, 0) AS BIGINT) AS attributed, CAST(coalesce(a.unattributed, 0) AS BIGINT) AS unattributed
+FROM spine s LEFT JOIN per p USING (listing_id, day) LEFT JOIN bin_lists bl USING (listing_id, day)
+  LEFT JOIN seg_lists sl USING (listing_id, day) LEFT JOIN attr a USING (listing_id, day)
+"""
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -584,4 +618,5 @@ ORACLES: dict[str, str] = {
     "validate_bookings": VALIDATE_BOOKINGS_SQL,
     "driver_highlights": DRIVER_HIGHLIGHTS_SQL,
     "late_exports": LATE_EXPORTS_SQL,
+    "observation_timeline": OBSERVATION_TIMELINE_SQL,
 }

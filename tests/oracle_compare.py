@@ -31,6 +31,8 @@ def norm(v):
         return round(float(v), 6)
     if isinstance(v, float):
         return round(v, 6)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if hasattr(v, "tolist"):
