@@ -219,7 +219,7 @@ def month_events(spark: SparkSession, root: str) -> DataFrame:
     return ops.month_events(current(spark, root))
 
 
-def format_report(spark: SparkSession, root: str, tz: str = times.LONDON) -> DataFrame:
+def format_report(spark: SparkSession, root: str, tz: str = times.LONDON, by: Keys = OWNER) -> DataFrame:
     """Driver statistics as display text: money, durations and dates."""
     return format_driver_stats(drivers.driver_stats(current(spark, root), by), tz)
 

@@ -567,6 +567,21 @@ FROM spine s LEFT JOIN per p USING (listing_id, day) LEFT JOIN bin_lists bl USIN
   LEFT JOIN seg_lists sl USING (listing_id, day) LEFT JOIN attr a USING (listing_id, day)
 """
 
+FORMAT_REPORT_SQL = f"""
+WITH stats AS ({DRIVER_STATS_SQL}),
+h AS (SELECT *, greatest(floor(average_hours + 0.5), 0)::BIGINT AS hh FROM stats)
+SELECT owner_id, driver_id,
+  CASE WHEN earnings < 0 THEN '-£' ELSE '£' END || format('{{:,.2f}}', abs(earnings)) AS earnings_text,
+  CASE WHEN paid < 0 THEN '-£' ELSE '£' END || format('{{:,.2f}}', abs(paid)) AS paid_text,
+  coalesce(nullif(
+    CASE WHEN hh // 168 > 0 THEN (hh // 168)::VARCHAR || 'w' ELSE '' END
+    || CASE WHEN (hh % 168) // 24 > 0 THEN ((hh % 168) // 24)::VARCHAR || 'd' ELSE '' END
+    || CASE WHEN hh % 24 > 0 THEN (hh % 24)::VARCHAR || 'h' ELSE '' END, ''), '0h') AS average_text,
+  strftime(timezone('Europe/London', first_start), '%-d %b %Y') AS first_text,
+  strftime(timezone('Europe/London', last_start), '%a %-d %b, %H:%M') AS last_text
+FROM h
+"""
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -619,4 +634,5 @@ ORACLES: dict[str, str] = {
     "driver_highlights": DRIVER_HIGHLIGHTS_SQL,
     "late_exports": LATE_EXPORTS_SQL,
     "observation_timeline": OBSERVATION_TIMELINE_SQL,
+    "format_report": FORMAT_REPORT_SQL,
 }
