@@ -582,6 +582,35 @@ SELECT owner_id, driver_id,
 FROM h
 """
 
+def _window_mean(value: str, n: int) -> str:
+    frame = f"OVER (PARTITION BY owner_id ORDER BY day ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"CASE WHEN count(*) {frame} = {n} THEN round(avg({value}) {frame}, 6) END AS w{n}"
+
+
+OCCUPANCY_BY_OWNER_SQL = f"""WITH {CURRENT_ROWS},
+days AS (SELECT owner_id, snapshot_id, pos, lst, len, CAST(d AS DATE) AS day
+         FROM ok, generate_series(CAST(lst AS DATE), CAST(len AS DATE), INTERVAL 1 DAY) AS g(d)
+         WHERE active AND CAST(lst AS DATE) <= CAST(len AS DATE)),
+segs AS (SELECT owner_id, snapshot_id, pos, day, greatest(lst, CAST(day AS TIMESTAMP)) AS seg_start,
+         least(len, CAST(day + 1 AS TIMESTAMP)) AS seg_end FROM days),
+live AS (SELECT * FROM segs WHERE seg_start < seg_end),
+marked AS (SELECT *, CASE WHEN seg_start <= max(seg_end) OVER (PARTITION BY owner_id, day ORDER BY seg_start, seg_end,
+    snapshot_id, pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS new_island FROM live),
+islands AS (SELECT *, sum(new_island) OVER (PARTITION BY owner_id, day ORDER BY seg_start, seg_end, snapshot_id, pos
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM marked),
+merged AS (SELECT owner_id, day, min(seg_start) AS s, max(seg_end) AS e FROM islands GROUP BY owner_id, day, island),
+per AS (SELECT owner_id, day, sum((epoch_us(e) - epoch_us(s)) / 60000000.0) AS m FROM merged GROUP BY ALL),
+bounds AS (SELECT owner_id, min(CAST(lst AS DATE)) AS f, max(CAST(len AS DATE)) AS l FROM ok WHERE active GROUP BY owner_id),
+spine AS (SELECT owner_id, CAST(d AS DATE) AS day FROM bounds, generate_series(f, l, INTERVAL 1 DAY) AS g(d) WHERE f <= l),
+daily AS (SELECT s.owner_id, s.day, least(coalesce(p.m, 0.0), 1440.0) AS minutes, least(coalesce(p.m, 0.0), 1440.0) / 1440.0 AS ratio,
+            CASE WHEN coalesce(p.m, 0) > 0 THEN 1 ELSE 0 END AS occupied FROM spine s LEFT JOIN per p USING (owner_id, day))
+SELECT owner_id, day, minutes, ratio, occupied, 'minutes' AS signal,
+  {", ".join(_window_mean("ratio", n) for n in (7, 14, 30, 90))} FROM daily
+UNION ALL
+SELECT owner_id, day, minutes, ratio, occupied, 'days' AS signal,
+  {", ".join(_window_mean("occupied", n) for n in (7, 14, 30, 90))} FROM daily
+"""
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -635,4 +664,5 @@ ORACLES: dict[str, str] = {
     "late_exports": LATE_EXPORTS_SQL,
     "observation_timeline": OBSERVATION_TIMELINE_SQL,
     "format_report": FORMAT_REPORT_SQL,
+    "occupancy_by_owner": OCCUPANCY_BY_OWNER_SQL,
 }
