@@ -97,3 +97,18 @@ def test_whole_row_search_matches_keys_and_nulls(spark):
     assert hits('"colour"') == [1, 2]
     assert hits("BLUE") == [2]
     assert hits("") == [1, 2]
+
+
+def test_approx_driver_count_against_exact_counts(spark, sf001, odd):
+    from spacetally.plans.bookings import approx_driver_count, current
+
+    for root in (sf001, odd):
+        exact = {r.listing_id: r.n for r in current(spark, root).filter("active").groupBy("listing_id").agg(
+            F.count_distinct("driver_id").alias("n")).collect()}
+        approx = {r.listing_id: r.drivers for r in approx_driver_count(spark, root).collect()}
+        assert set(approx) == set(exact)
+        for lid, n in exact.items():
+            if n <= 10:
+                assert approx[lid] == max(n, 1)
+            else:
+                assert abs(approx[lid] - n) <= 0.1 * n
