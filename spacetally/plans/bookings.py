@@ -14,6 +14,7 @@ from spacetally.operators import bookings as ops
 from spacetally.operators import drivers, earnings, occupancy, validate
 from spacetally.operators.reports import format_driver_stats
 from spacetally.plans import defaults
+from spacetally.session import staged
 from spacetally.sources import exports
 from spacetally.sources.tables import Tables
 
@@ -224,11 +225,20 @@ def format_report(spark: SparkSession, root: str, tz: str = times.LONDON, by: Ke
     return format_driver_stats(drivers.driver_stats(current(spark, root), by), tz)
 
 
-def validate_bookings(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Violations of every landed booking item; in strict mode the run fails on any."""
-    found = validate.violations(Tables(spark, root).booking_items)
+def validate_bookings(spark: SparkSession, root: str, strict: bool = False, out: str | None = None) -> DataFrame:
+    """Violations of every landed booking item; in strict mode the run fails on any.
+
+    With ``out``, the items are also landed apart: ``<out>/valid`` and ``<out>/quarantined``
+    (the violations are staged first, so the item table is scanned for them only once)."""
+    items = Tables(spark, root).booking_items
+    found = validate.violations(items)
     if strict:
         validate.require_valid(found)
+    if out is not None:
+        found = staged(spark, found)
+        valid, quarantined = validate.quarantine(items, found)
+        valid.write.mode("errorifexists").parquet(f"{out}/valid")
+        quarantined.write.mode("errorifexists").parquet(f"{out}/quarantined")
     return found
 
 

@@ -90,3 +90,14 @@ def test_export_documents_round_trip(spark, tmp_path):
     after = sorted(map(tuple, i2.select(*cols).collect()), key=repr)
     assert before == after
     assert i2.select("snapshot_id").distinct().count() == 1 and i2.filter(F.col("snapshot_id") == got.snapshot_id).count() == 3
+
+
+def test_quarantine_lands_items_apart(spark, tmp_path):
+    good = item(1, 0, 1, "2026-01-10T09:00:00Z", "2026-01-10T10:00:00Z")
+    bad = item(1, 1, 2, "TBC", "2026-01-10T10:00:00Z")
+    root = write_tables(spark, str(tmp_path / "in"), booking_items=([good, bad], ITEM_SCHEMA))
+    out = str(tmp_path / "out")
+    found = bookings.validate_bookings(spark, root, out=out)
+    assert [(r.pos, r.field) for r in found.collect()] == [(1, "start_date")]
+    assert [r.pos for r in spark.read.parquet(f"{out}/valid").collect()] == [0]
+    assert [r.pos for r in spark.read.parquet(f"{out}/quarantined").collect()] == [1]
