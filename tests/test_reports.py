@@ -112,3 +112,20 @@ def test_approx_driver_count_against_exact_counts(spark, sf001, odd):
                 assert approx[lid] == max(n, 1)
             else:
                 assert abs(approx[lid] - n) <= 0.1 * n
+
+
+def test_documents_of_other_versions_are_rejected(spark, tmp_path):
+    import json
+    import os
+
+    rows = [item(1, 0, 1, "2026-01-10T09:00:00Z", "2026-01-10T11:00:00Z")]
+    root = export(spark, str(tmp_path / "in"), rows)
+    out = str(tmp_path / "out")
+    dashboard.export_to_dashboard(spark, root, out=out).collect()
+    odd = os.path.join(out, "documents", "owner_id=2")
+    os.makedirs(odd)
+    with open(os.path.join(odd, "part-0.txt"), "w") as fh:
+        fh.write(json.dumps({"schemaVersion": 3, "fetchedAt": "2026-01-01T00:00:00+00:00"}) + "\n")
+    schema = dashboard.build_dashboard(spark, root).schema
+    owners = sorted(r.owner_id for r in dashboard.read_documents(spark, out, schema).collect())
+    assert owners == [1]
