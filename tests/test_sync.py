@@ -100,3 +100,10 @@ def test_events_after_cut(spark, tmp_path):
     root = land(spark, str(tmp_path), [], events)
     assert [r.event_id for r in sync.events_after(spark, root, AS_OF).collect()] == ["a"]
     assert calendar_events(Tables(spark, root).calendar_events).count() == 3
+
+
+def test_change_table_and_events_are_ordered(spark, sf001):
+    phases = [r.phase for r in sync.calendar_sync(spark, sf001, AS_OF).collect()]
+    assert phases == sorted(phases) and set(phases) <= {1, 2}
+    starts = [r.start for r in sync.events_after(spark, sf001, AS_OF).collect()]
+    assert starts == sorted(starts)
