@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spacetally.llm.common import text_pieces
@@ -107,8 +107,10 @@ def fit(labelled: DataFrame) -> LanguageModel:
         .toArrow()
     )
     languages = sorted(set(rows["lang"].to_pylist()))
+    if not languages:
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((SLOTS + 1, 1), np.float32), np.ones(1), np.zeros((0, 1)))
     counts = np.zeros((len(languages), SLOTS))
-    counts[np.searchsorted(languages, rows["lang"].to_pylist()) if languages else [], rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    counts[np.searchsorted(languages, rows["lang"].to_pylist()), rows["slot"].to_numpy()] = rows["n"].to_numpy()
     share = 0.99 * counts / np.maximum(counts.sum(1, keepdims=True), 1) + 0.01 / SLOTS
     code = codewords(len(languages))
     weights = np.zeros((SLOTS + 1, code.shape[1]), np.float32)
@@ -150,16 +152,10 @@ def language(model: LanguageModel, text: Column, least_margin: float = 0.02) ->
     Below ``least_margin`` two languages fit alike and ``ambiguous`` is true. A null text, or one without
     any letter, is ``und`` with score 0.
     """
-    shared = _spark().sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf(RESULT)
     def decide(texts: pa.Array) -> pa.Array:
         return _decide(shared.value, texts, least_margin)
 
     return decide(text)
-
-
-def _spark():
-    from pyspark.sql import SparkSession
-
-    return SparkSession.active()
