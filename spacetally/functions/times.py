@@ -61,6 +61,20 @@ def local_clock(ts: Column | str, tz: str = LONDON) -> Column:
     return F.timestamp_add("MICROSECOND", shifted, epoch_ntz())
 
 
+def clock_text(clock: Column, pattern: str) -> Column:
+    """A wall-clock value or date as text in English; ``pattern`` is a date pattern that may end in ``HH:mm``.
+
+    The time is read off the value itself, so the session's time zone can't shift it.
+    """
+    day = F.date_format(clock.cast("date"), pattern.removesuffix("HH:mm"))
+    return F.concat(day, F.substring(clock.cast("string"), 12, 5)) if pattern.endswith("HH:mm") else day
+
+
+def iso_text(ts: Column | str) -> Column:
+    """An instant as ISO-8601 text in UTC with its offset, whatever the session's time zone."""
+    return F.concat(F.replace(local_clock(ts, "UTC").cast("string"), F.lit(" "), F.lit("T")), F.lit("+00:00"))
+
+
 def local_date(ts: Column | str, tz: str = LONDON) -> Column:
     """Calendar date of an instant in zone ``tz``."""
     return local_clock(ts, tz).cast("date")

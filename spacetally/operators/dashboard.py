@@ -32,7 +32,7 @@ def _nest(df: DataFrame, order: str, fields: list[Column | str], name: str) -> D
 def booking_section(cur: DataFrame) -> DataFrame:
     rows = bops.booking_rows(cur)
     fields = [
-        "id", F.col("start").cast("string").alias("start"), F.col("end").cast("string").alias("end"), "status", "title",
+        "id", times.iso_text("start").alias("start"), times.iso_text("end").alias("end"), "status", "title",
         F.col("booking_type").alias("bookingType"), F.col("driver_id").alias("driverId"),
         F.col("driver_name").alias("driverName"), F.col("driver_email").alias("driverEmail"),
         F.col("driver_phone").alias("driverPhone"), F.col("vehicle_id").alias("vehicleId"), "registration", "vehicle",
@@ -88,8 +88,8 @@ def driver_section(cur: DataFrame) -> DataFrame:
         F.col("registered_at").alias("registeredAt"), F.coalesce("bookings", F.lit(0)).alias("bookings"),
         F.coalesce("cancelled", F.lit(0)).alias("cancelled"), F.col("earnings").cast("double").alias("earnings"),
         F.col("paid").cast("double").alias("paid"), F.col("average_hours").alias("averageHours"),
-        F.col("longest_hours").alias("longestHours"), F.col("first_start").cast("string").alias("firstBooking"),
-        F.col("last_start").cast("string").alias("lastBooking"), "vehicles",
+        F.col("longest_hours").alias("longestHours"), times.iso_text("first_start").alias("firstBooking"),
+        times.iso_text("last_start").alias("lastBooking"), "vehicles",
     ]
     return _nest(rows, "rank", fields, "drivers")
 
@@ -138,7 +138,7 @@ def documents(latest: DataFrame, cur: DataFrame, as_of: dt.date | str, generated
     return docs.select(
         *OWNER,
         F.lit(SCHEMA_VERSION).alias("schemaVersion"),
-        F.col("fetched_at").cast("string").alias("fetchedAt"),
+        times.iso_text("fetched_at").alias("fetchedAt"),
         F.lit(generated_at).alias("generatedAt"),
         "summary",
         F.coalesce("bookings", F.array().cast(booking_section_type())).alias("bookings"),

@@ -248,18 +248,23 @@ def driver_monthly_history(bookings: DataFrame, by: Sequence[str] = OWNER) -> Da
     return rows.groupBy(*by, "driver_id", month.alias("month")).agg(F.count(F.lit(1)).alias("bookings"))
 
 
-def approx_driver_count(bookings: DataFrame, by: Sequence[str] = ("listing_id",), rsd: float = 0.02, exact_below: int = 64) -> DataFrame:
-    """Distinct active drivers per key from a HyperLogLog++ sketch, made exact for small keys.
+def approx_driver_count(bookings: DataFrame, by: Sequence[str] = ("listing_id",)) -> DataFrame:
+    """Distinct active drivers per key, at least 1.
 
-    Keys whose sketch estimate is below ``exact_below`` are recounted exactly;
-    their distinct sets are small by construction, so the recount is bounded.
-    Larger keys keep the sketch estimate (relative standard error ``rsd``).
+    Rows shrink to distinct (key, driver) pairs before they are shuffled, so the exact count is
+    cheap and no estimate is needed.
     """
     keys = list(by)
-    rows = bookings.filter(F.col("active")).select(*keys, "driver_id")
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("driver_id", rsd).alias("approx"))
-    small = est.filter(F.col("approx") < exact_below).select(*keys)
-    exact = join_on(rows, small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("driver_id").alias("exact"))
-    return join_on(est, exact, keys, "left").select(
-        *keys, F.greatest(F.coalesce("exact", "approx"), F.lit(1)).cast("long").alias("drivers")
+    pairs = bookings.filter(F.col("active")).select(*keys, "driver_id").distinct()
+    return pairs.groupBy(*keys).agg(F.greatest(F.count("driver_id"), F.lit(1)).cast("long").alias("drivers"))
+
+
+def driver_retention(bookings: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
+    """Per key and month (of the start text itself), the active drivers and how many were also active the month before."""
+    active = driver_monthly_history(bookings, by).filter(F.col("driver_id").isNotNull()).select(*by, "driver_id", "month")
+    first = F.to_date(F.concat("month", F.lit("-01")))
+    following = F.substring(F.add_months(first, 1).cast("string"), 1, 7)
+    before = active.select(*by, "driver_id", following.alias("month"), F.lit(1).alias("kept"))
+    return active.join(before, [*by, "driver_id", "month"], "left").groupBy(*by, "month").agg(
+        F.count(F.lit(1)).alias("drivers"), F.count("kept").alias("retained")
     )

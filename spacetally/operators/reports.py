@@ -28,8 +28,8 @@ def format_driver_stats(stats: DataFrame, tz: str = times.LONDON) -> DataFrame:
         money_text(F.col("earnings")).alias("earnings_text"),
         money_text(F.col("paid")).alias("paid_text"),
         duration_text(F.col("average_hours")).alias("average_text"),
-        F.date_format(times.local_clock("first_start", tz), "d MMM yyyy").alias("first_text"),
-        F.date_format(times.local_clock("last_start", tz), "EEE d MMM, HH:mm").alias("last_text"),
+        times.clock_text(times.local_clock("first_start", tz), "d MMM yyyy").alias("first_text"),
+        times.clock_text(times.local_clock("last_start", tz), "EEE d MMM, HH:mm").alias("last_text"),
     )
 
 
@@ -58,7 +58,7 @@ def format_columns(
         out[c + suffix] = duration_text(F.col(c))
     for c, style in (dates or {}).items():
         clock = F.col(c) if dict(df.dtypes)[c] == "date" else times.local_clock(c, tz)
-        out[c + suffix] = F.date_format(clock, DATE_STYLES[style])
+        out[c + suffix] = times.clock_text(clock, DATE_STYLES[style])
     if relative:
         now = F.lit(str(as_of)).cast("timestamp") if not hasattr(as_of, "_jc") else as_of
         for c in relative:

@@ -85,7 +85,7 @@ def calendar_event_export(bookings: DataFrame, tz: str = times.LONDON, title: st
         return html_escape(F.coalesce(c, F.lit("")))
 
     def local_text(ts: str):
-        return F.coalesce(F.date_format(times.local_clock(ts, tz), "yyyy-MM-dd HH:mm"), F.lit(""))
+        return F.coalesce(times.clock_text(times.local_clock(ts, tz), "yyyy-MM-dd HH:mm"), F.lit(""))
 
     v = "vehicle.data"
     vehicle = F.concat(

@@ -73,7 +73,8 @@ def search_rows(spark: SparkSession, root: str, q: str = defaults.ROW_QUERY) ->
     (profile and statistics) and vehicles. Returns the table name, keys and matched JSON."""
     cur = current(spark, root)
     rows = ops.booking_rows(cur).drop("rank")
-    stats = drivers.driver_stats(cur).drop("first_start", "last_start")
+    stats = drivers.driver_stats(cur)
+    stats = stats.withColumns({c: times.iso_text(c) for c in ("first_start", "last_start")})
     driver_rows = drivers.driver_profiles(cur).join(stats, ["owner_id", "driver_id"], "left")
     vehicle_rows = ops.vehicles(cur)
 
@@ -204,6 +205,10 @@ def driver_monthly_history(spark: SparkSession, root: str, by: Keys = OWNER) ->
     return drivers.driver_monthly_history(current(spark, root), by)
 
 
+def driver_retention(spark: SparkSession, root: str, by: Keys = OWNER) -> DataFrame:
+    return drivers.driver_retention(current(spark, root), by)
+
+
 def vehicles(spark: SparkSession, root: str) -> DataFrame:
     return ops.vehicles(current(spark, root))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from spacetally.functions import times
 from spacetally.operators import dashboard, validate
 from spacetally.plans import defaults
 from spacetally.session import run_dir, staged
@@ -26,9 +27,10 @@ from spacetally.sources.tables import Tables
 def dashboard_inputs(
     spark: SparkSession, snapshots: DataFrame, items: DataFrame, strict: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(newest export per owner, current bookings of its valid items, violations of its items).
+    """(newest export per owner, its current bookings, violations of its items).
 
-    The validated current rows feed every section, so they are staged once in the
+    Every section leaves out only what it can't read itself, as the flat reports do, so a booking
+    without a title still counts. The current rows feed every section, so they are staged once in the
     shared checkpoint folder.
     """
     latest = exports.latest_exports(snapshots)
@@ -36,8 +38,7 @@ def dashboard_inputs(
     found = validate.violations(chosen)
     if strict:
         validate.require_valid(found)
-    valid, _ = validate.quarantine(chosen, found)
-    return latest, staged(spark, exports.current_bookings(snapshots, valid)), found
+    return latest, staged(spark, exports.current_bookings(snapshots, chosen)), found
 
 
 def _inputs(spark: SparkSession, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -50,7 +51,7 @@ def generated_at(as_of: dt.date | str) -> str:
 
 
 def build_dashboard(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, strict: bool = False) -> DataFrame:
-    """Version-2 dashboard documents, one row per owner, built from valid items."""
+    """Version-2 dashboard documents, one row per owner."""
     latest, cur, _ = _inputs(spark, root, strict)
     return dashboard.documents(latest, cur, as_of, generated_at(as_of))
 
@@ -87,15 +88,15 @@ def export_to_dashboard(
         df.select("owner_id", F.inline(col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "owner_id"
         ).parquet(f"{path}/sections/{name}")
-    quarantined = latest.select("owner_id", "snapshot_id").join(
-        found.select("snapshot_id", "pos").distinct().groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("quarantined")),
+    invalid = latest.select("owner_id", "snapshot_id").join(
+        found.select("snapshot_id", "pos").distinct().groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("invalid")),
         "snapshot_id", "left",
     )
     back = read_documents(spark, path, docs.schema).select("owner_id", F.size("bookings").alias("bookings"))
-    return quarantined.join(back, "owner_id", "left").select(
+    return invalid.join(back, "owner_id", "left").select(
         "owner_id", "snapshot_id",
         F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"),
-        F.coalesce("quarantined", F.lit(0)).cast("long").alias("quarantined"),
+        F.coalesce("invalid", F.lit(0)).cast("long").alias("invalid"),
         F.lit(f"{path}/documents").alias("path"),
     )
 
@@ -111,10 +112,14 @@ def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_sections(spark: SparkSession, path: str, schema: StructType) -> dict[str, DataFrame]:
     """Every section of the published documents as its own table keyed by owner_id."""
     docs = read_documents(spark, path, schema)
+    series = F.array(*(F.struct(F.lit(p).alias("period"), F.col(f"earnings.periods.{p}").alias("points")) for p in times.PERIODS))
     return {
         "summary": docs.select("owner_id", "summary.*"),
         "bookings": docs.select("owner_id", F.inline("bookings")),
         "earnings": docs.select("owner_id", "earnings.total", "earnings.taxYear", "earnings.bookings"),
+        "earnings_series": docs.select("owner_id", F.explode(series).alias("s")).select("owner_id", "s.period", F.inline("s.points")).select(
+            "owner_id", "period", F.to_date("date").alias("date"), F.col("value").cast("decimal(20,2)").alias("value")
+        ),
         "drivers": docs.select("owner_id", F.inline("drivers")),
         "vehicles": docs.select("owner_id", F.inline("vehicles")),
         "occupancy_minutes": docs.select("owner_id", F.inline("occupancy.minutes")),
@@ -123,10 +128,19 @@ def read_sections(spark: SparkSession, path: str, schema: StructType) -> dict[st
     }
 
 
+def _publish(spark: SparkSession, root: str, as_of: dt.date) -> dict[str, DataFrame]:
+    """Write every owner's document to a new folder and read the documents back as section tables."""
+    path, docs = run_dir(spark, "dashboards"), build_dashboard(spark, root, as_of)
+    write_documents(docs, path)
+    return read_sections(spark, path, docs.schema)
+
+
 def read_dashboard(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
-    """Export dashboards, then load the published documents back as the bookings section
+    """Publish dashboards, then load the documents back as the bookings section
     table (owner_id plus the display booking fields), rejecting documents of other versions."""
-    path = run_dir(spark, "dashboards")
-    export_to_dashboard(spark, root, out=path, as_of=as_of).count()
-    schema = build_dashboard(spark, root, as_of).schema
-    return read_sections(spark, path, schema)["bookings"]
+    return _publish(spark, root, as_of)["bookings"]
+
+
+def published_earnings(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    """Publish dashboards, then read the earnings series of all documents back: owner_id, period, date, value."""
+    return _publish(spark, root, as_of)["earnings_series"]

@@ -82,7 +82,8 @@ def observation_timeline(
     the 15-minute bins, the bookings' whole-minute segments and the attribution
     of observations to bookings: ``observations``, ``ids``, ``bins`` (array of
     bin, status, label, count), ``segments`` (array of booking id, start and end
-    minute), ``attributed`` (observations inside a booking) and ``unattributed``.
+    minute), ``attributed`` (observations inside a booking) and ``unattributed``. Listings without
+    a sensor have a row for each day with a booking.
     """
     months = times.months_touched(first, last)
     seen = _counted(spark, root, months)
@@ -103,9 +104,10 @@ def observation_timeline(
     )
     keys = ["listing_id", "day"]
     return (
-        by_day.join(bins, keys, "left").join(segs, keys, "left").join(attributed, keys, "left")
+        by_day.join(segs, keys, "full").join(bins, keys, "left").join(attributed, keys, "left")
         .select(
-            *keys, "observations", "ids",
+            *keys, F.coalesce("observations", F.lit(0)).cast("long").alias("observations"),
+            F.coalesce("ids", F.array().cast("array<bigint>")).alias("ids"),
             F.coalesce("bins", F.array().cast("array<struct<bin:int,status:string,label:string,observations:bigint>>")).alias("bins"),
             F.coalesce("segments", F.array().cast("array<struct<start_min:int,end_min:int,booking_id:bigint,pos:bigint>>")).alias("segments"),
             F.coalesce("attributed", F.lit(0)).cast("long").alias("attributed"),

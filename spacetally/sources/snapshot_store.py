@@ -1,18 +1,14 @@
 """Landing fetch runs as booking exports.
 
-Layout under one store folder:
-
-* ``archive/runs``  -- one header row per run (fetch_id, owner_id, fetched_at, total),
-  partitioned by ``fetch_id``;
-* ``archive/items`` -- the run's items, stamped with fetched_at and total,
-  partitioned by ``fetch_id``;
-* ``latest/runs`` and ``latest/items`` -- the same for each owner's newest run,
-  partitioned by ``owner_id``.
-
-Writes use dynamic partition overwrite: rewriting a run replaces only that run's
-archive copy, later runs never remove earlier ones, and landing an owner's newer
-run replaces only that owner's latest copy. Headers carry the run even when it
-has no items, so an empty export is landed too.
+Every landing adds one numbered folder and changes none, under one store folder:
+
+* ``items/landing=<n>`` -- the items of all runs of the landing;
+* ``runs/landing=<n>``  -- a header for each of these runs (fetch_id, owner_id, fetched_at, total),
+  written last: items without headers are a broken-off landing and are not read.
+
+A run that lands again replaces its former copy for readers, even if it is empty now. The archive is
+every run's last copy; the latest exports are each owner's newest run in it (greatest fetched_at, then
+fetch_id). Folders grow with the number of landings, not with runs or owners.
 """
 
 from __future__ import annotations
@@ -20,55 +16,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetally.session import path_exists
+from spacetally.session import list_names
 
-RUN_SCHEMA = "fetch_id bigint, owner_id bigint, fetched_at timestamp, total bigint"
+RUN_SCHEMA = "fetch_id bigint, owner_id bigint, fetched_at timestamp, total bigint, landing bigint"
+RUN = ("fetch_id", "owner_id", "fetched_at", "total")
 
 
-def _overwrite(df: DataFrame, path: str, key: str) -> None:
-    """Replace the ``key`` partitions present in ``df``; each task writes its own rows (no
-    shuffle that would put a large owner's items into one task)."""
-    (
-        df.sortWithinPartitions(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key).parquet(path)
-    )
+def _landings(spark: SparkSession, store: str, kind: str) -> list[int]:
+    return [int(n.removeprefix("landing=")) for n in list_names(spark, f"{store}/{kind}") if n.startswith("landing=")]
 
 
-def read_runs(spark: SparkSession, store: str, which: str = "archive") -> DataFrame:
-    path = f"{store}/{which}/runs"
-    if not path_exists(spark, path):
+def _runs(spark: SparkSession, store: str, which: str) -> DataFrame:
+    if not _landings(spark, store, "runs"):
         return spark.createDataFrame([], RUN_SCHEMA)
-    return spark.read.schema(RUN_SCHEMA).parquet(path).select("fetch_id", "owner_id", "fetched_at", "total")
+    runs = spark.read.schema(RUN_SCHEMA).parquet(f"{store}/runs")
+    row = F.struct(*RUN, "landing")
+    runs = runs.groupBy("fetch_id").agg(F.max_by(row, "landing").alias("r")).select("r.*")
+    if which == "latest":
+        runs = runs.groupBy("owner_id").agg(F.max_by(row, F.struct("fetched_at", "fetch_id")).alias("r")).select("r.*")
+    return runs
 
 
-def read_items(spark: SparkSession, store: str, which: str = "archive") -> DataFrame:
-    return spark.read.parquet(f"{store}/{which}/items")
+def read_runs(spark: SparkSession, store: str, which: str = "archive") -> DataFrame:
+    """Run headers of the ``archive``, or of the ``latest`` run of each owner."""
+    return _runs(spark, store, which).select(*RUN)
 
 
-def write_runs(spark: SparkSession, store: str, pages: DataFrame, items: DataFrame, runs_of) -> DataFrame:
-    """Land fetch runs: items (fetch_id, owner_id, fetched_at, pos, ...) go to the archive
-    first; run headers are then computed from that copy with ``runs_of(pages, items)``, so
-    page bodies are parsed once. Returns the run headers landed by this call."""
-    _overwrite(items, f"{store}/archive/items", "fetch_id")
-    landed = read_items(spark, store).join(pages.select("fetch_id").distinct(), "fetch_id", "left_semi")
-    runs = runs_of(pages, landed)
-    header = runs.select("fetch_id", "owner_id", "fetched_at", "total")
-    _overwrite(header, f"{store}/archive/runs", "fetch_id")
-    header = read_runs(spark, store, "archive").join(runs.select("fetch_id"), "fetch_id", "left_semi")
-    known = read_runs(spark, store, "latest")
-    newest = _newest_new_runs(header, known)
-    _overwrite(newest, f"{store}/latest/runs", "owner_id")
-    fresh = read_runs(spark, store, "latest").join(newest.select("fetch_id"), "fetch_id", "left_semi")
-    latest_items = landed.join(fresh.select("fetch_id"), "fetch_id", "left_semi")
-    _overwrite(latest_items, f"{store}/latest/items", "owner_id")
-    return runs
+def read_items(spark: SparkSession, store: str, which: str = "archive") -> DataFrame:
+    """Items of these runs, each with its run's total."""
+    runs = _runs(spark, store, which).select("fetch_id", "landing", "total")
+    return spark.read.parquet(f"{store}/items").join(runs, ["fetch_id", "landing"]).drop("landing")
 
 
-def _newest_new_runs(header: DataFrame, known: DataFrame) -> DataFrame:
-    """Per owner, the newest of the new runs, kept only when it is newer than the run the
-    latest location already holds."""
-    best = F.max_by(F.struct("fetch_id", "fetched_at", "total"), F.struct("fetched_at", "fetch_id"))
-    new = header.groupBy("owner_id").agg(best.alias("n")).select("owner_id", "n.*")
-    old = known.groupBy("owner_id").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("o"))
-    newer = (F.col("o").isNull()) | (F.struct("fetched_at", "fetch_id") > F.col("o"))
-    return new.join(old, "owner_id", "left").filter(newer).select("fetch_id", "owner_id", "fetched_at", "total")
+def write_runs(spark: SparkSession, store: str, pages: DataFrame, items: DataFrame, runs_of) -> DataFrame:
+    """Land fetch runs: first the items (fetch_id, owner_id, fetched_at, pos, ...), then the headers that
+    ``runs_of(pages, items)`` computes from the items just written, so page bodies are parsed once.
+    Returns the headers landed by this call."""
+    number = 1 + max([0, *_landings(spark, store, "items"), *_landings(spark, store, "runs")])
+    items.write.parquet(f"{store}/items/landing={number}")
+    landed = spark.read.schema(items.schema).parquet(f"{store}/items/landing={number}")
+    runs_of(pages, landed).write.parquet(f"{store}/runs/landing={number}")
+    return spark.read.parquet(f"{store}/runs/landing={number}")

@@ -56,11 +56,12 @@ def _published_before(spark: SparkSession, log: str, batch_id: int) -> DataFrame
     return df.filter(F.col("batch_id") < batch_id).groupBy("owner_id").agg(F.max(F.struct(*ORDER)).alias("p"))
 
 
-def refresher(spark: SparkSession, items: DataFrame, out: str, as_of: dt.date | str = defaults.AS_OF):
+def refresher(spark: SparkSession, root: str, out: str, as_of: dt.date | str = defaults.AS_OF):
     log = f"{out}/log"
     sink = batch_sink(log)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        items = Tables(spark, root).booking_items  # read anew, as items land after the stream has started
         newest = batch.groupBy("owner_id").agg(F.max_by(F.struct(*ORDER), F.struct(*ORDER)).alias("n")).select(
             "owner_id", "n.fetched_at", "n.snapshot_id"
         )
@@ -88,10 +89,9 @@ def refresher(spark: SparkSession, items: DataFrame, out: str, as_of: dt.date |
 def run(
     spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None, as_of: dt.date | str = defaults.AS_OF
 ) -> None:
-    items = Tables(spark, root).booking_items
     snaps = stream_table(spark, root, "snapshots", max_files_per_trigger)
     query = (
-        snaps.writeStream.foreachBatch(refresher(spark, items, out, as_of))
+        snaps.writeStream.foreachBatch(refresher(spark, root, out, as_of))
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -8,6 +8,7 @@ import json
 
 from spacetally.operators import validate
 from spacetally.plans import bookings, fetch
+from spacetally.sources import snapshot_store
 from tests.builders import ITEM_SCHEMA, item, write_tables
 
 PAGES_SCHEMA = "fetch_id bigint, page_no bigint, owner_id bigint, fetched_at timestamp, body string"
@@ -52,6 +53,23 @@ def test_landing_keeps_archive_and_latest(spark, tmp_path):
     assert runs == {1: (1, 1, 1), 2: (2, 1, 2), 3: (0, None, None)}
 
 
+def test_landing_again_replaces_a_run(spark, tmp_path):
+    store = str(tmp_path / "store")
+
+    def land(name, *pages):
+        root = write_tables(spark, str(tmp_path / name), landed_pages=(list(pages), PAGES_SCHEMA))
+        runs = {r.fetch_id: (r.total, r.latest) for r in fetch.write_snapshot(spark, root, store=store).collect()}
+        latest = snapshot_store.read_items(spark, store, "latest")
+        return runs, sorted((r.fetch_id, r.id, r.total) for r in latest.collect())
+
+    assert land("first", page(1, 1, '[{"id": 1}]', at=T1)) == ({1: (1, True)}, [(1, 1, 1)])
+    newer = land("newer", page(2, 1, '[{"id": 1}]', at=T2))
+    assert newer == ({1: (1, False), 2: (1, True)}, [(2, 1, 1)])
+    corrected = land("corrected", page(2, 1, '[{"id": 1}, {"id": 3}]', at=T2))
+    assert corrected == ({1: (1, False), 2: (2, True)}, [(2, 1, 2), (2, 3, 2)])
+    assert land("emptied", page(2, 1, "[]", at=T2)) == ({1: (1, False), 2: (0, True)}, [])
+
+
 def test_violations(spark, tmp_path):
     good = item(1, 0, 1, "2026-01-10T09:00:00Z", "2026-01-10T10:00:00Z")
     bad = item(1, 1, 2, "", None, colour=None, phone=None)

@@ -55,7 +55,7 @@ def test_dashboard_documents_round_trip(spark, tmp_path):
     root = export(spark, str(tmp_path / "in"), rows)
     out = str(tmp_path / "out")
     manifest = dashboard.export_to_dashboard(spark, root, out=out).collect()
-    assert [(m.owner_id, m.bookings, m.quarantined) for m in manifest] == [(1, 2, 0)]
+    assert [(m.owner_id, m.bookings, m.invalid) for m in manifest] == [(1, 2, 0)]
     built = dashboard.build_dashboard(spark, root)
     back = dashboard.read_documents(spark, out, built.schema)
     a = built.first().asDict(recursive=True)

@@ -1,109 +1,79 @@
-"""The 22-booking sample: four drivers, one space, clock fixed at 2026-06-28.
+"""Seven bookings of one space, written out with their expected reports; the clock is fixed at 2026-06-28.
 
-Names and e-mails are made up for the test.
+Bookings, names and e-mails are made up for the test.
 """
 
 import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from spacetally.plans import bookings, dashboard
 from tests.builders import export, item
 
-UTC = dt.timezone.utc
-BASE = dt.datetime(2026, 2, 20, 9, 0, tzinfo=UTC)
-COUNTS = (10, 6, 4, 2)
-
-
-def sample_items() -> list[dict]:
-    rows, next_id = [], 100
-    for p, n in enumerate(COUNTS):
-        for i in range(n):
-            start = BASE + dt.timedelta(days=5 * p + 9 * i, hours=(3 * i) % 8)
-            hours = 3 + 4 * ((i + p) % 5)
-            earnings = round(7.50 + 0.85 * hours, 2)
-            rows.append(item(
-                1, len(rows), next_id, start.isoformat(), (start + dt.timedelta(hours=hours)).isoformat(),
-                driver_id=p + 1, status="cancelled" if next_id == 115 else "confirmed", earnings=earnings,
-                paid=round(earnings * 1.25, 2), phone=None if p == 3 else f"07700 90000{p}",
-            ))
-            next_id += 1
-    return rows
+#: id, driver, start, end (UTC), earnings. Clocks go forward on 29 March.
+BOOKED = [
+    (31, 11, "2026-03-02T08:00:00Z", "2026-03-02T10:30:00Z", 12.00),
+    (32, 12, "2026-03-04T18:00:00Z", "2026-03-04T20:00:00Z", 9.50),
+    (33, 11, "2026-03-09T08:00:00Z", "2026-03-09T09:00:00Z", 5.25),
+    (34, 13, "2026-03-11T07:15:00Z", "2026-03-11T19:15:00Z", 30.00),
+    (35, 12, "2026-04-07T17:00:00Z", "2026-04-08T05:00:00Z", 24.75),
+    (36, 14, "2026-04-10T09:00:00Z", "2026-04-10T11:00:00Z", 7.00),  # cancelled
+    (37, 14, "2026-05-01T06:30:00Z", "2026-05-01T07:30:00Z", 4.00),
+]
 
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
-    path = str(tmp_path_factory.mktemp("sample"))
-    return export(spark, path, sample_items(), fetched_at=dt.datetime(2026, 6, 28, 13, 18))
+    rows = [
+        item(1, pos, id, start, end, driver_id=driver, earnings=value, status="cancelled" if id == 36 else "confirmed")
+        for pos, (id, driver, start, end, value) in enumerate(BOOKED)
+    ]
+    rows[1]["title"] = None  # still counts everywhere
+    return export(spark, str(tmp_path_factory.mktemp("sample")), rows, fetched_at=dt.datetime(2026, 6, 28, 7, 45))
 
 
-def test_summary(spark, root):
+def test_summary_and_earnings(spark, root):
     row = bookings.summary(spark, root).first()
-    assert (row.bookings, row.cancelled, row.drivers) == (21, 1, 4)
-
-
-def test_earnings_totals_and_periods(spark, root):
-    t = bookings.earnings_totals(spark, root).first()
-    assert t.total == Decimal("367.45") and t.tax_year == Decimal("84.25") and t.bookings == 21
-    periods = bookings.earnings_by_period(spark, root)
-    sums = {r.period: r.s for r in periods.groupBy("period").agg(F.sum("value").alias("s")).collect()}
-    assert set(sums) == {"day", "week", "month", "quarter", "year"}
-    assert all(v == Decimal("367.45") for v in sums.values())
-    months = [r.value for r in periods.filter("period = 'month'").orderBy("period_start").collect()]
-    assert months == [Decimal(x) for x in ("23.50", "249.65", "50.40", "43.90")]
-    quarters = [r.value for r in periods.filter("period = 'quarter'").orderBy("period_start").collect()]
-    assert quarters == [Decimal("273.15"), Decimal("94.30")]
-    assert periods.filter("period = 'day'").count() == 21
-    assert periods.filter("period = 'week'").count() == 12
-
-
-def test_driver_stats_and_leaderboard(spark, root):
-    stats = {r.driver_id: r for r in bookings.driver_stats(spark, root).collect()}
-    assert [stats[d].earnings for d in (1, 2, 3, 4)] == [Decimal(x) for x in ("168.50", "84.25", "70.80", "43.90")]
-    assert [stats[d].average_hours for d in (1, 2, 3, 4)] == [11.0, 11.0, 12.0, 17.0]
-    assert all(stats[d].longest_hours == 19.0 for d in (1, 2, 3, 4))
+    assert (row.bookings, row.cancelled, row.drivers) == (6, 1, 4)
+    total = bookings.earnings_totals(spark, root).first()
+    assert (total.total, total.tax_year, total.bookings) == (Decimal("85.50"), Decimal("28.75"), 6)
+    series = {}
+    for r in bookings.earnings_by_period(spark, root).orderBy("period_start").collect():
+        series.setdefault(r.period, []).append(str(r.value))
+    assert series["week"] == ["21.50", "35.25", "24.75", "4.00"]
+    assert series["month"] == ["56.75", "24.75", "4.00"]
+    assert series["quarter"] == ["56.75", "28.75"] and series["year"] == ["85.50"] and len(series["day"]) == 6
+
+
+def test_drivers(spark, root):
     board = bookings.driver_leaderboard(spark, root).orderBy("rank").collect()
-    assert board[0].driver_id == 1
-    first = bookings.booking_rows(spark, root).filter("rank = 1").first()
-    assert first.driver_id == 1 and first.driver_email == "d1@example.test"
-    phone = bookings.driver_profiles(spark, root).filter("driver_id = 1").first().phone
-    assert phone == "07700 900000"
+    assert [r.driver_id for r in board] == [12, 13, 11, 14]
+    hours = {r.driver_id: (r.average_hours, r.longest_hours) for r in bookings.driver_stats(spark, root).collect()}
+    assert hours == {11: (1.8, 2.5), 12: (7.0, 12.0), 13: (12.0, 12.0), 14: (1.0, 1.0)}
+    kept = {r.month: (r.drivers, r.retained) for r in bookings.driver_retention(spark, root).collect()}
+    assert kept == {"2026-03": (3, 0), "2026-04": (1, 1), "2026-05": (1, 0)}
 
 
 def test_highlights(spark, root):
     h = bookings.driver_highlights(spark, root).first()
-    assert h.weekday == "Friday"
-    assert h.longest_hours == 19.0 and h.longest_driver == "Driver 1" and h.longest_date == dt.date(2026, 3, 28)
-    assert h.repeat_rate == 1.0 and h.returning_revenue_share == 1.0 and h.new_drivers == 0
-    assert h.top_three_revenue_share == pytest.approx(323.55 / 367.45)
-    assert h.hour == "12:00"
-    assert bookings.busiest_hour(spark, root).first().bookings == 5
-    assert bookings.longest_stay(spark, root).first().booking_id == 104
-
-
-def test_occupancy_values(spark, root):
-    daily = bookings.daily_occupancy(spark, root)
-    days = daily.orderBy("day").collect()
-    assert len(days) == 83 and days[0].day == dt.date(2026, 2, 20) and days[-1].day == dt.date(2026, 5, 13)
-    assert sum(d.minutes for d in days) == 14880 and sum(d.occupied for d in days) == 28
-    assert all(0 <= d.ratio <= 1 for d in days)
-    rolling = bookings.rolling_occupancy(spark, root)
-    expected = {
-        7: (dt.date(2026, 2, 26), 0.059524, 0.285714, 0.113095, 0.285714),
-        14: (dt.date(2026, 3, 5), 0.083333, 0.285714, 0.101190, 0.285714),
-        30: (dt.date(2026, 3, 21), 0.205556, 0.5, 0.072222, 0.233333),
-    }
-    m = rolling.filter("signal = 'minutes'").orderBy("day").collect()
-    d = rolling.filter("signal = 'days'").orderBy("day").collect()
-    for n, (first_day, m0, d0, m1, d1) in expected.items():
-        col = f"w{n}"
-        firsts = [r for r in m if r[col] is not None]
-        assert firsts[0].day == first_day
-        assert firsts[0][col] == m0 and m[-1][col] == m1
-        assert [r for r in d if r[col] is not None][0][col] == d0 and d[-1][col] == d1
-    assert all(r.w90 is None for r in m + d)
+    assert (h.weekday, h.hour) == ("Monday", "08:00")  # ties with Wednesday, 07:00 and 18:00; seen first
+    assert (h.longest_hours, h.longest_driver, h.longest_date) == (12.0, "Driver 13", dt.date(2026, 3, 11))
+    assert h.repeat_rate == 0.5 and h.new_drivers == 1
+    assert h.returning_revenue_share == pytest.approx(51.5 / 85.5)
+    assert h.top_three_revenue_share == pytest.approx(81.5 / 85.5)
+
+
+def test_occupancy(spark, root):
+    days = bookings.daily_occupancy(spark, root).orderBy("day").collect()
+    assert (len(days), days[0].day, days[-1].day) == (61, dt.date(2026, 3, 2), dt.date(2026, 5, 1))
+    used = {d.day.isoformat()[5:]: d.minutes for d in days if d.occupied}
+    assert used == {"03-02": 150, "03-04": 120, "03-09": 60, "03-11": 720, "04-07": 360, "04-08": 360, "05-01": 60}
+    rolling = bookings.rolling_occupancy(spark, root).orderBy("day")
+    minutes, shares = (rolling.filter(f"signal = '{s}' and w7 is not null").collect() for s in ("minutes", "days"))
+    assert minutes[0].day == dt.date(2026, 3, 8) and all(r.w90 is None for r in minutes)
+    assert [minutes[0].w7, minutes[-1].w7] == pytest.approx([270 / 10080, 60 / 10080], abs=1e-6)
+    assert [shares[0].w7, shares[-1].w7] == pytest.approx([2 / 7, 1 / 7], abs=1e-6)
 
 
 def test_tax_year_boundaries():
@@ -133,18 +103,23 @@ def test_owner_pooled_occupancy_matches_single_space(spark, root):
     assert [(r.day, r.minutes) for r in pooled] == [(r.day, r.minutes) for r in single]
 
 
-def test_document_sections_match_the_reports(spark, root):
-    doc = dashboard.build_dashboard(spark, root).first()
-    assert doc.schemaVersion == 2 and doc.summary.bookings == 21 and doc.summary.cancelled == 1
-    assert doc.earnings.total == 367.45 and doc.earnings.taxYear == 84.25 and doc.earnings.bookings == 21
-    assert [p.value for p in doc.earnings.periods.month] == [23.5, 249.65, 50.4, 43.9]
-    assert len(doc.earnings.periods.day) == 21 and len(doc.earnings.periods.week) == 12
-    dates = [p.date for p in doc.earnings.periods.day]
-    assert dates == sorted(dates)
-    assert len(doc.occupancy.minutes) == 83 and doc.occupancy.windows == [7, 14, 30, 90]
-    rolling = {r.day.isoformat(): r.w7 for r in bookings.rolling_occupancy(spark, root).filter("signal = 'minutes'").collect()}
-    assert all(rolling[p.date] == p["7"] for p in doc.occupancy.minutes)
-    assert [d.id for d in doc.drivers] == [r.driver_id for r in bookings.driver_leaderboard(spark, root).orderBy("rank").collect()]
+def test_document_holds_the_reports(spark, root):
+    docs = dashboard.build_dashboard(spark, root)
+    doc = docs.first()
+    assert (doc.summary.bookings, doc.summary.cancelled, doc.earnings.total, doc.earnings.taxYear) == (6, 1, 85.5, 28.75)
+    assert [p.value for p in doc.earnings.periods.month] == [56.75, 24.75, 4.0]
     assert [b.id for b in doc.bookings] == [r.id for r in bookings.booking_rows(spark, root).orderBy("rank").collect()]
-    assert doc.driverHighlights.busiestWeekday == "Friday" and doc.driverHighlights.longestStay.hours == 19.0
-    assert [v.id for v in doc.vehicles] == [r.vehicle_id for r in bookings.vehicles(spark, root).orderBy("rank").collect()]
+    assert {b.id: b.start for b in doc.bookings}[35] == "2026-04-07T17:00:00+00:00"
+    assert [d.id for d in doc.drivers] == [12, 13, 11, 14] and len(doc.occupancy.minutes) == 61
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert dashboard.build_dashboard(spark, root).first() == doc
+        texts = bookings.format_report(spark, root).filter("driver_id = 12").first()
+        assert texts.last_text == "Tue 7 Apr, 18:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_published_earnings_equal_the_report(spark, root):
+    report = bookings.earnings_by_period(spark, root).select("owner_id", "period", "period_start", "value")
+    assert sorted(dashboard.published_earnings(spark, root).collect()) == sorted(report.collect())
