@@ -42,7 +42,9 @@ def test_timeline_agrees_with_its_parts(spark, sf001):
     t = observations.observation_timeline(spark, sf001)
     by_day = observations.observations_by_day(spark, sf001)
     joined = t.join(by_day.withColumnRenamed("observations", "n"), ["listing_id", "day"])
-    assert joined.count() == by_day.count() == t.count()
+    assert joined.count() == by_day.count()
+    segments = bookings.timeline_segments(spark, sf001)
+    assert t.agg(F.sum(F.size("segments"))).first()[0] == segments.count()  # listings without a sensor too
     assert joined.filter("observations != n").count() == 0
     assert t.filter("attributed + unattributed > observations").count() == 0
     bins = t.select(F.aggregate("bins", F.lit(0).cast("long"), lambda acc, b: acc + b["observations"]).alias("s"), "observations")
