@@ -22,8 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spacetally.llm.common import mix64, shuffle_partitions, text_pieces
+from spacetally.session import staged
 
 GRAM = 24
+#: Stands for a missing doc_id, so that every text has a key to join on.
+NO_ID = -(1 << 63)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -93,8 +96,22 @@ def _buckets(batches: Iterator[pa.RecordBatch], *kinds: str) -> Iterator[tuple[i
         yield bucket, [np.frombuffer(b"".join(c), kind) for c, kind in zip(columns, kinds)]
 
 
+#: Bytes of a full rank that are sent. Only ranks of one bucket meet, so the rest is not missed.
+SENT = 6
+
+
+def _cut(rank: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(rank.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT])
+
+
+def _uncut(sent: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(sent) // SENT, 8), np.uint8)
+    whole[:, :SENT] = sent.reshape(-1, SENT)
+    return whole.reshape(-1).view("<u8")
+
+
 #: Strings that one task works on at a time.
-HELD = 1 << 21
+HELD = 1 << 20
 
 
 def _held(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
@@ -119,6 +136,7 @@ def _short_ranks(length: int, buckets: int):
             docs = batch["doc_id"].to_numpy()
             for row, _, least, _, _ in _strings(batch["text"], length):
                 first = _new(row, least)
+                first = first[docs[row[first]] > NO_ID]
                 yield least[first], docs[row[first]]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +145,8 @@ def _short_ranks(length: int, buckets: int):
             known, stands = low < high, doc == low
             bucket = (rank % np.uint64(buckets)).astype(np.int64)
             bucket = np.concatenate([bucket[stands], -1 - bucket[known]])
-            rank, doc = (np.concatenate([c[stands], c[known]]) for c in (rank, doc))
+            # half a rank will do here: a chance match costs work but removes nothing
+            rank, doc = (np.concatenate([c[stands], c[known]]) for c in ((rank >> np.uint64(32)).astype("<u4"), doc))
             packed = _packed(bucket, rank, doc)
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(bucket)), *(pa.array(c, pa.binary()) for c in packed)], ["bucket", "ranks", "docs"])
 
@@ -135,11 +154,11 @@ def _short_ranks(length: int, buckets: int):
 
 
 def _in_two_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, (rank, doc) in _buckets(batches, "<u8", "<i8"):
+    for bucket, (rank, doc) in _buckets(batches, "<u4", "<i8"):
         if bucket >= 0:
             low, high = _least_and_greatest(rank, doc)
             rank, doc = rank[low < high], doc[low < high]
-        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(rank.view(np.int64))], ["doc_id", "rank"])
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(rank.view(np.int32))], ["doc_id", "rank"])
 
 
 def _full_ranks(length: int, buckets: int):
@@ -149,9 +168,9 @@ def _full_ranks(length: int, buckets: int):
         for batch in batches:
             docs, shared = batch["doc_id"].to_numpy(), batch["shared"]
             of = np.repeat(np.arange(batch.num_rows), shared.value_lengths().to_numpy()).astype(np.uint64)
-            known = np.sort(mix64(shared.flatten().to_numpy().view(np.uint64) + of * _A))
+            known = np.sort(mix64(shared.flatten().to_numpy().view(np.uint32) + of * _A))
             for row, start, least, at, data in _strings(batch["text"], length):
-                key = mix64(least + row.astype(np.uint64) * _A)
+                key = mix64((least >> np.uint64(32)) + row.astype(np.uint64) * _A)
                 found = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
                 yield docs[row[found]], start[found], least[found], ranks(data, length)[at[found]]
 
@@ -163,7 +182,7 @@ def _full_ranks(length: int, buckets: int):
             first = _new(doc, start - np.arange(len(start)), bucket)
             run = [doc[first], start[first], np.diff(np.append(first, len(doc)))]
             packed = _packed(bucket[first], *run)
-            open_ = {int(b): r for b, r in zip(np.unique(bucket[~repeat]), _packed(bucket[~repeat], rank[~repeat])[0])}
+            open_ = {int(b): r for b, r in zip(np.unique(bucket[~repeat]), _packed(bucket[~repeat], _cut(rank[~repeat]))[0])}
             names = np.unique(bucket)
             full = [open_.get(int(b), b"") for b in names]  # what is known to repeat needs no rank
             yield pa.RecordBatch.from_arrays(
@@ -174,8 +193,9 @@ def _full_ranks(length: int, buckets: int):
 
 
 def _in_earlier_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, (doc, start, count, rank) in _buckets(batches, "<i8", "<i8", "<i8", "<u8"):
+    for bucket, (doc, start, count, rank) in _buckets(batches, "<i8", "<i8", "<i8", "u1"):
         if bucket >= 0:
+            rank = _uncut(rank)
             begin = np.cumsum(count) - count
             start = np.repeat(start - begin, count) + np.arange(len(rank))
             doc = np.repeat(doc, count)
@@ -186,25 +206,41 @@ def _in_earlier_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + count)], ["doc_id", "first", "last"])
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """Documents whose whole text an earlier one has."""
+    digests = texts.where(F.col("doc_id") > NO_ID).select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
+
+
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Bytes of each document covered by a string of ``length`` bytes that also starts in a document with a smaller doc_id.
 
     ``docs`` needs doc_id and text, read as UTF-8; other columns are ignored. Strings never cross documents and are
     judged on the input. Returns one row per row of ``docs``: doc_id, text (null: empty) and spans, an array of
     (first, last) in bytes, ``last`` excluded, that may touch or overlap. Rows without doc_id have no spans and lend none; rows
-    with equal doc_ids are one document.
+    with equal doc_ids are one document. Copies of an earlier whole text are found by digest and not searched.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    buckets = 8 * shuffle_partitions(docs.sparkSession)
-    dealt = texts.where("doc_id is not null").mapInArrow(_short_ranks(length, buckets), "bucket long, ranks binary, docs binary")
-    shared = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_two_documents, "doc_id long, rank long")
+    # all joins below deal the same two columns out by doc_id, so that Spark shuffles the texts once
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    buckets = shuffle_partitions(docs.sparkSession)  # every task writes a row for each, so no more than needed
+    copies = staged(docs.sparkSession, _later_copies(texts))
+    searched = texts.join(copies, "doc_id", "left_anti")
+    dealt = searched.mapInArrow(_short_ranks(length, buckets), "bucket long, ranks binary, docs binary")
+    shared = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_two_documents, "doc_id long, rank int")
     shared = shared.groupBy("doc_id").agg(F.collect_set("rank").alias("shared"))
     full = texts.join(shared, "doc_id").mapInArrow(
         _full_ranks(length, buckets), "bucket long, docs binary, starts binary, counts binary, ranks binary"
     )
     runs = full.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_earlier_document, "doc_id long, first long, last long")
-    spans = F.collect_list(F.struct("first", (F.col("last") + (length - 1)).alias("last"))).alias("spans")
-    return texts.join(runs.groupBy("doc_id").agg(spans), "doc_id", "left")
+    whole = copies.select("doc_id", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))
+    found = runs.select("doc_id", "first", F.col("last") + (length - 1)).union(whole).toDF("doc_id", "first", "last")
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    size = F.octet_length("text").cast("long")
+    ended = F.transform("spans", lambda s: F.struct(s["first"].alias("first"), F.coalesce(s["last"], size).alias("last")))
+    return texts.join(spans, "doc_id", "left").select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", F.when((size >= length) & (F.col("doc_id") > NO_ID), ended).alias("spans")
+    )
 
 
 def without_spans(text: Column, spans: Column) -> Column:
