@@ -121,6 +121,11 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _differing(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Number of differing bits; of signed numbers NumPy would count the absolute value's."""
+    return np.bitwise_count((one ^ other).view(np.uint64))
+
+
 def _spanning(prints: np.ndarray, docs: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect what the pairs within ``distance`` connect, fewer than there are fingerprints."""
     left = np.arange(len(prints))
@@ -128,7 +133,7 @@ def _spanning(prints: np.ndarray, docs: np.ndarray, distance: int) -> Iterator[t
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
-            near = np.bitwise_count(prints[left] ^ prints[at]) <= distance
+            near = _differing(prints[left], prints[at]) <= distance
             for other in left[near]:
                 yield docs[at], docs[other]
             reached.extend(left[near])
@@ -156,7 +161,7 @@ def _linker(distance: int, crowd: int):
                     open_run = rows[:, :0]
             sizes = ends - starts
             pairs = starts[sizes == 2]
-            pairs = pairs[np.bitwise_count(rows[1, pairs] ^ rows[1, pairs + 1]) <= distance]
+            pairs = pairs[_differing(rows[1, pairs], rows[1, pairs + 1]) <= distance]
             links = [np.stack([rows[2, pairs], rows[2, pairs + 1]])]
             for start, end in zip(starts[sizes > 2], ends[sizes > 2]):
                 if end - start > crowd:
