@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,12 +60,20 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     return kind == "ByteLevel" and tokenizer.normalizer is None and not tokenizer.pre_tokenizer.add_prefix_space
 
 
+@cache
+def _word_cache(tokenizer_json: str, dtype: str) -> WordCache:
+    """One for each Python worker, kept from task to task."""
+    return WordCache(Tokenizer.from_str(tokenizer_json), dtype)
+
+
 def _packer(tokenizer_json: str, end_id: int, block_tokens: int):
+    known = Tokenizer.from_str(tokenizer_json)
+    dtype = "<u2" if max(known.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    by_word = _splits_at_spaces(known)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        dtype = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        words, end = WordCache(tokenizer, dtype), np.array([end_id], dtype).tobytes()
-        encode = words.encode if _splits_at_spaces(tokenizer) else words.plain
+        words, end = _word_cache(tokenizer_json, dtype), np.array([end_id], dtype).tobytes()
+        encode = words.encode if by_word else words.plain
         part, block, ids, arrays, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def full() -> pa.RecordBatch:
