@@ -11,6 +11,7 @@ deletes in phase 1 and inserts in phase 2.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +49,14 @@ def upcoming(bookings: DataFrame, as_of: dt.date | str) -> DataFrame:
     return bookings.filter(times.text_date("end_date") >= F.lit(str(as_of)).cast("date"))
 
 
-def sync_changes(bookings: DataFrame, events: DataFrame, as_of: dt.date | str, tz: str = times.LONDON) -> DataFrame:
+def sync_changes(
+    bookings: DataFrame, owners: DataFrame, events: DataFrame, as_of: dt.date | str, tz: str = times.LONDON
+) -> DataFrame:
     """Change table (action, phase, owner_id, booking_id, event_id, data_hash) bringing each
-    owner's calendar in line with its upcoming bookings. ``bookings`` carry ``fingerprint``."""
+    owner's calendar in line with its upcoming bookings. ``bookings`` carry ``fingerprint``; ``owners``
+    (owner_id) are those with an export. Other calendars are left alone."""
     up = upcoming(bookings, as_of).select("owner_id", "id", "status", F.col("fingerprint").alias("data_hash"))
-    counted = counted_events(events, as_of, tz)
+    counted = counted_events(events, as_of, tz).join(owners, "owner_id", "left_semi")
     inserts = (
         up.filter(~is_cancelled("status"))
         .select("owner_id", "data_hash", "id")
@@ -78,9 +82,11 @@ def _paragraph(label: str, value) -> F.Column:
     return F.concat(F.lit(f"<p><strong>{label}:</strong> "), value, F.lit("</p>"))
 
 
-def calendar_event_export(bookings: DataFrame, tz: str = times.LONDON, title: str = DEFAULT_TITLE) -> DataFrame:
+def calendar_event_export(
+    bookings: DataFrame, tz: str = times.LONDON, title: str = DEFAULT_TITLE, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each row as a calendar event: title, nine HTML paragraphs of details, start and end
-    text with the zone, booking id and fingerprint. Values are HTML-escaped."""
+    text with the zone, booking id and fingerprint. Values are HTML-escaped. Columns in ``keep`` stay."""
     def esc(c):
         return html_escape(F.coalesce(c, F.lit("")))
 
@@ -112,5 +118,36 @@ def calendar_event_export(bookings: DataFrame, tz: str = times.LONDON, title: st
         F.col("start_date").alias("start_text"),
         F.col("end_date").alias("end_text"),
         F.lit(tz).alias("time_zone"),
-        F.col("fingerprint").alias("data_hash"),
+        F.col("fingerprint").alias("data_hash"), *keep,
     )
+
+
+def apply_changes(
+    landed: DataFrame, changes: DataFrame, bookings: DataFrame, at: dt.datetime, tz: str = times.LONDON
+) -> tuple[DataFrame, DataFrame]:
+    """Apply a change table to landed calendars: all deletes, then the inserts.
+
+    A delete removes every event of that calendar with that id. An insert adds one event per owner and fingerprint,
+    with the exported title and details, booking id and fingerprint, updated ``at``; its event id is null until the
+    calendar gives one. A booking without a readable start and end can't be inserted; the others still are.
+
+    Returns the calendars with a column ``inserted``, and the outcome of every change: the change table with ``ok``
+    and ``error``.
+    """
+    deletes = changes.filter(F.col("action") == "delete")
+    kept = landed.join(deletes.select(F.col("owner_id").alias("calendar_id"), "event_id"), ["calendar_id", "event_id"], "left_anti")
+    wanted = changes.filter(F.col("action") == "insert")
+    exported = calendar_event_export(bookings, tz, keep=("owner_id", "start", "end"))
+    rows = exported.groupBy("owner_id", "data_hash").agg(F.max_by(F.struct("*"), F.struct("snapshot_id", "pos")).alias("event"))
+    tried = wanted.join(rows, ["owner_id", "data_hash"], "left")
+    ok = F.col("event.start").isNotNull() & F.col("event.end").isNotNull()
+    when = lambda text: F.struct(F.col(f"event.{text}").alias("date_time"), F.col("event.time_zone").alias("time_zone"))
+    private = F.create_map(F.lit("booking_id"), F.col("event.booking_id").cast("string"), F.lit("data_hash"), F.col("data_hash"))
+    added = tried.filter(ok).select(
+        F.lit(None).cast("string").alias("event_id"), F.col("owner_id").alias("calendar_id"), "event.summary", "event.description",
+        when("start_text").alias("start"), when("end_text").alias("end"),
+        F.struct(private.alias("private")).alias("extended_properties"), F.lit(at).alias("updated"),
+    )
+    calendars = kept.withColumn("inserted", F.lit(False)).unionByName(added.withColumn("inserted", F.lit(True)))
+    outcome = deletes.select(*changes.columns, F.lit(True).alias("ok")).unionByName(tried.select(*changes.columns, ok.alias("ok")))
+    return calendars, outcome.withColumn("error", F.when(~F.col("ok"), "start or end is missing or unreadable"))

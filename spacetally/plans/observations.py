@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spacetally.functions import times
 from spacetally.operators import observations as obs
-from spacetally.operators import occupancy
+from spacetally.operators import measured, occupancy
 from spacetally.plans import defaults
 from spacetally.plans.bookings import current
 from spacetally.session import run_dir
@@ -73,6 +73,23 @@ def observation_bins(
     return obs.observation_bins(_counted(spark, root), first, last)
 
 
+def timeline_markers(
+    spark: SparkSession, root: str, first: dt.date = defaults.TIMELINE_FIRST, last: dt.date = defaults.TIMELINE_LAST
+) -> DataFrame:
+    """The booking behind every marker (listing, day, 15-minute bin, status) of the observation timeline."""
+    return obs.timeline_markers(current(spark, root), _counted(spark, root), first, last)
+
+
+def unbooked_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles seen at each space while no booking for them ran there."""
+    return obs.unbooked_vehicles(current(spark, root), Tables(spark, root).observations)
+
+
+def measured_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes parked and booked, parked without a booking, and booked but empty, per space and day."""
+    return measured.measured_occupancy(current(spark, root), Tables(spark, root).observations)
+
+
 def observation_timeline(
     spark: SparkSession, root: str, first: dt.date = defaults.TIMELINE_FIRST, last: dt.date = defaults.TIMELINE_LAST
 ) -> DataFrame:

@@ -261,6 +261,61 @@ SELECT listing_id, day, CAST((hour(lt) * 60 + minute(lt)) // 15 AS INTEGER) AS b
 FROM ranged GROUP BY ALL
 """
 
+TIMELINE_MARKERS_SQL = _IN_RANGE + f""",
+{CURRENT_ROWS.strip()},
+marked AS (SELECT *, CAST((hour(lt) * 60 + minute(lt)) // 15 AS INTEGER) AS bin FROM ranged),
+hits AS (
+  SELECT m.listing_id, m.day, m.bin, m.status, k.id AS booking_id, k.snapshot_id, k.pos,
+    row_number() OVER (PARTITION BY m.listing_id, m.day, m.bin, m.status
+                       ORDER BY m.observed_at, m.id, k.st, k.pos, k.snapshot_id) AS r
+  FROM marked m JOIN ok k ON k.active AND k.listing_id = m.listing_id AND k.st <= m.observed_at AND m.observed_at < k.en),
+n AS (SELECT listing_id, day, bin, status, CAST(count(*) AS BIGINT) AS observations FROM marked GROUP BY ALL)
+SELECT n.*, h.booking_id, h.snapshot_id, h.pos
+FROM n LEFT JOIN (SELECT * FROM hits WHERE r = 1) h USING (listing_id, day, bin, status)
+"""
+
+UNBOOKED_VEHICLES_SQL = f"""WITH {CURRENT_ROWS},
+seen AS (
+  SELECT DISTINCT id, listing_id, observed_at, upper(regexp_replace(plate, '[^A-Za-z0-9]', '', 'g')) AS plate FROM observations),
+marked AS (
+  SELECT *, EXISTS (
+    SELECT 1 FROM ok k WHERE k.active AND k.listing_id = s.listing_id AND k.st <= s.observed_at AND s.observed_at < k.en
+      AND upper(regexp_replace(k.vehicle.data.registration, '[^A-Za-z0-9]', '', 'g')) = s.plate) AS booked
+  FROM seen s WHERE plate <> '')
+SELECT listing_id, plate, CAST(count(*) AS BIGINT) AS sightings, CAST(count(*) FILTER (WHERE NOT booked) AS BIGINT) AS unbooked,
+  min(observed_at) FILTER (WHERE NOT booked) AS first_unbooked, max(observed_at) FILTER (WHERE NOT booked) AS last_unbooked
+FROM marked GROUP BY ALL HAVING unbooked > 0
+"""
+
+# Every moment at which a listing's state, bookings or date can change; between two of them nothing does.
+MEASURED_OCCUPANCY_SQL = f"""WITH {CURRENT_ROWS},
+states AS (
+  SELECT listing_id, observed_at AS t, max_by(status, id) AS status FROM observations GROUP BY ALL),
+span AS (SELECT listing_id, min(t) AS lo, max(t) AS hi FROM states GROUP BY ALL),
+booked AS (SELECT k.listing_id, k.st, k.en FROM ok k WHERE k.active AND k.st < k.en),
+moments AS (
+  SELECT listing_id, t FROM states
+  UNION SELECT b.listing_id, st FROM booked b JOIN span s ON b.listing_id = s.listing_id AND st BETWEEN lo AND hi
+  UNION SELECT b.listing_id, en FROM booked b JOIN span s ON b.listing_id = s.listing_id AND en BETWEEN lo AND hi
+  UNION SELECT listing_id, m FROM (
+    SELECT listing_id, lo, hi, timezone('Europe/London', unnest(generate_series(
+      date_trunc('day', timezone('Europe/London', lo)), timezone('Europe/London', hi), INTERVAL 1 DAY))) AS m FROM span)
+    WHERE m BETWEEN lo AND hi),
+steps AS (SELECT listing_id, t, lead(t) OVER (PARTITION BY listing_id ORDER BY t) AS until FROM moments),
+known AS (
+  SELECT p.listing_id, p.t, epoch_us(p.until) - epoch_us(p.t) AS us, s.status
+  FROM steps p ASOF JOIN states s ON p.listing_id = s.listing_id AND p.t >= s.t WHERE p.until IS NOT NULL),
+held AS (
+  SELECT *, CAST(timezone('Europe/London', t) AS DATE) AS day, status IN ('occupied', 'car entering') AS parked,
+    status IN ('vacant', 'car leaving') AS free,
+    EXISTS (SELECT 1 FROM booked b WHERE b.listing_id = known.listing_id AND b.st <= known.t AND known.t < b.en) AS taken
+  FROM known)
+SELECT listing_id, day, coalesce(sum(us) FILTER (WHERE parked AND taken), 0) / 6e7 AS parked_booked,
+  coalesce(sum(us) FILTER (WHERE parked AND NOT taken), 0) / 6e7 AS parked_unbooked,
+  coalesce(sum(us) FILTER (WHERE free AND taken), 0) / 6e7 AS empty_booked
+FROM held GROUP BY ALL
+"""
+
 TIME_COLUMNS_SQL = f"""WITH {CURRENT_ROWS}
 SELECT snapshot_id, pos, id, lday AS local_day, CAST(hour(lst) * 60 + minute(lst) AS INTEGER) AS minute_of_day,
   dayname(lday) AS weekday, CAST(hour(lst) AS INTEGER) AS hour, CAST(date_trunc('week', lday) AS DATE) AS week_start,
@@ -640,6 +695,9 @@ ORACLES: dict[str, str] = {
     "read_observations": READ_OBSERVATIONS_SQL,
     "observations_by_day": OBSERVATIONS_BY_DAY_SQL,
     "observation_bins": OBSERVATION_BINS_SQL,
+    "timeline_markers": TIMELINE_MARKERS_SQL,
+    "unbooked_vehicles": UNBOOKED_VEHICLES_SQL,
+    "measured_occupancy": MEASURED_OCCUPANCY_SQL,
     "time_columns": TIME_COLUMNS_SQL,
     "month_events": MONTH_EVENTS_SQL,
     "vehicles": VEHICLES_SQL,

@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetally.functions import times
 from spacetally.functions.fingerprint import with_fingerprint
 from spacetally.operators import sync
 from spacetally.plans import defaults
-from spacetally.plans.bookings import current
+from spacetally.plans.bookings import current, owners
+from spacetally.session import run_dir
 from spacetally.sources.calendar import calendar_events
 from spacetally.sources.tables import Tables
 
@@ -32,7 +32,7 @@ def calendar_event_export(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_changes(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     events = calendar_events(Tables(spark, root).calendar_events)
-    return sync.sync_changes(current(spark, root, fingerprinted=True), events, as_of)
+    return sync.sync_changes(current(spark, root, fingerprinted=True), owners(spark, root), events, as_of)
 
 
 def calendar_sync(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
@@ -44,46 +44,17 @@ def calendar_sync(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_O
     )
 
 
-def apply_changes(landed: DataFrame, changes: DataFrame, exported: DataFrame, tz: str = times.LONDON) -> tuple[DataFrame, DataFrame]:
-    """Apply a change table to a landed calendar copy (same schema as ``calendar_events``).
+def calendar_after_sync(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, out: str | None = None) -> DataFrame:
+    """Every calendar as it stands after one sync.
 
-    Deletes go first, then inserts carrying the event-export fields. Returns the
-    new calendar and an outcome table (action, owner_id, booking_id, event_id,
-    ok, error): an insert without start or end text is logged as failed and the
-    rest of the run goes on.
+    Writes the updated events to ``<out>/events`` and the outcome of every change to ``<out>/outcomes``; returns the events.
     """
-    deletes = changes.filter(F.col("action") == "delete").select(F.col("owner_id").alias("calendar_id"), "event_id")
-    kept = landed.join(deletes, ["calendar_id", "event_id"], "left_anti")
-    ins = changes.filter(F.col("action") == "insert").select("owner_id", "booking_id", "data_hash")
-    rows = exported.join(ins, (exported.data_hash == ins.data_hash) & (exported.booking_id == ins.booking_id), "left_semi")
-    owners = ins.select("owner_id", "data_hash").distinct()
-    cols = [c for c in exported.columns if c != "data_hash"]
-    rows = (
-        rows.join(owners, "data_hash")
-        .groupBy("owner_id", "data_hash")
-        .agg(F.max_by(F.struct(*cols), "pos").alias("r"))
-        .select("owner_id", "data_hash", "r.*")
+    landed, path = Tables(spark, root).calendar_events, out or run_dir(spark, "calendars")
+    at = dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)
+    calendars, outcomes = sync.apply_changes(landed, sync_changes(spark, root, as_of), current(spark, root, fingerprinted=True), at)
+    outcomes.write.parquet(f"{path}/outcomes")
+    calendars.write.parquet(f"{path}/events")
+    return spark.read.schema(calendars.schema).parquet(f"{path}/events").select(
+        "calendar_id", "event_id", F.element_at("extended_properties.private", F.lit("booking_id")).alias("booking_id"),
+        "summary", F.col("start.date_time").alias("start"), F.col("end.date_time").alias("end"), "inserted",
     )
-    ok = F.col("start_text").isNotNull() & F.col("end_text").isNotNull()
-    new_events = rows.filter(ok).select(
-        F.concat(F.lit("ev-"), F.col("data_hash")).alias("event_id"),
-        F.col("owner_id").alias("calendar_id"),
-        "summary", "description",
-        F.struct(F.col("start_text").alias("date_time"), F.col("time_zone").alias("time_zone")).alias("start"),
-        F.struct(F.col("end_text").alias("date_time"), F.col("time_zone").alias("time_zone")).alias("end"),
-        F.struct(
-            F.create_map(
-                F.lit("booking_id"), F.col("booking_id").cast("string"), F.lit("data_hash"), F.col("data_hash")
-            ).alias("private")
-        ).alias("extended_properties"),
-        F.current_timestamp().alias("updated"),
-    )
-    calendar = kept.unionByName(new_events.select(*landed.columns), allowMissingColumns=False)
-    outcome = changes.join(
-        rows.select("data_hash", ok.alias("_ok")), "data_hash", "left"
-    ).select(
-        "action", "owner_id", "booking_id", "event_id",
-        F.when(F.col("action") == "delete", F.lit(True)).otherwise(F.coalesce("_ok", F.lit(False))).alias("ok"),
-        F.when((F.col("action") == "insert") & ~F.coalesce("_ok", F.lit(False)), F.lit("missing start or end")).alias("error"),
-    )
-    return calendar, outcome

@@ -46,6 +46,16 @@ def test_repeated_autumn_hour_shares_a_bin(spark, tmp_path):
     assert [(r.bin, r.label, r.observations, r.ids) for r in got] == [(4, "01:00", 2, [1, 2])]
 
 
+def test_measured_minutes_on_a_day_of_23_hours(spark, tmp_path):
+    # Parked from 22:00 on the 28th to 12:00 (11:00 UTC) on the 29th, then empty, then unknown; clocks go forward between.
+    seen = [("2026-03-28T22:00:00", "car entering"), ("2026-03-29T11:00:00", "vacant"), ("2026-03-29T13:00:00", "unknown"), ("2026-03-30T01:00:00", "occupied")]
+    obs = [obs_row(i, at, status) for i, (at, status) in enumerate(seen)] + [obs_row(0, *seen[0])]
+    items = [item(1, 0, 1, "2026-03-01T00:00:00Z", "2026-03-28T23:00:00Z"), item(1, 1, 2, "2026-03-29T10:00:00Z", "2026-03-29T12:00:00Z"),
+             item(1, 2, 3, "2026-03-29T10:30:00Z", "2026-03-29T11:30:00Z")]
+    got = {str(r.day): tuple(r)[2:] for r in plans.measured_occupancy(spark, tables(spark, str(tmp_path), items, obs)).collect()}
+    assert got == {"2026-03-28": (60.0, 60.0, 0.0), "2026-03-29": (60.0, 600.0, 60.0), "2026-03-30": (0.0, 0.0, 0.0)}
+
+
 def test_bad_sensor_files_give_no_rows(spark, tmp_path):
     files = [
         {"file_id": 1, "listing_id": 1, "path": "observations/1/2026-03.json", "schema_version": 2, "month": "2026-03", "generated_at": None},

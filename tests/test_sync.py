@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from spacetally.operators.sync import apply_changes
 from spacetally.plans import sync
+from spacetally.plans.bookings import current
 from spacetally.sources.calendar import calendar_events
 from spacetally.sources.tables import Tables
 from tests.builders import EVENT_SCHEMA, ITEM_SCHEMA, SNAPSHOT_SCHEMA, item, snapshot, write_tables
@@ -56,15 +58,30 @@ def test_repeat_run_after_applying_is_empty(spark, tmp_path):
     items = [item(1, 0, 1, s, e), item(1, 1, 2, s, "2026-07-02T12:00:00+01:00"), item(1, 2, 3, s, e, status="cancelled")]
     root = land(spark, str(tmp_path / "a"), items, [event("ev9", s, e, "stale", 9)])
     changes = sync.sync_changes(spark, root, AS_OF)
-    exported = sync.calendar_event_export(spark, root)
     landed = Tables(spark, root).calendar_events
-    calendar, outcome = sync.apply_changes(landed, changes, exported)
+    calendar, outcome = apply_changes(landed, changes, current(spark, root, fingerprinted=True), dt.datetime(2026, 6, 28))
     assert outcome.filter("NOT ok").count() == 0
     rows = calendar.collect()
     root2 = land(spark, str(tmp_path / "b"), items, [r.asDict(recursive=True) for r in rows])
     assert sync.sync_changes(spark, root2, AS_OF).count() == 0
 
 
+def test_calendars_after_one_sync(spark, tmp_path):
+    s, e = "2026-07-01T09:00:00+01:00", "2026-07-01T12:00:00+01:00"
+    items = [item(1, 0, 1, s, e), item(1, 1, 1, s, e), item(1, 2, None, s, "2026-07-02T12:00:00Z"), item(1, 3, 3, "TBC", e)]
+    events = [event("stale", s, e, "old", 9), event("stale", "2020-01-01T09:00:00Z", "2020-01-01T10:00:00Z", None, 8),
+              event(None, s, e, "old too", 7), event("other", s, e, "old", 6, owner=2), event("bare", s, e, ..., 5)]
+    root, out = land(spark, str(tmp_path / "a"), items, events), str(tmp_path / "out")
+    got = {tuple(r) for r in sync.calendar_after_sync(spark, root, AS_OF, out).collect()}
+    assert got == {
+        (1, None, "7", "TE01 STA", s, e, False), (2, "other", "6", "TE01 STA", s, e, False), (1, "bare", None, "TE01 STA", s, e, False),
+        (1, None, "1", "TE01 STA", s, e, True), (1, None, None, "TE01 STA", s, "2026-07-02T12:00:00Z", True),
+    }
+    log = {(r.action, r.booking_id, r.ok, r.error) for r in spark.read.parquet(out + "/outcomes").collect()}
+    assert log == {("delete", 9, True, None), ("insert", 1, True, None), ("insert", None, True, None),
+                   ("insert", 3, False, "start or end is missing or unreadable")}
+
+
 def test_event_export_text(spark, tmp_path):
     # Made-up driver with characters that need escaping.
     it = item(1, 0, 42, "2026-07-01T09:00:00+01:00", "2026-07-01T12:00:00Z", name="Ann <A&B>", phone="",
