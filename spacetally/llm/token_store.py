@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,57 +24,89 @@ from spacetally.llm import elias_fano
 
 CODE = "struct<count: long, width: int, low: binary, high: binary, samples: binary>"
 BLOCK = f"part int, block int, id_bytes int, tokens binary, n_tokens long, ends {CODE}, first_id long, last_id long, ids {CODE}"
-#: Words whose ids one Python worker remembers.
-REMEMBERED = 400_000
+#: Distinct words that the tokenizer gets in one call, and those that a Python worker remembers from task to task.
+TOGETHER, REMEMBERED = 50_000, 1_000_000
+#: Empty words, and words with white space at an end: the tokenizer doesn't split at the spaces around them.
+_UNSPLIT = r"^$|^[\pZ\x00-\x20\x{85}]|[\pZ\x00-\x20\x{85}]$"
 
 
-class WordCache(dict):
-    """Ids of texts as bytes, each word after a space encoded once.
+class TextEncoder:
+    """Ids of many texts at once, with every distinct word encoded once.
 
     Byte-level tokenizers never merge across a single space between two other characters, so
-    a text's ids are those of its first word and of each further word with its space.
+    a text's ids are those of its first word and of each further word with its space. Texts with
+    other spaces, and all texts of other tokenizers, are encoded as they are.
     """
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str):
-        self.tokenizer, self.dtype = tokenizer, dtype
-
-    def plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        ids = None if not word or word[0].isspace() or word[-1].isspace() else self.plain(" " + word)
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        if rest and (not first or first[-1].isspace()):
-            return self.plain(text)
-        found = [self[word] for word in rest]
-        return self.plain(text) if None in found else self.plain(first) + b"".join(found)
+    def __init__(self, tokenizer_json: str, dtype: str):
+        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer_json), dtype
+        self.by_word = _splits_at_spaces(self.tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids that start with a space
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.pool = pa.array([], pa.string()), np.zeros(0, self.dtype)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct words in ``starts`` and ``sizes``, which say where in ``pool`` their ids with a space before are."""
+        fresh = words.filter(pc.is_null(pc.index_in(words, self.words)))
+        if len(self.words) + len(fresh) > REMEMBERED:
+            self._forget()
+            fresh = words
+        spaced = pc.binary_join_element_wise(" ", fresh, "")
+        ids = [self.plain(["".join(spaced[at : at + TOGETHER].to_pylist())])[0] for at in range(0, len(spaced), TOGETHER)]
+        self.words, self.pool = pa.concat_arrays([self.words, fresh]), np.concatenate([self.pool, *ids])
+        self.starts = np.flatnonzero(self.opens[self.pool])
+        self.sizes = np.diff(np.append(self.starts, len(self.pool)))
+        return pc.index_in(words, self.words).to_numpy()
+
+    def plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; a null is empty."""
+        texts = pc.fill_null(texts, "")
+        if not self.by_word:
+            yield from (self.plain([text.as_py()])[0] for text in texts)
+            return
+        split = pc.split_pattern(texts, " ")
+        words, cuts = split.flatten().dictionary_encode(), split.offsets.to_numpy() - split.offsets[0].as_py()
+        distinct, codes = words.dictionary, words.indices.to_numpy()
+        unsplit = pc.match_substring_regex(distinct, _UNSPLIT)
+        known = self._look_up(pc.if_else(unsplit, "-", distinct))
+        starts, sizes, unsplit = self.starts[known], self.sizes[known], unsplit.to_numpy(zero_copy_only=False)
+        for text, first, last in zip(texts, cuts, cuts[1:]):
+            further = codes[first + 1 : last]
+            if not len(further) or unsplit[codes[first:last]].any():
+                yield self.plain([text.as_py()])[0]
+                continue
+            size = sizes[further]
+            places = np.repeat(starts[further] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            yield np.concatenate([*self.plain([distinct[codes[first]].as_py()]), self.pool[places]])
 
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer treats words as ``WordCache`` does: plain byte-level splitting of unchanged text."""
-    kind = type(tokenizer.pre_tokenizer).__name__
-    return kind == "ByteLevel" and tokenizer.normalizer is None and not tokenizer.pre_tokenizer.add_prefix_space
+    """Whether the tokenizer treats words as ``TextEncoder`` does: plain byte-level splitting of unchanged text."""
+    kind, added = type(tokenizer.pre_tokenizer).__name__, tokenizer.get_added_tokens_decoder().values()
+    plain = kind == "ByteLevel" and tokenizer.normalizer is None and not tokenizer.pre_tokenizer.add_prefix_space
+    return plain and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
 
 
 @cache
-def _word_cache(tokenizer_json: str, dtype: str) -> WordCache:
-    """One for each Python worker, kept from task to task."""
-    return WordCache(Tokenizer.from_str(tokenizer_json), dtype)
+def _encoder(tokenizer_json: str, dtype: str) -> TextEncoder:
+    """One for each Python worker."""
+    return TextEncoder(tokenizer_json, dtype)
 
 
 def _packer(tokenizer_json: str, end_id: int, block_tokens: int):
     known = Tokenizer.from_str(tokenizer_json)
     dtype = "<u2" if max(known.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    by_word = _splits_at_spaces(known)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _word_cache(tokenizer_json, dtype), np.array([end_id], dtype).tobytes()
-        encode = words.encode if by_word else words.plain
+        encoder, end = _encoder(tokenizer_json, dtype), np.array([end_id], dtype).tobytes()
         part, block, ids, arrays, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def full() -> pa.RecordBatch:
@@ -87,8 +120,8 @@ def _packer(tokenizer_json: str, end_id: int, block_tokens: int):
             return pa.RecordBatch.from_pylist([row], SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                arrays.append(encode(text.as_py() or "") + end)
+            for doc_id, tokens in zip(batch["doc_id"], encoder.encode(batch["text"])):
+                arrays.append(tokens.tobytes() + end)
                 ids.append(doc_id.as_py())
                 held += len(arrays[-1]) // len(end)
                 if held >= block_tokens:
