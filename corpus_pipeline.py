@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spacetally.llm import fuzzy_simhash, language_codes, source_mix, spaced_seeds, token_store
 from spacetally.llm.common import broadcast_if_small
 from spacetally.llm.jobs import END_ID, table, tokenizer_file
-from spacetally.session import run_dir
+from spacetally.session import run_dir, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -23,10 +23,19 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every group of near-duplicates."""
-    groups = fuzzy_simhash.near_duplicates(docs)
+    """Keeps the document with the smallest doc_id of every group of near-duplicates.
+
+    Of rows that repeat both doc_id and text one stays. Rows without doc_id belong to no group and stay.
+    """
+    groups = staged(spark, fuzzy_simhash.near_duplicates(docs).select("doc_id", "component_id"))
     others = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("other")).distinct()
-    return docs.join(broadcast_if_small(others), F.col("doc_id") == F.col("other"), "left_anti")
+    kept = docs.join(broadcast_if_small(others), F.col("doc_id") == F.col("other"), "left_anti")
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("again")).count().where("count > 1").select("again")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    once, several = (kept.join(repeated, F.col("doc_id") == F.col("again"), how) for how in ("left_anti", "left_semi"))
+    return once.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
