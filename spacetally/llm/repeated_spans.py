@@ -96,18 +96,16 @@ def _buckets(batches: Iterator[pa.RecordBatch], *kinds: str) -> Iterator[tuple[i
         yield bucket, [np.frombuffer(b"".join(c), kind) for c, kind in zip(columns, kinds)]
 
 
-#: Bytes of a full rank that are sent. Only ranks of one bucket meet, so the rest is not missed.
-SENT = 6
-
-
-def _cut(rank: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(rank.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SENT])
-
-
-def _uncut(sent: np.ndarray) -> np.ndarray:
-    whole = np.zeros((len(sent) // SENT, 8), np.uint8)
-    whole[:, :SENT] = sent.reshape(-1, SENT)
-    return whole.reshape(-1).view("<u8")
+def _ranks_in_runs(data: np.ndarray, count: np.ndarray, length: int) -> np.ndarray:
+    """Ranks of the strings in runs of neighbours, whose bytes follow each other in ``data``."""
+    ends, found, run, at = np.cumsum(count + length - 1), [], 0, 0
+    while run < len(count):
+        until = max(run + 1, int(np.searchsorted(ends, at + (1 << 20), "right")))
+        sizes = count[run:until]
+        within = np.arange(sizes.sum()) + np.repeat(np.arange(len(sizes)) * (length - 1), sizes)
+        found.append(ranks(data[at : ends[until - 1]], length)[within])
+        run, at = until, ends[until - 1]
+    return np.concatenate(found)
 
 
 #: Strings that one task works on at a time.
@@ -162,7 +160,9 @@ def _in_two_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _full_ranks(length: int, buckets: int):
-    """Deals out the full ranks of strings whose short rank is in two documents, as runs of neighbours."""
+    """Deals out the strings whose short rank is in two documents, as runs of neighbours.
+
+    A run is sent as its bytes: they take less room than a rank for each string, and nothing of the ranks is lost."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
@@ -172,38 +172,52 @@ def _full_ranks(length: int, buckets: int):
             for row, start, least, at, data in _strings(batch["text"], length):
                 key = mix64((least >> np.uint64(32)) + row.astype(np.uint64) * _A)
                 found = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
-                yield docs[row[found]], start[found], least[found], ranks(data, length)[at[found]]
+                if not found.any():
+                    continue
+                at = at[found]
+                edges = np.zeros(len(data) + 1, np.int32)
+                edges[at] += 1
+                edges[at + length] -= 1
+                # of the bytes only those in found strings stay; a step leads from one string to the next in them
+                step = np.minimum(np.diff(at, prepend=at[0] - length), length)
+                yield docs[row[found]], start[found], least[found], ranks(data, length)[at], step, data[np.cumsum(edges[:-1]) > 0]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, start, least, rank in _held(parts(batches)):
+        for doc, start, least, rank, step, data in _held(parts(batches)):
             repeat = doc > _least_and_greatest(rank, doc)[0]
             bucket = (least % np.uint64(buckets)).astype(np.int64)
             bucket[repeat] = -1 - bucket[repeat]
-            first = _new(doc, start - np.arange(len(start)), bucket)
-            run = [doc[first], start[first], np.diff(np.append(first, len(doc)))]
-            packed = _packed(bucket[first], *run)
-            open_ = {int(b): r for b, r in zip(np.unique(bucket[~repeat]), _packed(bucket[~repeat], _cut(rank[~repeat]))[0])}
-            names = np.unique(bucket)
-            full = [open_.get(int(b), b"") for b in names]  # what is known to repeat needs no rank
+            at, number = np.cumsum(step) - length, np.arange(len(doc))
+            first = _new(doc, start - number, at - number, bucket)
+            count = np.diff(np.append(first, len(doc)))
+            packed = _packed(bucket[first], doc[first], start[first], count)
+            whole, texts = data.tobytes(), {int(b): [] for b in np.unique(bucket)}
+            for b, begin, end in zip(bucket[first].tolist(), at[first].tolist(), (at[first] + count + length - 1).tolist()):
+                if b >= 0:  # what is known to repeat needs no bytes
+                    texts[b].append(whole[begin:end])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names), *(pa.array(c, pa.binary()) for c in (*packed, full))], ["bucket", "docs", "starts", "counts", "ranks"]
+                [pa.array(texts, pa.int64()), *(pa.array(c, pa.binary()) for c in (*packed, [b"".join(t) for t in texts.values()]))],
+                ["bucket", "docs", "starts", "counts", "texts"],
             )
 
     return deal
 
 
-def _in_earlier_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, (doc, start, count, rank) in _buckets(batches, "<i8", "<i8", "<i8", "u1"):
-        if bucket >= 0:
-            rank = _uncut(rank)
-            begin = np.cumsum(count) - count
-            start = np.repeat(start - begin, count) + np.arange(len(rank))
-            doc = np.repeat(doc, count)
-            repeat = doc > _least_and_greatest(rank, doc)[0]
-            doc, start = doc[repeat], start[repeat]
-            first = _new(doc, start - np.arange(len(start))) if len(doc) else np.zeros(0, np.int64)
-            doc, start, count = doc[first], start[first], np.diff(np.append(first, len(doc)))
-        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + count)], ["doc_id", "first", "last"])
+def _in_earlier_document(length: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, (doc, start, count, data) in _buckets(batches, "<i8", "<i8", "<i8", "u1"):
+            if bucket >= 0:
+                rank = _ranks_in_runs(data, count, length)
+                begin = np.cumsum(count) - count
+                start = np.repeat(start - begin, count) + np.arange(len(rank))
+                doc = np.repeat(doc, count)
+                repeat = doc > _least_and_greatest(rank, doc)[0]
+                doc, start = doc[repeat], start[repeat]
+                first = _new(doc, start - np.arange(len(start))) if len(doc) else np.zeros(0, np.int64)
+                doc, start, count = doc[first], start[first], np.diff(np.append(first, len(doc)))
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + count)], ["doc_id", "first", "last"])
+
+    return find
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
@@ -230,9 +244,9 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     shared = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_two_documents, "doc_id long, rank int")
     shared = shared.groupBy("doc_id").agg(F.collect_set("rank").alias("shared"))
     full = texts.join(shared, "doc_id").mapInArrow(
-        _full_ranks(length, buckets), "bucket long, docs binary, starts binary, counts binary, ranks binary"
+        _full_ranks(length, buckets), "bucket long, docs binary, starts binary, counts binary, texts binary"
     )
-    runs = full.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_earlier_document, "doc_id long, first long, last long")
+    runs = full.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_earlier_document(length), "doc_id long, first long, last long")
     whole = copies.select("doc_id", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))
     found = runs.select("doc_id", "first", F.col("last") + (length - 1)).union(whole).toDF("doc_id", "first", "last")
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

@@ -106,6 +106,24 @@ def test_repeated_spans_match_brute_force(spark):
         assert got[doc_id].n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_distinct_strings_with_like_ranks_stay(spark):
+    # made up for the test: the ranks of each pair differ in their upper 16 bits only
+    pairs = """
+        fnehqbjzzotcgnptemrjjhtfzxtesxpmxdfddwmohqmyrqmikh isfyqnewzotcgnptemrjjhtfzxtesxpmlenhqsssjagoxnqcjw
+        vvqymkedzotcgnptemrjjhtfzxtesxpmyatcfjivkcyxjgnnfe heffijbfzotcgnptemrjjhtfzxtesxpmuxxhkfnspvolcqmgau
+        hlurljjjzotcgnptemrjjhtfzxtesxpmuhgiycfzosxmaecbog pdmfvpjszotcgnptemrjjhtfzxtesxpmuwlldmtsjgaqoopmft
+        vfajcndpzotcgnptemrjjhtfzxtesxpmjrpcceokoiejfwqnmx spfdfeayzotcgnptemrjjhtfzxtesxpmqfclkkhatxykesitog
+    """
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # so that documents meet only after their ranks were dealt out
+    try:
+        found = repeated_spans.repeated_spans(made(spark, list(enumerate(pairs.split())))).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(found) == 8 and not any(r.spans for r in found)
+
+
 def test_benchmark_passages_survive_substitutions(spark):
     item = prose(7, 30)
     changed = [w if i % 6 else "other" for i, w in enumerate(item.split(), 3)]
