@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spacetally.llm.common import broadcast_if_small
+from spacetally.session import staged
 
 #: Verdict, then host and path prefix.
 Rule = tuple[str, str]
-BAD = "(bad)"
 
 
 def host_of(url: Column) -> Column:
@@ -46,22 +47,50 @@ def tokens(url: Column) -> Column:
     return F.coalesce(F.array_distinct(F.filter(F.concat(hosts, rest), useful)), F.array().cast("array<string>"))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.7, lift: float = 1.5, least: int = 20) -> DataFrame:
-    """Token combinations that mark bad URLs, mined with FP-growth from all of ``labelled`` (url, bad boolean).
+def mine_rules(labelled: DataFrame, confidence: float = 0.7, lift: float = 1.5, least: int = 20) -> DataFrame:
+    """Token combinations that mark bad URLs, mined from all of ``labelled`` (url, bad boolean).
 
-    Kept are combinations in at least ``support`` of the URLs and ``least`` of them, bad in at least ``confidence`` of their cases and ``lift``
+    Kept are combinations in at least ``least`` of the URLs, bad in at least ``confidence`` of their cases and ``lift``
     times as often as URLs in general. Rows with a null url or label are skipped; without a bad URL there are no
-    rules. Returns items and confidence.
+    rules. Returns items (the rarest token first) and confidence.
+
+    Combinations grow by one token at a time. One that fits the same URLs as a part of it, or that has a part which is
+    always bad, says nothing new and is left out, so long URLs that repeat don't yield every subset of their tokens.
     """
-    marked = F.when(F.col("bad"), F.array_append(tokens(F.col("url")), BAD)).otherwise(tokens(F.col("url")))
-    baskets = labelled.where("url is not null and bad is not null").select(marked.alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    bad = F.array_contains("items", BAD)
-    whole = model.freqItemsets.where(~bad).select(F.array_sort("items").alias("items"), F.col("freq").alias("seen"))
-    with_bad = model.freqItemsets.where(bad).select(F.array_sort(F.array_remove("items", BAD)).alias("items"), "freq")
-    usual = baskets.agg(F.avg(bad.cast("double"))).first()[0] or 0.0
-    rules = whole.join(with_bad, "items").where(F.col("seen") >= least).select("items", (F.col("freq") / F.col("seen")).alias("confidence"))
-    return rules.where(F.col("confidence") >= max(confidence, lift * usual))
+    spark = labelled.sparkSession
+    known = labelled.where("url is not null and bad is not null").select(F.array_sort(tokens(F.col("url"))).alias("tokens"), "bad")
+    urls = known.groupBy("tokens").agg(F.count("*").alias("seen"), F.count_if("bad").alias("bad"))
+    urls = staged(spark, urls.withColumn("id", F.monotonically_increasing_id()))
+    every, bad = urls.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    enough = max(confidence, lift * bad / max(every, 1))
+    none = F.lit(None).cast("struct<seen: long, token: string>")
+    single = F.transform("tokens", lambda t: F.struct(F.array(t).alias("items"), F.lit(every + 1).alias("below"), none.alias("rarest")))
+    found, rules = urls.select("id", "seen", "bad", F.inline(single)), []
+    while True:
+        sums = found.groupBy("items").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"), F.min("below").alias("below"), F.min("rarest").alias("rarest"))
+        sums = sums.where((F.col("seen") >= least) & (F.col("bad") / least >= enough) & (F.col("seen") < F.col("below"))).drop("below")
+        own = F.struct("seen", F.col("items")[0].alias("token"))
+        sets = staged(spark, sums.withColumn("rarest", F.coalesce("rarest", own)))
+        rules.append(sets.select(F.array_union(F.array("rarest.token"), "items").alias("items"), (F.col("bad") / F.col("seen")).alias("confidence")))
+        mixed = sets.where("bad < seen")
+        if mixed.isEmpty():
+            break
+        mixed = broadcast_if_small(mixed.select("items", F.struct("items", F.col("seen").alias("below"), "rarest").alias("part")))
+        parts = found.select("id", "seen", "bad", "items").join(mixed, "items").groupBy("id", "seen", "bad").agg(F.collect_list("part").alias("parts"))
+        found = staged(spark, parts.where(F.size("parts") > 1)).select("id", "seen", "bad", F.inline(_longer(F.col("parts"), len(rules))))
+    return reduce(DataFrame.union, rules).where(F.col("confidence") >= enough)
+
+
+def _longer(parts: Column, size: int) -> Column:
+    """Combinations of ``size + 1`` tokens from pairs of sorted ones that differ in their last token."""
+    start, end = lambda p: F.slice(p["items"], 1, size - 1), lambda p: p["items"][size - 1]
+
+    def joined(p: Column, q: Column) -> Column:
+        items = F.concat(p["items"], F.array(end(q)))
+        return F.struct(items.alias("items"), F.least(p["below"], q["below"]).alias("below"), F.least(p["rarest"], q["rarest"]).alias("rarest"))
+
+    fit = lambda p: F.filter(parts, lambda q: (start(p) == start(q)) & (end(p) < end(q)))
+    return F.flatten(F.transform(parts, lambda p: F.transform(fit(p), lambda q: joined(p, q))))
 
 
 def judge(pages: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...], **mining) -> DataFrame:

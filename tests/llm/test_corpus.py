@@ -156,6 +156,20 @@ def test_url_list_and_mined_rules(spark):
     assert (got[3].host, got[3].path, got[3].rule) == ("a.net", "/es/1", "net/es/") and got[6].rule is None and got[5].host == ""
 
 
+def verdicts(spark, labelled, *urls):
+    """Verdicts by mined rules alone."""
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_rules.judge(pages, spark.createDataFrame(labelled, "url string, bad boolean"), (("allow", "listed.example/"),)).collect()
+    return [r.verdict for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_url_rules_do_not_depend_on_table_size(spark):
+    long = "-".join(f"{a}{b}" for a in "abcdef" for b in "uvwxyz")  # all subsets of its words would never end
+    bad = [(f"http://spam.org/{i}", True) for i in range(30)] + [(f"http://mixed.org/{long}/{i}", i % 4 > 0) for i in range(40)]
+    good = [(f"http://h{chr(97 + i % 26)}.org/news/{i}", False) for i in range(10_000)]
+    assert verdicts(spark, bad + good, "http://spam.org/new", "http://ha.org/new", f"http://x.org/{long}") == ["block", "allow", "block"]
+
+
 def test_components_and_near_duplicates_match_brute_force(spark):
     texts = [prose(i // 6, 300).split() for i in range(60)]
     for i, words in enumerate(texts):
