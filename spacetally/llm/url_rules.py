@@ -50,8 +50,8 @@ def tokens(url: Column) -> Column:
 def mine_rules(labelled: DataFrame, confidence: float = 0.7, lift: float = 1.5, least: int = 20) -> DataFrame:
     """Token combinations that mark bad URLs, mined from all of ``labelled`` (url, bad boolean).
 
-    Kept are combinations in at least ``least`` of the URLs, bad in at least ``confidence`` of their cases and ``lift``
-    times as often as URLs in general. Rows with a null url or label are skipped; without a bad URL there are no
+    Kept are combinations in at least ``least`` of the URLs, bad in at least ``confidence`` of their cases and with
+    ``lift`` times the odds (bad to good) of URLs in general, which is never out of reach. Rows with a null url or label are skipped; without a bad URL there are no
     rules. Returns items (the rarest token first) and confidence.
 
     Combinations grow by one token at a time. One that fits the same URLs as a part of it, or that has a part which is
@@ -62,7 +62,7 @@ def mine_rules(labelled: DataFrame, confidence: float = 0.7, lift: float = 1.5,
     urls = known.groupBy("tokens").agg(F.count("*").alias("seen"), F.count_if("bad").alias("bad"))
     urls = staged(spark, urls.withColumn("id", F.monotonically_increasing_id()))
     every, bad = urls.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
-    enough = max(confidence, lift * bad / max(every, 1))
+    enough = max(confidence, lift * bad / max(every - bad + lift * bad, 1))
     none = F.lit(None).cast("struct<seen: long, token: string>")
     single = F.transform("tokens", lambda t: F.struct(F.array(t).alias("items"), F.lit(every + 1).alias("below"), none.alias("rarest")))
     found, rules = urls.select("id", "seen", "bad", F.inline(single)), []

@@ -170,6 +170,11 @@ def test_url_rules_do_not_depend_on_table_size(spark):
     assert verdicts(spark, bad + good, "http://spam.org/new", "http://ha.org/new", f"http://x.org/{long}") == ["block", "allow", "block"]
 
 
+def test_url_rules_when_most_urls_are_bad(spark):
+    labelled = [(f"http://spam.org/{i}", True) for i in range(800)] + [(f"http://fine.org/{i}", False) for i in range(200)]
+    assert verdicts(spark, labelled, "http://spam.org/new", "http://fine.org/new", "http://other.org/") == ["block", "allow", "allow"]
+
+
 def test_components_and_near_duplicates_match_brute_force(spark):
     texts = [prose(i // 6, 300).split() for i in range(60)]
     for i, words in enumerate(texts):
