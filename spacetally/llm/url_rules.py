@@ -40,10 +40,10 @@ def listed(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def tokens(url: Column) -> Column:
-    """Distinct tokens of a URL: labels of the host with ``host:`` before them, words of path and query. Numbers are left out."""
+    """Distinct tokens of a URL: labels of the host with ``host:`` before them, words of path and query but no numbers."""
     hosts = F.transform(F.split(host_of(url), r"\."), lambda w: F.concat(F.lit("host:"), w))
     rest = F.split(F.lower(F.regexp_replace(url, r"(?s)^.*?://[^/?#]*", "")), r"[^\p{L}\p{N}]+")
-    useful = lambda w: (w != "") & (w != "host:") & ~w.rlike(r"\d")
+    useful = lambda w: (w != "") & (w != "host:") & ~w.rlike(r"^\p{N}+$")
     return F.coalesce(F.array_distinct(F.filter(F.concat(hosts, rest), useful)), F.array().cast("array<string>"))
 
 

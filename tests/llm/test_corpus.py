@@ -175,6 +175,13 @@ def test_url_rules_when_most_urls_are_bad(spark):
     assert verdicts(spark, labelled, "http://spam.org/new", "http://fine.org/new", "http://other.org/") == ["block", "allow", "allow"]
 
 
+def test_url_rules_name_hosts_and_words_with_digits(spark):
+    labelled = [(f"http://{h}.com/{i}", h == "bet365") for i in range(40) for h in ("bet365", "news24", "shop")]
+    labelled += [(f"http://10.0.0.{h}/{w}/{i}", w == "mp3") for i in range(30) for h in (7, 8) for w in ("mp3", "mp4")]
+    assert verdicts(spark, labelled, "http://bet365.com/new", "http://news24.com/new", "http://x.org/mp3/1") == ["block", "allow", "block"]
+    assert spark.range(1).select(url_rules.tokens(F.lit("http://10.b2.org/a1/22"))).first()[0] == ["host:10", "host:b2", "host:org", "a1"]
+
+
 def test_components_and_near_duplicates_match_brute_force(spark):
     texts = [prose(i // 6, 300).split() for i in range(60)]
     for i, words in enumerate(texts):
