@@ -1,8 +1,8 @@
 """Conversations from messages that quote each other, in reply order and without the quotes.
 
 A quoted line starts with ``>``, once for each level. Consecutive lines of one level form a passage,
-which blank lines cut into paragraphs. A message answers the one whose own paragraphs it quotes at
-the first level, found by the hash of the normalised paragraph.
+which blank lines cut into paragraphs. A message answers the one whose own words it quotes at the
+first level, found by hashes of the normalised text and of its paragraphs.
 """
 
 from __future__ import annotations
@@ -49,19 +49,39 @@ def paragraph_hashes(passage: Column) -> Column:
     return F.transform(F.filter(plain, lambda p: p != ""), lambda p: F.xxhash64(p))
 
 
+def _hashes(text: Column) -> Column:
+    """Hashes of the distinct paragraphs of a text, and one of the whole text without regard to its paragraphs."""
+    single = F.transform(F.array_distinct(paragraph_hashes(text)), lambda p: F.struct(p.alias("hash"), F.lit(False).alias("whole")))
+    plain = F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    return F.when(plain != "", F.array_append(single, F.struct(F.xxhash64(plain).alias("hash"), F.lit(True).alias("whole"))))
+
+
 def reply_links(parsed: DataFrame) -> DataFrame:
     """Which message each one answers, from ``parsed`` (conv_id, turn, parts): conv_id, turn, parent (a smaller turn).
 
-    If several messages of a conversation hold a paragraph, its first author counts; if a message quotes several
-    messages, the one with most paragraphs does, then the latest.
+    That is the message whose whole text is quoted; else the one with most of the quoted paragraphs that no other
+    earlier message holds. Paragraphs that several hold, such as greetings, only decide between equals; then the latest counts.
+    Of messages with the same text, and if all that is quoted is held by several, the first author counts.
     """
-    own = parsed.select("conv_id", "turn", F.explode(F.array_distinct(paragraph_hashes(F.col("parts.own")))).alias("hash"))
-    authors = own.groupBy("conv_id", "hash").agg(F.min("turn").alias("parent"))
-    first_level = F.filter("parts.quoted", lambda q: q["level"] == 1)
-    quotes = F.flatten(F.transform(first_level, lambda q: paragraph_hashes(q["text"])))
-    quoted = parsed.select("conv_id", "turn", F.explode(F.array_distinct(quotes)).alias("hash"))
-    found = quoted.join(authors, ["conv_id", "hash"]).where("parent < turn").groupBy("conv_id", "turn", "parent").count()
-    return found.groupBy("conv_id", "turn").agg(F.max_by("parent", F.struct("count", "parent")).alias("parent"))
+    own = parsed.select("conv_id", "turn", F.inline(_hashes(F.col("parts.own"))))
+    turns = own.groupBy("conv_id", "hash", "whole").agg(F.array_sort(F.collect_set("turn")).alias("turns"))
+    authors = turns.select("conv_id", "hash", "whole", F.get("turns", F.lit(0)).alias("parent"), F.get("turns", F.lit(1)).alias("second"))
+    first_level = F.transform(F.filter("parts.quoted", lambda q: q["level"] == 1), lambda q: q["text"])
+    quoted = parsed.select("conv_id", "turn", F.inline(_hashes(F.array_join(first_level, "\n\n"))))
+    alone = ~F.col("whole") & (F.col("second").isNull() | (F.col("second") >= F.col("turn")))
+    found = quoted.join(authors, ["conv_id", "hash", "whole"]).where("parent < turn").groupBy("conv_id", "turn", "parent")
+    rated = found.agg(F.struct(F.max("whole"), F.count_if(alone)).alias("rate")).groupBy("conv_id", "turn")
+    rated = rated.agg(F.max("rate").alias("best"), F.collect_list(F.struct("rate", "parent")).alias("all"))
+    equals = F.transform(F.filter("all", lambda c: c["rate"] == F.col("best")), lambda c: c["parent"])
+    rated = staged(parsed.sparkSession, rated.select("conv_id", "turn", equals.alias("equals")))
+    links = rated.where(F.size("equals") == 1).select("conv_id", "turn", F.col("equals")[0].alias("parent"))
+    tied = rated.where(F.size("equals") > 1).select("conv_id", "turn", F.explode("equals").alias("parent"))
+    if tied.isEmpty():
+        return links
+    held = own.withColumnRenamed("turn", "parent")
+    shared = tied.join(quoted, ["conv_id", "turn"]).join(held, ["conv_id", "parent", "hash", "whole"])
+    shared = shared.groupBy("conv_id", "turn", "parent").agg(F.count_distinct("hash").alias("count"))
+    return links.union(shared.groupBy("conv_id", "turn").agg(F.max_by("parent", F.struct("count", "parent")).alias("parent")))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -89,6 +89,17 @@ def test_quotes_become_reply_trees(spark):
     assert len(got) == len(rows) and found.where("turn = 2").first().text == "I will."
 
 
+def test_replies_find_their_message_among_repeated_greetings(spark):
+    # mail made up for the test
+    hello, bye = "Hello all,", "Best wishes\nKim"
+    quote = lambda text: "\n".join("> " + line for line in text.split("\n"))
+    first, second = (f"{hello}\n\n{body}\n\n{bye}" for body in ("The hall is booked.", "Who brings chairs?"))
+    texts = [first, second, "I do.\n" + quote(second), "Fine.\n" + quote(first), "Me too.\n" + quote(second.replace("Kim", "Kim\n\n(cut)"))]
+    texts += ["Both.\n" + quote("The hall is booked.") + "\nand\n" + quote(f"{hello}\n\nI do."), second, "Late.\n" + quote(second)]
+    found = quoted_threads.conversations(spark.createDataFrame([(1, i, t) for i, t in enumerate(texts)], "conv_id long, turn long, text string"))
+    assert [r.parent for r in found.orderBy("turn").collect()] == [None, None, 1, 0, 1, 0, None, 1]
+
+
 def test_repeated_spans_match_brute_force(spark):
     shared = prose(1, 30)
     rows = [(9, "intro " + shared), (8, shared[20:90] + " own " + shared[100:155]), (10, prose(2, 40)), (12, prose(2, 40)), (13, "ab" * 60), (14, "ab" * 45 + "c"), (20, shared[:49])]
