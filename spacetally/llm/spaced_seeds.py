@@ -14,6 +14,10 @@ from spacetally.llm.common import broadcast_if_small
 
 #: Word positions that a seed reads (1) or ignores (0).
 MASKS = ("1101101", "11001011")
+#: Short items are also looked up by runs of so many words: one is left whole by a substitution in 8 words, or two in 12.
+RUN = "1111"
+#: Items with fewer words can fall short of the least score by two substitutions.
+SHORT = 18
 #: Runs of anything but letters, digits and marks separate words.
 SEPARATORS = r"[^\p{L}\p{N}\p{M}]+"
 
@@ -28,29 +32,35 @@ def seeds(texts: DataFrame, key: str, masks: tuple[str, ...] = MASKS) -> DataFra
     hashed = texts.select(key, F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
     size, places = F.size("words"), F.sequence(F.lit(0), F.size("words") - 1)
 
-    def along(number: int, mask: str) -> Column:
+    def along(mask: str) -> Column:
         read = [i for i, bit in enumerate(mask) if bit == "1"]
-        seed = lambda at: F.xxhash64(F.lit(number), *(F.get("words", at + i) for i in read))
+        seed = lambda at: F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", at + i) for i in read))
         return F.transform(places, lambda at: F.when(at <= size - len(mask), seed(at)))
 
-    found = F.posexplode(F.concat(*(along(n, mask) for n, mask in enumerate(masks)))).alias("place", "seed")
+    found = F.posexplode(F.concat(*(along(mask) for mask in masks))).alias("place", "seed")
     rows = hashed.where(size > 0).select(key, size.alias("size"), found).where("seed is not null")
     return rows.select(key, (F.col("place") % F.col("size")).alias("at"), "seed")
 
 
 def overlaps(
-    docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, least: int = 12, penalty: int = 2
+    docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, least: int = 12, penalty: int = 2, share: float = 0.86
 ) -> DataFrame:
     """Documents that hold a passage of a benchmark item, up to substituted words.
 
     ``docs``: doc_id and text; ``benchmark``: item_id and text; other columns are ignored. Along each line that a
     shared seed gives, an equal word counts 1 and a different one takes off ``penalty``; a passage is found if some
-    stretch reaches ``least``, or the length of an item that has fewer words. Items shorter than the masks and rows
-    without id or text match nothing. Returns one row per doc_id and item_id: matched_words (the score of
+    stretch reaches ``least``, or if ``share`` of the item's words are equal, which lets short items differ in a word
+    or two. Items of fewer words than ``RUN`` must occur as they are. Rows without id or text match nothing. Returns one row per doc_id and item_id: matched_words (the score of
     the best stretch) and offset (document position of the item's first word along it).
     """
     items = benchmark.where("item_id is not null and text is not null")
-    known = broadcast_if_small(seeds(items, "item_id", masks).withColumnRenamed("at", "item_at"))
+    length = F.size(words_of(F.col("text")))
+    short = sorted(r[0] for r in items.select(length.alias("n")).where(F.col("n").between(1, SHORT - 1)).distinct().collect())
+    known = seeds(items, "item_id", masks)
+    if short and short[-1] >= len(RUN):
+        known = known.union(seeds(items.where(length < SHORT), "item_id", (RUN,)))
+        masks = (*masks, RUN)
+    known = broadcast_if_small(known.withColumnRenamed("at", "item_at"))
     named = docs.where("doc_id is not null and text is not null")
     lines = seeds(named, "doc_id", masks).join(known, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
     lines = broadcast_if_small(lines.distinct())
@@ -61,12 +71,17 @@ def overlaps(
     def extend(state: Column, at: Column) -> Column:
         same = F.get("ours", at + F.col("offset")) == F.get("theirs", at)
         now = F.greatest(F.lit(0), state["now"] + F.when(same, 1).otherwise(-penalty))
-        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"))
-
-    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"))
-    best = F.aggregate(F.sequence(from_, to), start, extend, lambda state: state["best"])
-    scored = pairs.select("doc_id", "item_id", "offset", F.size("theirs").alias("length"), best.alias("matched_words"))
-    passed = scored.where(F.col("matched_words") >= F.least(F.lit(least), F.col("length")))
+        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"), (state["equal"] + F.when(same, 1).otherwise(0)).alias("equal"))
+
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"), F.lit(0).alias("equal"))
+    best = F.aggregate(F.sequence(from_, to), start, extend)
+    scored = pairs.select("doc_id", "item_id", "offset", F.size("theirs").alias("length"), best.alias("line"))
+    passed = scored.where((F.col("line.best") >= least) | (F.col("line.equal") >= share * F.col("length")))
+    passed = passed.select("doc_id", "item_id", "offset", F.col("line.best").alias("matched_words"))
+    for words in (n for n in short if n < len(RUN)):
+        whole = broadcast_if_small(seeds(items.where(length == words), "item_id", ("1" * words,)).select("item_id", "seed"))
+        places = seeds(named, "doc_id", ("1" * words,)).join(whole, "seed")
+        passed = passed.union(places.select("doc_id", "item_id", F.col("at").alias("offset"), F.lit(words).alias("matched_words")))
     return passed.groupBy("doc_id", "item_id").agg(
         F.max("matched_words").alias("matched_words"), F.max_by("offset", F.struct("matched_words", -F.col("offset"))).alias("offset")
     )

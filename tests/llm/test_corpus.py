@@ -145,6 +145,18 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert spaced_seeds.without_overlaps(made(spark, rows), benchmark).columns == made(spark, []).columns
 
 
+def test_short_benchmark_items_survive_substitutions(spark):
+    def item(n, *changed):
+        return " ".join("other" if i in changed else f"w{n}x{i}" for i in range(n))
+
+    leaks = {8: [(i,) for i in range(8)], 11: [(5,)], 14: [(7,)], 15: [(5, 10)], 17: [(5, 11)], 1: [()], 3: [()], 5: [()], 6: [()]}
+    rows = [(100 * n + k, f"{prose(n, 9)} {item(n, *c)} {prose(k, 9)}") for n, some in leaks.items() for k, c in enumerate(some)]
+    clean = [(9001, item(8, 2, 5)), (9002, item(5, 2)), (9003, item(3, 1))]
+    benchmark = spark.createDataFrame([(n, item(n)) for n in leaks], "item_id long, text string")
+    found = spaced_seeds.overlaps(made(spark, rows + clean), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.offset) for r in found) == sorted((d, d // 100, 9) for d, _ in rows)
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, prose(i, 20), None, s) for i, s in enumerate(["a"] * 600 + ["b"] * 300 + [None] * 100)] + [(5000, None, None, "void")]
     mix = source_mix.copies(made(spark, rows))
