@@ -17,6 +17,7 @@ from spacetally.llm import (
     spaced_seeds,
     token_store,
     url_rules,
+    whitening,
 )
 from spacetally.session import run_dir
 from spacetally.sources.tables import read_table
@@ -118,3 +119,13 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str, most: int = 4) -> DataFrame:
+    """The first whitened components of every usable embedding, a row each, with how well the whitening fits."""
+    fit = whitening.whiten(table(spark, root, "embeddings"), most)
+    explained = F.get(F.array(*map(F.lit, fit.explained)).cast("array<double>"), F.col("place"))
+    return fit.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.distinct).cast("long").alias("n"), "deviation", "whitened",
+        explained.alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )
