@@ -12,6 +12,7 @@ from spacetally.llm import (
     fuzzy_simhash,
     language_codes,
     licenses,
+    quality_rules,
     repeated_spans,
     source_mix,
     spaced_seeds,
@@ -129,3 +130,9 @@ def whitened_embeddings(spark: SparkSession, root: str, most: int = 4) -> DataFr
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.distinct).cast("long").alias("n"), "deviation", "whitened",
         explained.alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
     )
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether its quality is good enough to keep it."""
+    found = quality_rules.judge(table(spark, root, "documents"), table(spark, root, "labels"))
+    return found.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "step")
