@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spacetally.llm import (
     fuzzy_simhash,
     language_codes,
+    lexical_search,
     licenses,
     quality_rules,
     repeated_spans,
@@ -136,3 +137,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether its quality is good enough to keep it."""
     found = quality_rules.judge(table(spark, root, "documents"), table(spark, root, "labels"))
     return found.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "step")
+
+
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents whose words fit each benchmark item best."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), most=50)
