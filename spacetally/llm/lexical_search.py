@@ -24,10 +24,12 @@ from spacetally.session import staged
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Texts are read in pieces of so many bytes.
 PIECE = 1 << 22
-#: Most entries in the table of a tree's documents by terms.
-TABLE = 1 << 23
+#: Queries share a tree as long as they have no more terms than this together: the fewer terms, the closer the bounds.
+SHARED = 128
+#: Most entries in the table of a tree's documents by terms, and most documents in it.
+TABLE, DOCUMENTS = 1 << 22, 1 << 12
 #: Documents in a ball that isn't split any more.
-LEAF = 16
+LEAF = 64
 #: Rounding of centres, radii and bounds stays far below this share.
 SLACK = 1e-9
 
@@ -167,15 +169,14 @@ def _search_block(docs: DataFrame, texts: dict, id_type, most: int) -> DataFrame
     weights = np.array([term_weight(documents, int(h)) for h in holding], np.int64)
     items = [(item, np.array([vocabulary[t] for t in terms], np.int64)) for item, terms in named.items() if terms]
 
-    # queries share a table of documents by terms as long as their terms fit
-    groups, width = [], 2048
+    groups = []
     for item, terms in items:
-        if not groups or len(groups[-1][1]) + len(terms) > width:
+        if not groups or len(groups[-1][1].union(terms.tolist())) > SHARED:
             groups.append(([], set()))
         groups[-1][0].append((item, terms))
         groups[-1][1].update(terms.tolist())
     groups = [(members, np.array(sorted(terms))) for members, terms in groups]
-    rows = max(LEAF, min(4096, TABLE // max([width, *(len(terms) for _, terms in groups)])))
+    rows = max(LEAF, min(DOCUMENTS, TABLE // max([1, *(len(terms) for _, terms in groups)])))
 
     types = [to_arrow_type(id_type), pa.int64(), pa.int64()]
 
