@@ -189,7 +189,7 @@ spine AS (SELECT listing_id, CAST(d AS DATE) AS day FROM bounds, generate_series
 per AS (SELECT listing_id, day, sum((epoch_us("end") - epoch_us(start)) / 60000000.0) AS m FROM merged GROUP BY ALL)
 SELECT s.listing_id, s.day, least(coalesce(p.m, 0.0), 1440.0) AS minutes, least(coalesce(p.m, 0.0), 1440.0) / 1440.0 AS ratio,
   CASE WHEN coalesce(p.m, 0) > 0 THEN 1 ELSE 0 END AS occupied
-FROM (SELECT * FROM spine UNION SELECT listing_id, day FROM seg_lists) s LEFT JOIN per p USING (listing_id, day)
+FROM spine s LEFT JOIN per p USING (listing_id, day)
 """
 
 _OBS_PAIRS = f"""WITH {CURRENT_ROWS},
@@ -251,7 +251,7 @@ spine AS (SELECT listing_id, CAST(d AS DATE) AS day FROM listings,
           generate_series(DATE '2026-03-15', DATE '2026-04-18', INTERVAL 1 DAY) AS g(d)),
 per AS (SELECT listing_id, day, count(*) AS n, list_sort(list(id)) AS ids FROM ranged GROUP BY ALL)
 SELECT s.listing_id, s.day, CAST(coalesce(p.n, 0) AS BIGINT) AS observations, coalesce(p.ids, []::BIGINT[]) AS ids
-FROM (SELECT * FROM spine UNION SELECT listing_id, day FROM seg_lists) s LEFT JOIN per p USING (listing_id, day)
+FROM spine s LEFT JOIN per p USING (listing_id, day)
 """
 
 OBSERVATION_BINS_SQL = _IN_RANGE + """
@@ -618,8 +618,9 @@ attr AS (SELECT listing_id, day, count(*) FILTER (WHERE m) AS attributed, count(
 SELECT s.listing_id, s.day, CAST(coalesce(p.n, 0) AS BIGINT) AS observations, coalesce(p.ids, []::BIGINT[]) AS ids,
   coalesce(bl.bins, []) AS bins, coalesce(sl.segments, []) AS segments,
   CAST(coalesce(a.attributed, 0) AS BIGINT) AS attributed, CAST(coalesce(a.unattributed, 0) AS BIGINT) AS unattributed
-FROM (SELECT * FROM spine UNION SELECT listing_id, day FROM seg_lists) s LEFT JOIN per p USING (listing_id, day) LEFT JOIN bin_lists bl USING (listing_id, day)
-  LEFT JOIN seg_lists sl USING (listing_id, day) LEFT JOIN attr a USING (listing_id, day)
+FROM (SELECT * FROM spine UNION SELECT listing_id, day FROM seg_lists) s
+  LEFT JOIN per p ON p.listing_id IS NOT DISTINCT FROM s.listing_id AND p.day = s.day LEFT JOIN bin_lists bl ON bl.listing_id IS NOT DISTINCT FROM s.listing_id AND bl.day = s.day
+  LEFT JOIN seg_lists sl ON sl.listing_id IS NOT DISTINCT FROM s.listing_id AND sl.day = s.day LEFT JOIN attr a ON a.listing_id IS NOT DISTINCT FROM s.listing_id AND a.day = s.day
 """
 
 FORMAT_REPORT_SQL = f"""
@@ -658,7 +659,7 @@ per AS (SELECT owner_id, day, sum((epoch_us(e) - epoch_us(s)) / 60000000.0) AS m
 bounds AS (SELECT owner_id, min(CAST(lst AS DATE)) AS f, max(CAST(len AS DATE)) AS l FROM ok WHERE active GROUP BY owner_id),
 spine AS (SELECT owner_id, CAST(d AS DATE) AS day FROM bounds, generate_series(f, l, INTERVAL 1 DAY) AS g(d) WHERE f <= l),
 daily AS (SELECT s.owner_id, s.day, least(coalesce(p.m, 0.0), 1440.0) AS minutes, least(coalesce(p.m, 0.0), 1440.0) / 1440.0 AS ratio,
-            CASE WHEN coalesce(p.m, 0) > 0 THEN 1 ELSE 0 END AS occupied FROM (SELECT * FROM spine UNION SELECT listing_id, day FROM seg_lists) s LEFT JOIN per p USING (owner_id, day))
+            CASE WHEN coalesce(p.m, 0) > 0 THEN 1 ELSE 0 END AS occupied FROM spine s LEFT JOIN per p USING (owner_id, day))
 SELECT owner_id, day, minutes, ratio, occupied, 'minutes' AS signal,
   {", ".join(_window_mean("ratio", n) for n in (7, 14, 30, 90))} FROM daily
 UNION ALL
