@@ -1,16 +1,15 @@
 """Dashboard sections and documents.
 
-Each section is first a flat table keyed by ``owner_id`` -- the scalable form,
-written as its own table. A display document (version 2) nests the sections of
-one owner into one row only at the sink, with ``sort_array(collect_list(...))``
-ordered by an explicit rank, so the document never depends on row order.
+Each section is a flat table keyed by ``owner_id`` and, where its order counts, ``rank``. A display document
+(version 2) is the text of all sections of one owner, made as fragments with a place in the text, so that
+neither an owner's bookings nor a whole document ever has to fit into one row while it is written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetally.functions import times
@@ -20,83 +19,77 @@ from spacetally.operators import drivers, earnings, occupancy
 SCHEMA_VERSION = 2
 OWNER = ["owner_id"]
 
-
-def _nest(df: DataFrame, order: str, fields: list[Column | str], name: str) -> DataFrame:
-    """One row per owner with an array of structs sorted by ``order``."""
-    item = F.struct(F.col(order).alias("_o"), F.struct(*fields).alias("v"))
-    return df.groupBy(*OWNER).agg(F.sort_array(F.collect_list(item)).alias("_a")).select(
-        *OWNER, F.transform("_a", lambda x: x["v"]).alias(name)
-    )
+POINTS = "array<struct<date:string,value:double>>"
+ROLLING = "array<struct<date:string,`7`:double,`14`:double,`30`:double,`90`:double>>"
+#: Version-2 documents as Spark reads them.
+DOCUMENT_SCHEMA = f"""
+schemaVersion int, fetchedAt string, generatedAt string,
+summary struct<bookings:bigint,cancelled:bigint,drivers:bigint>,
+bookings array<struct<id:bigint,start:string,end:string,status:string,title:string,bookingType:string,driverId:bigint,
+  driverName:string,driverEmail:string,driverPhone:string,vehicleId:bigint,registration:string,vehicle:string,
+  vehicleColour:string,earnings:double,paid:double>>,
+earnings struct<total:double,taxYear:double,bookings:bigint,
+  periods:struct<day:{POINTS},week:{POINTS},month:{POINTS},quarter:{POINTS},year:{POINTS}>>,
+occupancy struct<windows:array<int>,minutes:{ROLLING},days:{ROLLING}>,
+drivers array<struct<id:bigint,name:string,email:string,phone:string,company:string,profilePhoto:string,registeredAt:string,
+  bookings:bigint,cancelled:bigint,earnings:double,paid:double,averageHours:double,longestHours:double,
+  firstBooking:string,lastBooking:string,vehicles:array<string>>>,
+driverHighlights struct<repeatRate:double,returningRevenueShare:double,topThreeRevenueShare:double,newThisTaxYear:bigint,
+  busiestWeekday:string,busiestHour:string,longestStay:struct<driver:string,hours:double,date:string>>,
+vehicles array<struct<id:bigint,registration:string,make:string,model:string,colour:string,primary:boolean,autoPay:boolean>>
+"""
 
 
 def booking_section(cur: DataFrame) -> DataFrame:
-    rows = bops.booking_rows(cur)
-    fields = [
-        "id", times.iso_text("start").alias("start"), times.iso_text("end").alias("end"), "status", "title",
+    """Every current booking as the bookings list shows it."""
+    return bops.booking_rows(cur).select(
+        *OWNER, "rank", "id", times.iso_text("start").alias("start"), times.iso_text("end").alias("end"), "status", "title",
         F.col("booking_type").alias("bookingType"), F.col("driver_id").alias("driverId"),
         F.col("driver_name").alias("driverName"), F.col("driver_email").alias("driverEmail"),
         F.col("driver_phone").alias("driverPhone"), F.col("vehicle_id").alias("vehicleId"), "registration", "vehicle",
         F.col("vehicle_colour").alias("vehicleColour"), "earnings", "paid",
-    ]
-    return _nest(rows, "rank", fields, "bookings")
-
-
-def earnings_section(owners: DataFrame, cur: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Totals plus the five sparse period series, collected in one aggregation."""
-    totals = earnings.earnings_totals(owners, cur, as_of)
-    periods = earnings.earnings_by_period(cur)
-    point = F.struct(
-        F.col("period_start").alias("_o"),
-        F.struct(F.col("period_start").cast("string").alias("date"), F.col("value").cast("double").alias("value")).alias("v"),
-    )
-    series = periods.groupBy(*OWNER).agg(
-        *[F.sort_array(F.collect_list(F.when(F.col("period") == p, point))).alias(p) for p in times.PERIODS]
-    )
-    empty = F.array().cast("array<struct<date:string,value:double>>")
-    period_struct = F.struct(*[F.coalesce(F.transform(p, lambda x: x["v"]), empty).alias(p) for p in times.PERIODS])
-    return totals.join(series, OWNER, "left").select(
-        *OWNER,
-        F.struct(
-            F.col("total").cast("double").alias("total"), F.col("tax_year").cast("double").alias("taxYear"),
-            "bookings", period_struct.alias("periods"),
-        ).alias("earnings"),
     )
 
 
-def occupancy_section(cur: DataFrame) -> DataFrame:
-    """The owner's spaces pooled as one, as the dashboard shows them; both signals
-    collected in one aggregation."""
-    by = OWNER
-    segs = occupancy.day_segments(cur, keys=by)
-    daily = occupancy.daily_occupancy(occupancy.date_spine(cur, by), occupancy.merge_intervals(segs, by), by)
-    rolling = occupancy.rolling_occupancy(daily, by)
-    cols = [F.col("day").cast("string").alias("date")] + [F.col(f"w{n}").alias(str(n)) for n in occupancy.WINDOWS]
-    point = F.struct(F.col("day").alias("_o"), F.struct(*cols).alias("v"))
-    nested = rolling.groupBy(*OWNER).agg(
-        *[F.sort_array(F.collect_list(F.when(F.col("signal") == sig, point))).alias(sig) for sig in ("minutes", "days")]
-    )
-    return nested.select(*OWNER, *[F.transform(sig, lambda x: x["v"]).alias(sig) for sig in ("minutes", "days")])
-
-
 def driver_section(cur: DataFrame) -> DataFrame:
+    """Every driver with profile and statistics, in leaderboard order."""
     board = drivers.driver_leaderboard(cur).select(*OWNER, "driver_id", "rank")
     stats = drivers.driver_stats(cur)
     prof = drivers.driver_profiles(cur)
-    rows = board.join(prof, [*OWNER, "driver_id"], "left").join(stats, [*OWNER, "driver_id"], "left")
-    fields = [
-        F.col("driver_id").alias("id"), "name", "email", "phone", "company", F.col("profile_photo").alias("profilePhoto"),
+    return board.join(prof, [*OWNER, "driver_id"], "left").join(stats, [*OWNER, "driver_id"], "left").select(
+        *OWNER, "rank", F.col("driver_id").alias("id"), "name", "email", "phone", "company", F.col("profile_photo").alias("profilePhoto"),
         F.col("registered_at").alias("registeredAt"), F.coalesce("bookings", F.lit(0)).alias("bookings"),
         F.coalesce("cancelled", F.lit(0)).alias("cancelled"), F.col("earnings").cast("double").alias("earnings"),
         F.col("paid").cast("double").alias("paid"), F.col("average_hours").alias("averageHours"),
         F.col("longest_hours").alias("longestHours"), times.iso_text("first_start").alias("firstBooking"),
         times.iso_text("last_start").alias("lastBooking"), "vehicles",
-    ]
-    return _nest(rows, "rank", fields, "drivers")
+    )
 
 
-def highlight_section(cur: DataFrame, as_of: dt.date | str) -> DataFrame:
-    h = drivers.driver_highlights(cur, as_of)
-    return h.select(
+def vehicle_section(cur: DataFrame) -> DataFrame:
+    """Every vehicle, ordered by plate."""
+    fields = ["id", "registration", "make", "model", "colour", "primary", F.col("auto_pay").alias("autoPay")]
+    return bops.vehicles(cur).select(*OWNER, "rank", *fields)
+
+
+def earnings_points(cur: DataFrame) -> DataFrame:
+    """Points of the five earnings series: period, rank (by date), date, value."""
+    return earnings.earnings_by_period(cur).select(
+        *OWNER, "period", F.unix_date("period_start").alias("rank"), F.col("period_start").cast("string").alias("date"), F.col("value").cast("double").alias("value")
+    )
+
+
+def occupancy_points(cur: DataFrame) -> DataFrame:
+    """Points of both rolling series, with an owner's spaces pooled as one: signal, rank (by date), date and a mean for each window."""
+    segs = occupancy.day_segments(cur, keys=OWNER)
+    daily = occupancy.daily_occupancy(occupancy.date_spine(cur, OWNER), occupancy.merge_intervals(segs, OWNER), OWNER)
+    means = [F.col(f"w{n}").alias(str(n)) for n in occupancy.WINDOWS]
+    return occupancy.rolling_occupancy(daily, OWNER).select(*OWNER, "signal", F.unix_date("day").alias("rank"), F.col("day").cast("string").alias("date"), *means)
+
+
+def highlights(cur: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """One record per owner with active bookings."""
+    return drivers.driver_highlights(cur, as_of).select(
         *OWNER,
         F.struct(
             F.col("repeat_rate").alias("repeatRate"), F.col("returning_revenue_share").alias("returningRevenueShare"),
@@ -106,55 +99,70 @@ def highlight_section(cur: DataFrame, as_of: dt.date | str) -> DataFrame:
                 F.col("longest_driver").alias("driver"), F.col("longest_hours").alias("hours"),
                 F.col("longest_date").cast("string").alias("date"),
             ).alias("longestStay"),
-        ).alias("driverHighlights"),
+        ).alias("highlights"),
     )
 
 
-def vehicle_section(cur: DataFrame) -> DataFrame:
-    v = bops.vehicles(cur)
-    fields = ["id", "registration", "make", "model", "colour", "primary", F.col("auto_pay").alias("autoPay")]
-    return _nest(v, "rank", fields, "vehicles")
+def _json(*fields: Column | str) -> Column:
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def documents(latest: DataFrame, cur: DataFrame, as_of: dt.date | str, generated_at: str) -> DataFrame:
-    """One version-2 dashboard document per owner in ``latest`` (owner_id, fetched_at).
+def _opened(*fields: Column | str) -> Column:
+    """A JSON object to which more members are added."""
+    return F.regexp_replace(_json(*fields), r"\}$", ",")
 
-    Owners whose newest export is empty still get a document: zero summary,
-    empty series and no highlights (written as an empty record at the sink).
-    """
+
+def _frames(latest: DataFrame, cur: DataFrame, as_of: dt.date | str, generated_at: str) -> DataFrame:
+    """The text between the lists of a document: one row per owner and place."""
     owners = latest.select(*OWNER)
-    summ = earnings.summary(owners, cur).select(*OWNER, F.struct("bookings", "cancelled", "drivers").alias("summary"))
-    docs = (
-        latest.select(*OWNER, "fetched_at")
-        .join(summ, OWNER, "left")
-        .join(booking_section(cur), OWNER, "left")
-        .join(earnings_section(owners, cur, as_of), OWNER, "left")
-        .join(occupancy_section(cur), OWNER, "left")
-        .join(driver_section(cur), OWNER, "left")
-        .join(highlight_section(cur, as_of), OWNER, "left")
-        .join(vehicle_section(cur), OWNER, "left")
-    )
-    rolling_t = "array<struct<date:string,`7`:double,`14`:double,`30`:double,`90`:double>>"
-    return docs.select(
-        *OWNER,
-        F.lit(SCHEMA_VERSION).alias("schemaVersion"),
-        times.iso_text("fetched_at").alias("fetchedAt"),
-        F.lit(generated_at).alias("generatedAt"),
-        "summary",
-        F.coalesce("bookings", F.array().cast(booking_section_type())).alias("bookings"),
-        "earnings",
-        F.struct(
-            F.array(*[F.lit(n) for n in occupancy.WINDOWS]).alias("windows"),
-            F.coalesce("minutes", F.array().cast(rolling_t)).alias("minutes"),
-            F.coalesce("days", F.array().cast(rolling_t)).alias("days"),
-        ).alias("occupancy"),
-        "drivers", "driverHighlights", "vehicles",
-    )
+    summary = earnings.summary(owners, cur).select(*OWNER, F.struct("bookings", "cancelled", "drivers").alias("summary"))
+    totals = earnings.earnings_totals(owners, cur, as_of)
+    one = latest.select(*OWNER, "fetched_at").join(summary, OWNER, "left").join(totals, OWNER, "left").join(highlights(cur, as_of), OWNER, "left")
+    start = _opened(F.lit(SCHEMA_VERSION).alias("schemaVersion"), times.iso_text("fetched_at").alias("fetchedAt"), F.lit(generated_at).alias("generatedAt"), "summary")
+    money = _opened(F.col("total").cast("double").alias("total"), F.col("tax_year").cast("double").alias("taxYear"), "bookings")
+    first, *others = times.PERIODS
+    texts = [
+        F.concat(start, F.lit('"bookings":[')),
+        F.concat(F.lit('],"earnings":'), money, F.lit(f'"periods":{{"{first}":[')),
+        *(F.lit(f'],"{period}":[') for period in others),
+        F.lit(f']}}}},"occupancy":{{"windows":[{",".join(map(str, occupancy.WINDOWS))}],"minutes":['),
+        F.lit('],"days":['),
+        F.lit(']},"drivers":['),
+        F.concat(F.lit('],"driverHighlights":'), F.coalesce(F.to_json("highlights", {"ignoreNullFields": "false"}), F.lit("{}")), F.lit(',"vehicles":[')),
+        F.lit("]}"),
+    ]
+    return one.select(*OWNER, F.posexplode(F.array(*texts)).alias("place", "text")).select(*OWNER, (2 * F.col("place")).alias("place"), F.lit(0).alias("rank"), "text")
 
 
-def booking_section_type() -> str:
-    return (
-        "array<struct<id:bigint,start:string,end:string,status:string,title:string,bookingType:string,"
-        "driverId:bigint,driverName:string,driverEmail:string,driverPhone:string,vehicleId:bigint,"
-        "registration:string,vehicle:string,vehicleColour:string,earnings:double,paid:double>>"
-    )
+def fragments(latest: DataFrame, cur: DataFrame, as_of: dt.date | str, generated_at: str) -> DataFrame:
+    """The version-2 document of every owner in ``latest`` (owner_id, fetched_at), in pieces.
+
+    Columns owner_id, place, rank and text: an owner's texts in order of place and rank are its document. Owners whose newest export is empty
+    still get one: zero summary, empty lists and no highlights (an empty record).
+    """
+    series = list(times.PERIODS)
+    place_of = lambda names, column, first: F.array_position(F.array(*map(F.lit, names)), F.col(column)) * 2 + (first - 2)
+
+    def elements(section: DataFrame, place: Column) -> DataFrame:
+        fields = [F.col(f"`{c}`") for c in section.columns if c not in (*OWNER, "rank", "period", "signal")]
+        return section.select(*OWNER, place.cast("int").alias("place"), F.col("rank").cast("int").alias("rank"), _json(*fields).alias("text"))
+
+    after = 3 + 2 * len(series)
+    parts = [
+        elements(booking_section(cur), F.lit(1)),
+        elements(earnings_points(cur), place_of(series, "period", 3)),
+        elements(occupancy_points(cur), place_of(["minutes", "days"], "signal", after)),
+        elements(driver_section(cur), F.lit(after + 4)),
+        elements(vehicle_section(cur), F.lit(after + 6)),
+    ]
+    found = _frames(latest, cur, as_of, generated_at)
+    for part in parts:
+        found = found.unionByName(part)
+    return found
+
+
+def joined_text(pieces: DataFrame) -> DataFrame:
+    """Fragments sorted into their documents' order, with commas between the elements of a list; one owner's follow each other."""
+    order = Window.partitionBy(*OWNER).orderBy("place", "rank")
+    comma = F.when(F.lag("place").over(order) == F.col("place"), F.lit(",")).otherwise("")
+    return pieces.select(*OWNER, "place", "rank", F.concat(comma, "text").alias("value"))

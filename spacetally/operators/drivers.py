@@ -21,6 +21,8 @@ from spacetally.operators.ranking import bucketed_rank
 from spacetally.sources.exports import readable
 
 OWNER = ("owner_id",)
+#: Size of distinct-count sketches (2^12 registers, about 1.6 % standard error), and the estimate up to which drivers are counted one by one.
+SKETCH_BITS, COUNTED_EXACTLY = 12, 20
 # Exact hours need more digits than a double carries: microsecond sums are
 # divided as decimals and converted to the nearest double once.
 _MICROS_SUM = "decimal(24,0)"
@@ -248,15 +250,24 @@ def driver_monthly_history(bookings: DataFrame, by: Sequence[str] = OWNER) -> Da
     return rows.groupBy(*by, "driver_id", month.alias("month")).agg(F.count(F.lit(1)).alias("bookings"))
 
 
+def driver_sketches(bookings: DataFrame, by: Sequence[str] = ("listing_id",)) -> DataFrame:
+    """A few kilobytes per key that stand for its set of active drivers. Sketches of several tables or days merge
+    with ``hll_union_agg`` without counting anyone twice."""
+    return bookings.filter(F.col("active")).groupBy(*by).agg(F.hll_sketch_agg("driver_id", SKETCH_BITS).alias("sketch"))
+
+
 def approx_driver_count(bookings: DataFrame, by: Sequence[str] = ("listing_id",)) -> DataFrame:
-    """Distinct active drivers per key, at least 1.
+    """Distinct active drivers per key, null ids not counted: estimated within a few per cent, exact for small counts.
 
-    Rows shrink to distinct (key, driver) pairs before they are shuffled, so the exact count is
-    cheap and no estimate is needed.
+    Only keys whose estimate is small are counted driver by driver, so what is shuffled is a sketch per key and a handful of ids.
     """
-    keys = list(by)
-    pairs = bookings.filter(F.col("active")).select(*keys, "driver_id").distinct()
-    return pairs.groupBy(*keys).agg(F.greatest(F.count("driver_id"), F.lit(1)).cast("long").alias("drivers"))
+    key = F.struct(F.lit(0).alias("all"), *by)  # equal to itself also where a key is null
+    estimates = driver_sketches(bookings, by).select(key.alias("key"), F.hll_sketch_estimate("sketch").alias("estimate"))
+    few = estimates.filter(F.col("estimate") <= COUNTED_EXACTLY).select("key")
+    ids = bookings.filter(F.col("active") & F.col("driver_id").isNotNull()).select(key.alias("key"), "driver_id")
+    exact = ids.join(few, "key", "left_semi").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("exact"))
+    small = F.when(F.col("estimate") <= COUNTED_EXACTLY, F.coalesce("exact", F.lit(0)))
+    return estimates.join(exact, "key", "left").select(*(f"key.{k}" for k in by), F.coalesce(small, "estimate").cast("long").alias("drivers"))
 
 
 def driver_retention(bookings: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:

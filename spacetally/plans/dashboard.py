@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from spacetally.functions import times
 from spacetally.operators import dashboard, validate
@@ -50,23 +49,52 @@ def generated_at(as_of: dt.date | str) -> str:
     return f"{as_of}T00:00:00+00:00"
 
 
-def build_dashboard(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, strict: bool = False) -> DataFrame:
-    """Version-2 dashboard documents, one row per owner."""
-    latest, cur, _ = _inputs(spark, root, strict)
-    return dashboard.documents(latest, cur, as_of, generated_at(as_of))
+def write_documents(pieces: DataFrame, out: str) -> None:
+    """One text file per owner. A task writes its owners' fragments one after the other with a space between, sorted on disk if need be."""
+    (
+        dashboard.joined_text(pieces).sortWithinPartitions("owner_id", "place", "rank").select("owner_id", "value")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", " ").partitionBy("owner_id").text(f"{out}/documents")
+    )
 
 
-def document_text(docs: DataFrame) -> DataFrame:
-    """Documents as JSON text with explicit nulls; missing highlights become ``{}``."""
-    body = F.to_json(F.struct(*[F.col(c) for c in docs.columns if c != "owner_id"]), {"ignoreNullFields": "false"})
-    return docs.select("owner_id", F.replace(body, F.lit('"driverHighlights":null'), F.lit('"driverHighlights":{}')).alias("value"))
+def read_all(spark: SparkSession, path: str) -> DataFrame:
+    """Everything under ``documents``, readable or not: the members of ``DOCUMENT_SCHEMA``, owner_id (from the
+    folder), file and unreadable (the text where it isn't such a document)."""
+    body = f"{dashboard.DOCUMENT_SCHEMA}, unreadable string, owner_id bigint"
+    reader = spark.read.schema(body).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "unreadable")
+    return reader.json(f"{path}/documents").withColumn("file", F.col("_metadata.file_path"))
 
 
-def write_documents(docs: DataFrame, out: str) -> None:
-    (
-        document_text(docs).repartition("owner_id").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("owner_id").text(f"{out}/documents")
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Published documents, one row per owner. Those of another version and unreadable ones are left out; ``rejected_documents`` lists them."""
+    good = F.col("unreadable").isNull() & F.coalesce(F.col("schemaVersion") == dashboard.SCHEMA_VERSION, F.lit(False))
+    known = F.when(F.to_json("driverHighlights") != "{}", F.col("driverHighlights"))
+    found = read_all(spark, path).filter(good).drop("unreadable", "file").withColumn("driverHighlights", known)
+    return found.select("owner_id", *[c for c in found.columns if c != "owner_id"])
+
+
+def rejected_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that ``read_documents`` leaves out: owner_id, file, reason and the start of the unreadable text."""
+    reason = F.when(F.col("unreadable").isNotNull(), F.lit("unreadable")).when(F.col("schemaVersion").isNull(), F.lit("no version")).when(
+        F.col("schemaVersion") != dashboard.SCHEMA_VERSION, F.concat(F.lit("version "), F.col("schemaVersion").cast("string"))
     )
+    found = read_all(spark, path).select("owner_id", "file", reason.alias("reason"), F.left("unreadable", F.lit(200)).alias("text"))
+    return found.filter(F.col("reason").isNotNull())
+
+
+def _documents(spark: SparkSession, root: str, out: str, as_of: dt.date, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    latest, cur, found = _inputs(spark, root, strict)
+    write_documents(dashboard.fragments(latest, cur, as_of, generated_at(as_of)), out)
+    return latest, cur, found
+
+
+def build_dashboard(
+    spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF, strict: bool = False, out: str | None = None
+) -> DataFrame:
+    """Write the version-2 dashboard document of every owner and return them, one row per owner."""
+    path = out or run_dir(spark, "dashboards")
+    _documents(spark, root, path, as_of, strict)
+    return read_documents(spark, path)
 
 
 def export_to_dashboard(
@@ -75,25 +103,19 @@ def export_to_dashboard(
     """Validate each owner's newest export, compute every section, write the section tables
     and one document per owner; return a manifest per owner (rows, violations, path)."""
     path = out or run_dir(spark, "dashboards")
-    latest, cur, found = _inputs(spark, root, strict)
-    docs = dashboard.documents(latest, cur, as_of, generated_at(as_of))
-    write_documents(docs, path)
+    latest, cur, found = _documents(spark, root, path, as_of, strict)
     sections = {
         "bookings": dashboard.booking_section(cur),
         "drivers": dashboard.driver_section(cur),
         "vehicles": dashboard.vehicle_section(cur),
+        "earnings_series": dashboard.earnings_points(cur),
+        "occupancy_series": dashboard.occupancy_points(cur),
     }
-    for name, df in sections.items():
-        col = [c for c in df.columns if c != "owner_id"][0]
-        df.select("owner_id", F.inline(col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "owner_id"
-        ).parquet(f"{path}/sections/{name}")
-    invalid = latest.select("owner_id", "snapshot_id").join(
-        found.select("snapshot_id", "pos").distinct().groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("invalid")),
-        "snapshot_id", "left",
-    )
-    back = read_documents(spark, path, docs.schema).select("owner_id", F.size("bookings").alias("bookings"))
-    return invalid.join(back, "owner_id", "left").select(
+    for name, rows in sections.items():
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("owner_id").parquet(f"{path}/sections/{name}")
+    invalid = found.select("snapshot_id", "pos").distinct().groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("invalid"))
+    written = cur.groupBy("owner_id").agg(F.count_if(F.col("start").isNotNull() & F.col("end").isNotNull()).alias("bookings"))
+    return latest.select("owner_id", "snapshot_id").join(invalid, "snapshot_id", "left").join(written, "owner_id", "left").select(
         "owner_id", "snapshot_id",
         F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"),
         F.coalesce("invalid", F.lit(0)).cast("long").alias("invalid"),
@@ -101,17 +123,9 @@ def export_to_dashboard(
     )
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Published documents read back with the builder's schema; any document whose version
-    is not 2 is rejected (left out). ``owner_id`` comes from the partition folder."""
-    body = StructType([f for f in schema.fields if f.name != "owner_id"] + [StructField("owner_id", LongType())])
-    raw = spark.read.schema(body).json(f"{path}/documents")
-    return raw.filter(F.col("schemaVersion") == dashboard.SCHEMA_VERSION)
-
-
-def read_sections(spark: SparkSession, path: str, schema: StructType) -> dict[str, DataFrame]:
-    """Every section of the published documents as its own table keyed by owner_id."""
-    docs = read_documents(spark, path, schema)
+def read_sections(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Every section of the published documents as its own table keyed by owner_id, and the rejected documents."""
+    docs = read_documents(spark, path)
     series = F.array(*(F.struct(F.lit(p).alias("period"), F.col(f"earnings.periods.{p}").alias("points")) for p in times.PERIODS))
     return {
         "summary": docs.select("owner_id", "summary.*"),
@@ -125,14 +139,15 @@ def read_sections(spark: SparkSession, path: str, schema: StructType) -> dict[st
         "occupancy_minutes": docs.select("owner_id", F.inline("occupancy.minutes")),
         "occupancy_days": docs.select("owner_id", F.inline("occupancy.days")),
         "highlights": docs.filter(F.col("driverHighlights").isNotNull()).select("owner_id", "driverHighlights.*"),
+        "rejected": rejected_documents(spark, path),
     }
 
 
 def _publish(spark: SparkSession, root: str, as_of: dt.date) -> dict[str, DataFrame]:
     """Write every owner's document to a new folder and read the documents back as section tables."""
-    path, docs = run_dir(spark, "dashboards"), build_dashboard(spark, root, as_of)
-    write_documents(docs, path)
-    return read_sections(spark, path, docs.schema)
+    path = run_dir(spark, "dashboards")
+    _documents(spark, root, path, as_of)
+    return read_sections(spark, path)
 
 
 def read_dashboard(spark: SparkSession, root: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:

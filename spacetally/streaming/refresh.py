@@ -80,7 +80,7 @@ def refresher(spark: SparkSession, root: str, out: str, as_of: dt.date | str = d
         )
         latest, cur, _ = dashboard_inputs(spark, chosen, items)
         dashboard_plan.write_documents(
-            dashboard_ops.documents(latest, cur, as_of, dashboard_plan.generated_at(as_of)), f"{out}/published"
+            dashboard_ops.fragments(latest, cur, as_of, dashboard_plan.generated_at(as_of)), f"{out}/published"
         )
 
     return process

@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from spacetally.functions.text import duration_text, money_text
+from spacetally.operators import dashboard as dashboard_ops
+from spacetally.operators.drivers import driver_sketches
 from spacetally.plans import bookings, dashboard, observations
 from tests.builders import export, item
 
@@ -33,9 +35,20 @@ def test_approx_driver_count_bounds(spark, tmp_path):
     rows += [item(1, 50 + i, 50 + i, "2026-01-10T09:00:00Z", "2026-01-10T10:00:00Z", driver_id=1000 + i, listing_id=2)
              for i in range(3000)]
     rows += [item(1, 4000, 4000, "2026-01-10T09:00:00Z", "2026-01-10T10:00:00Z", driver_id=5, listing_id=3, status="cancelled")]
+    rows += [item(1, 4001 + i, 4001 + i, "2026-01-10T09:00:00Z", "2026-01-10T10:00:00Z", driver_id=i % 3, listing_id=k) for i in range(6) for k in (4, None)]
+    for row in rows:
+        if row["listing_id"] == 4:
+            row["driver_id"] = None
     root = export(spark, str(tmp_path), rows)
     got = {r.listing_id: r.drivers for r in bookings.approx_driver_count(spark, root).collect()}
-    assert got[1] == 7 and abs(got[2] - 3000) <= 300 and 3 not in got
+    assert abs(got.pop(2) - 3000) <= 300 and got == {1: 7, 4: 0, None: 3}
+    assert abs(bookings.approx_driver_count(spark, root, by=()).first().drivers - 3006) <= 300
+
+
+def test_driver_sketches_merge(spark, tmp_path):
+    rows = [item(1, i, i, "2026-01-10T09:00:00Z", "2026-01-10T10:00:00Z", driver_id=i % 600, listing_id=i % 2 + 1) for i in range(900)]
+    sketches = driver_sketches(bookings.current(spark, export(spark, str(tmp_path), rows)))
+    assert abs(sketches.select(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0] - 600) <= 60
 
 
 def test_timeline_agrees_with_its_parts(spark, sf001):
@@ -59,11 +72,11 @@ def test_dashboard_documents_round_trip(spark, tmp_path):
     manifest = dashboard.export_to_dashboard(spark, root, out=out).collect()
     assert [(m.owner_id, m.bookings, m.invalid) for m in manifest] == [(1, 2, 0)]
     built = dashboard.build_dashboard(spark, root)
-    back = dashboard.read_documents(spark, out, built.schema)
+    back = dashboard.read_documents(spark, out)
     a = built.first().asDict(recursive=True)
     b = back.first().asDict(recursive=True)
     assert a == b
-    sections = dashboard.read_sections(spark, out, built.schema)
+    sections = dashboard.read_sections(spark, out)
     assert sections["summary"].first().bookings == 1 and sections["drivers"].count() == 2
 
 
@@ -111,23 +124,39 @@ def test_approx_driver_count_against_exact_counts(spark, sf001, odd):
         assert set(approx) == set(exact)
         for lid, n in exact.items():
             if n <= 10:
-                assert approx[lid] == max(n, 1)
+                assert approx[lid] == n
             else:
                 assert abs(approx[lid] - n) <= 0.1 * n
 
 
-def test_documents_of_other_versions_are_rejected(spark, tmp_path):
-    import json
-    import os
-
+def test_broken_and_foreign_documents_are_listed_apart(spark, tmp_path):
     rows = [item(1, 0, 1, "2026-01-10T09:00:00Z", "2026-01-10T11:00:00Z")]
     root = export(spark, str(tmp_path / "in"), rows)
     out = str(tmp_path / "out")
     dashboard.export_to_dashboard(spark, root, out=out).collect()
-    odd = os.path.join(out, "documents", "owner_id=2")
-    os.makedirs(odd)
-    with open(os.path.join(odd, "part-0.txt"), "w") as fh:
-        fh.write(json.dumps({"schemaVersion": 3, "fetchedAt": "2026-01-01T00:00:00+00:00"}) + "\n")
-    schema = dashboard.build_dashboard(spark, root).schema
-    owners = sorted(r.owner_id for r in dashboard.read_documents(spark, out, schema).collect())
-    assert owners == [1]
+    # documents made up for the test: another version, none, and one that was cut off
+    texts = {2: '{"schemaVersion": 3, "bookings": []}', 3: "{}", 4: '{"schemaVersion": 2, "bookings": [{"id": 1'}
+    for owner, text in texts.items():
+        folder = tmp_path / "out" / "documents" / f"owner_id={owner}"
+        folder.mkdir()
+        (folder / "part-0.txt").write_text(text)
+    sections = dashboard.read_sections(spark, out)
+    rejected = {r.owner_id: (r.reason, r.text) for r in sections.pop("rejected").collect()}
+    assert rejected == {2: ("version 3", None), 3: ("no version", None), 4: ("unreadable", texts[4])}
+    for section in sections.values():
+        assert {r.owner_id for r in section.select("owner_id").collect()} <= {1}
+    assert [r.owner_id for r in dashboard.read_documents(spark, out).collect()] == [1]
+
+
+def test_section_tables_hold_flat_rows(spark, tmp_path):
+    rows = [item(1, i, i, f"2026-01-{10 + i}T09:00:00Z", f"2026-01-{10 + i}T11:00:00Z", driver_id=i % 3) for i in range(9)]
+    out = str(tmp_path / "out")
+    dashboard.export_to_dashboard(spark, export(spark, str(tmp_path / "in"), rows), out=out)
+    doc = dashboard.read_documents(spark, out).first()
+    for name in ("bookings", "drivers", "vehicles"):
+        flat = spark.read.parquet(f"{out}/sections/{name}").orderBy("rank").drop("rank", "owner_id").collect()
+        assert flat == getattr(doc, name)
+    points = spark.read.parquet(f"{out}/sections/earnings_series").filter("period = 'day'").orderBy("rank").select("date", "value").collect()
+    assert points == doc.earnings.periods.day
+    plan = dashboard_ops.booking_section(bookings.current(spark, str(tmp_path / "in")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan

@@ -4,6 +4,7 @@ Bookings, names and e-mails are made up for the test.
 """
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -93,8 +94,11 @@ def test_empty_export(spark, tmp_path):
     doc = dashboard.build_dashboard(spark, root).first()
     assert doc.schemaVersion == 2 and doc.summary.bookings == 0 and doc.driverHighlights is None
     assert doc.occupancy.minutes == [] and all(getattr(doc.earnings.periods, p) == [] for p in ("day", "week", "month", "quarter", "year"))
-    text = dashboard.document_text(dashboard.build_dashboard(spark, root)).first().value
-    assert '"driverHighlights":{}' in text
+    assert doc.bookings == doc.drivers == doc.vehicles == []
+    out = str(tmp_path / "out")
+    dashboard.export_to_dashboard(spark, root, out=out)
+    written = json.loads(spark.read.text(f"{out}/documents").first().value)
+    assert written["driverHighlights"] == {} and written["drivers"] == written["vehicles"] == written["bookings"] == []
 
 
 def test_owner_pooled_occupancy_matches_single_space(spark, root):
