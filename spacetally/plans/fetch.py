@@ -18,26 +18,21 @@ def normalize_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def _land(spark: SparkSession, root: str, store: str | None) -> tuple[str, DataFrame]:
     pages = Tables(spark, root).landed_pages
-    items = page_src.normalize_pages(pages).select("fetch_id", "owner_id", "fetched_at", "pos", "id", "status", "item")
     path = store or run_dir(spark, "snapshots")
-    runs = snapshot_store.write_runs(spark, path, pages, items, page_src.fetch_runs)
-    return path, runs
+    return path, snapshot_store.write_runs(spark, path, pages, page_src.export_items(pages), page_src.fetch_runs)
 
 
 def fetch_to_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Combine each run's pages into one export, land it (latest and archive copies) and
+    """Combine each run's pages into one export, write it to the archive and as its owner's latest copy, and
     report per run: owner, fetch time, item count and first and last item id."""
-    path, runs = _land(spark, root, store)
-    landed = snapshot_store.read_runs(spark, path, "archive").select("fetch_id")
-    return runs.join(landed, "fetch_id", "left_semi")
+    return _land(spark, root, store)[1]
 
 
 def write_snapshot(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Land every run and read the archive back: one row per run with its item count and
     whether it is the copy the owner's latest location holds."""
     path, _ = _land(spark, root, store)
-    archive = snapshot_store.read_runs(spark, path, "archive")
     latest = snapshot_store.read_runs(spark, path, "latest").select("fetch_id", F.lit(True).alias("latest"))
-    return archive.join(latest, "fetch_id", "left").select(
+    return snapshot_store.read_runs(spark, path, "archive").join(latest, "fetch_id", "left").select(
         "fetch_id", "owner_id", "fetched_at", "total", F.coalesce("latest", F.lit(False)).alias("latest")
     )

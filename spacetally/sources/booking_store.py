@@ -1,10 +1,8 @@
 """A current-bookings table maintained by upserting exports.
 
-The store holds numbered versions (``<store>/v000001``, ...). Each version has
-``rows`` -- one row per (owner_id, id) with the export row that last supplied
-it -- and ``applied`` -- every export folded in so far. Applying exports reads
-the newest version and writes the next one, never rewriting a version that is
-being read; an interrupted run leaves no ``_SUCCESS`` marker and is ignored.
+The store (see :mod:`spacetally.sources.versioned`) holds two tables in buckets of owners: ``rows``, one row per (owner_id, id) with the
+export row that last supplied it, and ``applied``, every export folded in so far. Applying exports rewrites only the buckets of
+their owners; the files of all other owners stay as they are.
 
 Folding in fetch order is a ``max_by`` on the supplying export's
 (fetched_at, snapshot_id): an id takes its row from the newest export that holds
@@ -17,43 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spacetally.session import list_names, path_exists
+from spacetally.session import staged
+from spacetally.sources import versioned
 
-ROWS_SCHEMA = "owner_id bigint, id bigint, snapshot_id bigint, fetched_at timestamp, pos bigint, status string"
-APPLIED_SCHEMA = "owner_id bigint, snapshot_id bigint, fetched_at timestamp"
+ROWS = "owner_id bigint, id bigint, snapshot_id bigint, fetched_at timestamp, pos bigint, status string"
+APPLIED = "owner_id bigint, snapshot_id bigint, fetched_at timestamp"
 
 
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Version numbers whose writes completed (driver-side listing of a few folder names)."""
-    out = []
-    for name in list_names(spark, store):
-        if name.startswith("v") and name[1:].isdigit() and path_exists(spark, f"{store}/{name}/applied/_SUCCESS"):
-            out.append(int(name[1:]))
-    return sorted(out)
-
-
-def read_version(spark: SparkSession, store: str, version: int | None) -> tuple[DataFrame, DataFrame]:
-    if version is None:
-        return spark.createDataFrame([], ROWS_SCHEMA), spark.createDataFrame([], APPLIED_SCHEMA)
-    base = f"{store}/v{version:06d}"
-    return spark.read.schema(ROWS_SCHEMA).parquet(f"{base}/rows"), spark.read.schema(APPLIED_SCHEMA).parquet(f"{base}/applied")
-
-
-def latest_version(spark: SparkSession, store: str) -> int | None:
-    done = committed_versions(spark, store)
-    return done[-1] if done else None
-
-
-def apply_exports(spark: SparkSession, store: str, snapshots: DataFrame, items: DataFrame) -> int | None:
-    """Fold every export not yet applied into the table; returns the version written
-    (or the current one when nothing was new)."""
-    version = latest_version(spark, store)
-    rows, applied = read_version(spark, store, version)
-    pending = snapshots.select("owner_id", "snapshot_id", "fetched_at").join(
-        applied.select("snapshot_id"), "snapshot_id", "left_anti"
-    )
-    if pending.isEmpty():
-        return version
+def apply_exports(spark: SparkSession, store: str, snapshots: DataFrame, items: DataFrame) -> versioned.Manifest:
+    """Fold every export not yet applied into the table; returns the store's state afterwards
+    (as it was when nothing was new)."""
+    before = versioned.current(spark, store)
+    applied = versioned.read(spark, store, before, "applied", APPLIED)
+    pending = staged(spark, snapshots.select("owner_id", "snapshot_id", "fetched_at").join(applied.select("snapshot_id"), "snapshot_id", "left_anti"))
+    touched = versioned.buckets_of(pending, "owner_id")
+    if not touched:
+        return before
     fresh = (
         items.filter(F.col("id").isNotNull())
         .select("snapshot_id", "id", "pos", "status")
@@ -64,26 +41,22 @@ def apply_exports(spark: SparkSession, store: str, snapshots: DataFrame, items:
     )
     order = F.struct("fetched_at", "snapshot_id")
     merged = (
-        rows.unionByName(fresh)
+        versioned.read(spark, store, before, "rows", ROWS, touched).unionByName(fresh)
         .groupBy("owner_id", "id")
         .agg(F.max_by(F.struct("snapshot_id", "fetched_at", "pos", "status"), order).alias("r"))
         .select("owner_id", "id", "r.snapshot_id", "r.fetched_at", "r.pos", "r.status")
     )
-    # Skip past any folder an interrupted run left behind (it has no _SUCCESS marker).
-    taken = [int(n[1:]) for n in list_names(spark, store) if n.startswith("v") and n[1:].isdigit()]
-    nxt = max(taken + [version or 0]) + 1
-    base = f"{store}/v{nxt:06d}"
-    merged.write.mode("errorifexists").parquet(f"{base}/rows")
-    applied.unionByName(pending).write.mode("errorifexists").parquet(f"{base}/applied")
-    return nxt
+    tables = {"rows": merged, "applied": versioned.read(spark, store, before, "applied", APPLIED, touched).unionByName(pending)}
+    written = versioned.write_buckets(spark, store, versioned.new_run(before), before, tables, "owner_id", touched)
+    return versioned.publish(spark, store, before, written)
 
 
-def current_table(spark: SparkSession, store: str, version: int | None = None) -> DataFrame:
-    """The table as of a version (default newest): ``removed`` marks bookings that the owner's
-    newest applied export no longer holds."""
-    rows, applied = read_version(spark, store, version if version is not None else latest_version(spark, store))
+def current_table(spark: SparkSession, store: str) -> DataFrame:
+    """The table as it is now: ``removed`` marks bookings that the owner's newest applied export no longer holds."""
+    state = versioned.current(spark, store)
+    applied = versioned.read(spark, store, state, "applied", APPLIED)
     newest = applied.groupBy("owner_id").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("n"))
-    return rows.join(newest, "owner_id").select(
+    return versioned.read(spark, store, state, "rows", ROWS).join(newest, "owner_id").select(
         "owner_id", "id", "snapshot_id", "fetched_at", "pos", "status",
         (F.col("snapshot_id") != F.col("n.snapshot_id")).alias("removed"),
     )

@@ -31,7 +31,12 @@ def _member(item: Column, name: str, kind: str, cast: str) -> Column:
 def normalize_pages(pages: DataFrame) -> DataFrame:
     """One row per item: fetch_id, owner_id, fetched_at, page_no, idx (within the page), pos
     (within the fetch, in page_no then idx order), id (integer id member or null), status
-    (string status member or null) and item (the item as JSON text). No deduplication.
+    (string status member or null) and item (the item as JSON text). No deduplication."""
+    return export_items(pages).drop("total")
+
+
+def export_items(pages: DataFrame) -> DataFrame:
+    """The rows of ``normalize_pages``, each stamped with the ``total`` number of items of its fetch run.
 
     ``pos`` adds to ``idx`` the item count of earlier pages, a running sum over one
     row per page, so no fetch run is sorted whole in one task.
@@ -41,7 +46,8 @@ def normalize_pages(pages: DataFrame) -> DataFrame:
     )
     sizes = parsed.select("fetch_id", "page_no", F.coalesce(F.size("arr"), F.lit(0)).alias("_n"))
     before = Window.partitionBy("fetch_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("fetch_id", "page_no", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    total = F.sum("_n").over(Window.partitionBy("fetch_id"))
+    offsets = sizes.select("fetch_id", "page_no", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"), total.alias("total"))
     items = parsed.select(
         "fetch_id", "owner_id", "fetched_at", "page_no", F.posexplode_outer("arr").alias("idx", "v")
     ).filter(F.col("idx").isNotNull())
@@ -52,6 +58,7 @@ def normalize_pages(pages: DataFrame) -> DataFrame:
         _member(F.col("v"), "id", "BIGINT", "bigint").alias("id"),
         _member(F.col("v"), "status", "STRING", "string").alias("status"),
         F.to_json(F.col("v")).alias("item"),
+        "total",
     )
 
 

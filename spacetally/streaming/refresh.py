@@ -3,10 +3,9 @@
 Snapshots are read as a stream in landing order. In each micro-batch an owner's
 newest export (greatest fetched_at, then snapshot_id) is published only when it
 is newer than the one already published -- an older export landing late
-changes nothing, and exports are never combined. Each published row is stored
-under its batch id (re-running a batch replaces only its own rows) and the
-owner's full dashboard document (validated items of that export only) replaces
-the one in ``published/documents``.
+changes nothing, and exports are never combined. The owner's full dashboard document (items of that export only) replaces
+the one in ``published/documents``. What is published stands in a table of one row per owner, of which a batch reads and rewrites
+the buckets of its owners only. A batch that runs again finds its exports published and changes nothing.
 """
 
 from __future__ import annotations
@@ -21,12 +20,16 @@ from spacetally.operators import dashboard as dashboard_ops
 from spacetally.plans import dashboard as dashboard_plan
 from spacetally.plans import defaults
 from spacetally.plans.dashboard import dashboard_inputs
-from spacetally.session import list_names, run_dir, staged
+from spacetally.session import run_dir, staged
+from spacetally.sources import versioned
 from spacetally.sources.exports import is_active, is_cancelled
 from spacetally.sources.tables import Tables
-from spacetally.streaming.sources import batch_sink, stream_table
+from spacetally.streaming.sources import stream_table
 
 ORDER = ("fetched_at", "snapshot_id")
+PUBLISHED = (
+    "owner_id bigint, snapshot_id bigint, fetched_at timestamp, items bigint, active bigint, cancelled bigint, drivers bigint, earnings decimal(20,2)"
+)
 
 
 def export_summary(exports: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,30 +52,20 @@ def export_summary(exports: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _published_before(spark: SparkSession, log: str, batch_id: int) -> DataFrame | None:
-    if not any(name.startswith("batch_id=") for name in list_names(spark, log)):
-        return None
-    df = spark.read.parquet(log)
-    return df.filter(F.col("batch_id") < batch_id).groupBy("owner_id").agg(F.max(F.struct(*ORDER)).alias("p"))
-
-
 def refresher(spark: SparkSession, root: str, out: str, as_of: dt.date | str = defaults.AS_OF):
-    log = f"{out}/log"
-    sink = batch_sink(log)
+    store = f"{out}/state"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         items = Tables(spark, root).booking_items  # read anew, as items land after the stream has started
-        newest = batch.groupBy("owner_id").agg(F.max_by(F.struct(*ORDER), F.struct(*ORDER)).alias("n")).select(
-            "owner_id", "n.fetched_at", "n.snapshot_id"
-        )
-        before = _published_before(spark, log, batch_id)
-        if before is not None:
-            newest = newest.join(before, "owner_id", "left").filter(
-                F.col("p").isNull() | (F.struct(*ORDER) > F.col("p"))
-            ).drop("p")
+        order = F.struct(*ORDER)
+        newest = batch.groupBy("owner_id").agg(F.max(order).alias("n")).select("owner_id", "n.*")
         newest = staged(spark, newest)
-        sink(export_summary(newest, items), batch_id)
-        if newest.isEmpty():
+        before, touched = versioned.current(spark, store), versioned.buckets_of(newest, "owner_id")
+        published = versioned.read(spark, store, before, "published", PUBLISHED, touched)
+        shown = published.select("owner_id", order.alias("shown"))
+        newest = staged(spark, newest.join(shown, "owner_id", "left").filter(F.col("shown").isNull() | (order > F.col("shown"))).drop("shown"))
+        touched = versioned.buckets_of(newest, "owner_id")
+        if not touched:
             return
         chosen = newest.select(
             "snapshot_id", "owner_id", "fetched_at",
@@ -82,6 +75,10 @@ def refresher(spark: SparkSession, root: str, out: str, as_of: dt.date | str = d
         dashboard_plan.write_documents(
             dashboard_ops.fragments(latest, cur, as_of, dashboard_plan.generated_at(as_of)), f"{out}/published"
         )
+        others = versioned.read(spark, store, before, "published", PUBLISHED, touched).join(newest.select("owner_id"), "owner_id", "left_anti")
+        tables = {"published": others.unionByName(export_summary(newest, items))}
+        written = versioned.write_buckets(spark, store, versioned.new_run(before), before, tables, "owner_id", touched)
+        versioned.publish(spark, store, before, written)
 
     return process
 
@@ -100,10 +97,9 @@ def run(
 
 
 def read(spark: SparkSession, out: str) -> DataFrame:
-    """The published state: per owner, the newest export any batch published."""
-    log = spark.read.parquet(f"{out}/log")
-    best = F.max_by(F.struct("snapshot_id", "fetched_at", "items", "active", "cancelled", "drivers", "earnings"), F.struct(*ORDER))
-    return log.groupBy("owner_id").agg(best.alias("r")).select("owner_id", "r.*")
+    """The published state: per owner, the export its dashboard shows."""
+    store = f"{out}/state"
+    return versioned.read(spark, store, versioned.current(spark, store), "published", PUBLISHED)
 
 
 def refresh_dashboards_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

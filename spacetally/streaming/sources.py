@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spacetally.session import is_directory
 from spacetally.sources.tables import table_path
@@ -26,19 +25,3 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
-
-
-def batch_sink(path: str, key: str = "batch_id"):
-    """A ``foreachBatch`` writer that stores each micro-batch under its own ``batch_id``
-    partition, replacing that partition when a batch is re-run after a failure."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn(key, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(key)
-            .parquet(path)
-        )
-
-    return write

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from spacetally.plans import changes
+from spacetally.sources import versioned
 from spacetally.streaming import bins, refresh
 from tests.builders import ITEM_SCHEMA, OBS_SCHEMA, SNAPSHOT_SCHEMA, item, snapshot, write_tables
 
@@ -38,18 +39,35 @@ def test_merge_into_bookings_and_resume(spark, tmp_path):
     first = {(r.id, r.snapshot_id, r.pos, r.status, r.removed) for r in changes.merge_snapshot_into_bookings(spark, root, store).collect()}
     assert first == {(1, 2, 0, "cancelled", True), (2, 2, 1, "confirmed", True), (3, 4, 0, "confirmed", False)}
     again = {(r.id, r.snapshot_id, r.pos, r.status, r.removed) for r in changes.merge_snapshot_into_bookings(spark, root, store).collect()}
-    assert again == first
-    assert sorted(n for n in os.listdir(store) if n.startswith("v")) == ["v000001"]
-    # An interrupted later run leaves a version folder without its commit marker.
-    os.makedirs(os.path.join(store, "v000002", "rows"))
+    assert again == first and versioned.current(spark, store).version == 1
+    # An interrupted later run leaves files that no manifest names.
+    os.makedirs(os.path.join(store, "data", "00000002-cut", "rows", "bucket=0"))
     more = os.path.join(str(tmp_path), "in2")
-    exports(spark, more)
     extra = [snapshot(5, 1, dt.datetime(2026, 1, 5), 1)]
     write_tables(spark, more, snapshots=(extra + [snapshot(i, 1, T[i - 1], 0) for i in (1, 2, 3, 4)], SNAPSHOT_SCHEMA),
                  booking_items=([item(5, 0, 9, S, E)], ITEM_SCHEMA))
     after = {(r.id, r.removed) for r in changes.merge_snapshot_into_bookings(spark, more, store).collect()}
     assert after == {(1, True), (2, True), (3, True), (9, False)}
-    assert sorted(n for n in os.listdir(store) if n.startswith("v")) == ["v000001", "v000002", "v000003"]
+    assert versioned.unused(spark, store, keep=1) == sorted(f"data/{n}" for n in os.listdir(f"{store}/data") if n[:8] == "00000001" or "cut" in n)
+
+
+def files(store):
+    return {os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns for folder, _, names in os.walk(store) for name in names}
+
+
+def test_merge_rewrites_only_the_owners_of_new_exports(spark, tmp_path):
+    store, owners = str(tmp_path / "store"), range(1, 9)
+    merge = lambda name, snaps, rows: changes.merge_snapshot_into_bookings(
+        spark, write_tables(spark, str(tmp_path / name), snapshots=(snaps, SNAPSHOT_SCHEMA), booking_items=(rows, ITEM_SCHEMA)), store)
+    merge("all", [snapshot(o, o, T[0], 1) for o in owners], [item(o, 0, o, S, E) for o in owners])
+    before, old = versioned.current(spark, store), files(store)
+    got = merge("one", [snapshot(90, 3, T[1], 1)], [item(90, 0, 33, S, E)])
+    assert {(r.owner_id, r.id, r.removed) for r in got.collect()} == {(o, o, o == 3) for o in owners} | {(3, 33, False)}
+    after, now = versioned.current(spark, store), files(store)
+    for table in ("rows", "applied"):
+        changed = {b for b in after.folders[table] if after.folders[table][b] != before.folders[table].get(b)}
+        assert len(changed) == 1 and len(before.folders[table]) > 4
+    assert old.items() <= now.items()  # nothing was rewritten in place
 
 
 def observations_folder(spark, root, rows, name):
@@ -79,6 +97,20 @@ def test_bins_stream_equals_batch_and_resumes(spark, tmp_path):
         (k[0], k[1], k[2], v[0]) for k, v in got.items())
 
 
+def test_bin_updates_are_folded_into_the_table(spark, tmp_path):
+    store, day = str(tmp_path / "store"), dt.date(2026, 3, 1)
+    rows = lambda bins_, events: spark.createDataFrame([(1, day, b, "occupied", events, T[0], T[1]) for b in bins_], bins.ROWS.rsplit(",", 1)[0])
+    bins.store_updates(spark, store, rows(range(96), 1), 0)
+    for batch in range(1, 30):
+        bins.store_updates(spark, store, rows([batch % 3], batch), batch)
+    bins.store_updates(spark, store, rows([2], 29), 29)  # runs again
+    state = versioned.current(spark, store)
+    stored = versioned.read(spark, store, state, "bins", bins.ROWS).count()
+    assert 96 <= stored <= 96 * 1.3 and len(state.folders["bins"]) <= 25
+    got = {r.bin: r.events for r in bins._latest(versioned.read(spark, store, state, "bins", bins.ROWS)).collect()}
+    assert got == dict.fromkeys(range(96), 1) | {0: 27, 1: 28, 2: 29}
+
+
 def test_refresh_stream_keeps_newest_export(spark, tmp_path):
     root = str(tmp_path / "in")
     items = [item(1, 0, 1, S, E, earnings=10.0), item(1, 1, 2, S, E, status="cancelled"),
@@ -100,3 +132,10 @@ def test_refresh_stream_keeps_newest_export(spark, tmp_path):
     assert one[0].fetchedAt.startswith("2026-01-02")
     two = docs.filter(F.col("owner_id") == 2).collect()
     assert len(two) == 1 and two[0].summary.bookings == 0
+    before = versioned.current(spark, f"{out}/state")
+    last = [snapshot(4, 2, T[3], 1)]
+    spark.createDataFrame(last, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(snaps_path)
+    refresh.run(spark, root, out)
+    after = versioned.current(spark, f"{out}/state")
+    changed = set(after.folders["published"].items()) - set(before.folders["published"].items())
+    assert len(changed) == 1 and {r.owner_id: r.snapshot_id for r in refresh.read(spark, out).collect()} == {1: 1, 2: 4}

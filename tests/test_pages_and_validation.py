@@ -6,9 +6,11 @@ Page bodies, names and bookings are made up for the tests.
 import datetime as dt
 import json
 
+import pytest
+
 from spacetally.operators import validate
 from spacetally.plans import bookings, fetch
-from spacetally.sources import snapshot_store
+from spacetally.sources import snapshot_store, versioned
 from tests.builders import ITEM_SCHEMA, item, write_tables
 
 PAGES_SCHEMA = "fetch_id bigint, page_no bigint, owner_id bigint, fetched_at timestamp, body string"
@@ -70,6 +72,25 @@ def test_landing_again_replaces_a_run(spark, tmp_path):
     assert land("emptied", page(2, 1, "[]", at=T2)) == ({1: (1, False), 2: (0, True)}, [])
 
 
+def test_a_broken_off_landing_changes_nothing(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    land = lambda name, *pages: fetch.write_snapshot(spark, write_tables(spark, str(tmp_path / name), landed_pages=(list(pages), PAGES_SCHEMA)), store=store)
+    state = lambda: [sorted(map(tuple, read(spark, store, which).collect())) for read in (snapshot_store.read_runs, snapshot_store.read_items) for which in ("archive", "latest")]
+    land("first", page(1, 1, '[{"id": 1}]'), page(2, 1, '[{"id": 2}]', owner=2))
+    before = state()
+    with monkeypatch.context() as patch:
+        patch.setattr(versioned, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            land("cut", page(3, 1, '[{"id": 3}]', at=T2))
+    assert state() == before
+    got = {r.fetch_id: r.latest for r in land("again", page(3, 1, '[{"id": 3}]', at=T2)).collect()}
+    assert got == {1: False, 2: True, 3: True}
+    # a corrected fetch time brings an older run of the archive back as the latest
+    got = {r.fetch_id: r.latest for r in land("earlier", page(3, 1, '[{"id": 3}]', at=dt.datetime(2025, 1, 1))).collect()}
+    assert got == {1: True, 2: True, 3: False}
+    assert sorted((r.fetch_id, r.id, r.total) for r in snapshot_store.read_items(spark, store, "latest").collect()) == [(1, 1, 1), (2, 2, 1)]
+
+
 def test_violations(spark, tmp_path):
     good = item(1, 0, 1, "2026-01-10T09:00:00Z", "2026-01-10T10:00:00Z")
     bad = item(1, 1, 2, "", None, colour=None, phone=None)
