@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spacetally.llm.common import broadcast_if_small
+from spacetally.operators.ranking import bucketed_rank
 from spacetally.session import staged
 
 #: Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-#: A document is large if its source has fewer than this many times its words.
-LARGE = 1000
 
 
 def word_count(text: Column) -> Column:
@@ -38,38 +37,45 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], most: float) ->
     return levels.select("source", "source_size", F.least("limit", F.col("weight") * F.coalesce(level, F.lit(float("inf")))).alias("target"))
 
 
-def _even_draws(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Draws for documents that hold at least 1/``LARGE`` of their source's words, so at most ``LARGE`` a source.
+def _last_drawn(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Which documents come once more than the others, for a rate with a fraction.
 
-    In order of size their draws advance by the rate's fraction, from a start hashed from the source. Each is still taken
-    with that probability, but evenly among the sizes, so that a few long documents can't move the source's total much.
+    In falling order of size, the documents of a source are drawn evenly: each start of the list has as many drawn ones as the fraction asks for, to
+    within one, so the drawn words miss their share by no more than the largest document. Where the series starts is hashed from the source and ``seed``, so each
+    document is drawn with the fraction as its probability. Among documents of one size those with the lowest ``draw`` are taken. Returns the highest
+    draw taken for each source and size, if any.
     """
-    large = sizes.distinct().join(targets, F.col("source").eqNullSafe(F.col("of"))).where((F.col("size") > 0) & (F.col("size") * LARGE >= F.col("source_size")))
-    place = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("size"), "doc_id"))
+    counts = sizes.groupBy("source", "size").agg(F.count(F.lit(1)).alias("here"))
+    larger = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("larger", F.coalesce(F.sum("here").over(larger), F.lit(0)))
     start = F.shiftrightunsigned(F.xxhash64("source", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    even = (start + place * (F.col("rate") - F.floor("rate"))) % 1
-    return large.select(F.col("of").alias("large_of"), F.col("doc_id").alias("large_id"), F.col("size").alias("large_size"), even.alias("even"))
+    upto = lambda place: F.floor(start + place * (F.col("rate") - F.floor("rate")))
+    wanted = counts.join(targets, F.col("source").eqNullSafe(F.col("of"))).select(
+        F.struct("source", "size").alias("group"), (upto(F.col("larger") + F.col("here")) - upto(F.col("larger"))).alias("wanted")
+    )
+    grouped = sizes.select(F.struct("source", "size").alias("group"), "draw")
+    placed = bucketed_rank(grouped, ["group"], ["draw"], F.shiftright("draw", 52), "place")  # no group of equal sizes is sorted whole
+    drawn = placed.join(wanted.where("wanted > 0"), "group").where("place <= wanted").groupBy("group").agg(F.max("draw").alias("last"))
+    return drawn.select(F.col("group.source").alias("last_of"), F.col("group.size").alias("last_size"), "last")
 
 
 def copies(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, seed: int = 17) -> DataFrame:
     """How often a mix takes each row of ``docs`` (doc_id, text, source and any other columns).
 
-    A source's rate is its target over its size in words; a document comes floor(rate) times, and once more if
-    a number drawn from its doc_id and ``seed`` falls below the rate's fraction; documents that make up much of their
-    source draw from an even series instead. Reruns therefore agree, and repeated rows are taken alike. Returns two
-    structs: ``row``, the row itself, and ``mix``: size, source_size, target, copies. A null text has size 0; null
-    sources form one source; a source without any word has target 0 and gives no copies.
+    A source's rate is its target over its size in words; a document comes floor(rate) times, and once more with the rate's
+    fraction as its probability, by a draw hashed from doc_id, text and ``seed``. Each source's words come within its largest document of the target.
+    Reruns agree, and repeated rows are taken alike. Returns two structs: ``row``, the row itself, and ``mix``: size, source_size, target,
+    copies. A null text has size 0; null sources form one source; a source without any word has target 0 and gives no copies.
     """
-    sized = docs.select(F.struct("*").alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"))
-    sizes = staged(docs.sparkSession, sized.select("source", "doc_id", "size"))
+    sized = docs.select(F.struct("*").alias("row"), "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    sizes = staged(docs.sparkSession, sized.select("source", "size", "draw"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     targets = broadcast_if_small(source_targets(totals, weights, most).withColumn("rate", rate)).withColumnRenamed("source", "of")
-    large = broadcast_if_small(_even_draws(sizes, targets, seed))
-    same = F.col("source").eqNullSafe(F.col("large_of")) & F.col("doc_id").eqNullSafe(F.col("large_id")) & (F.col("size") == F.col("large_size"))
-    drawn = F.coalesce("even", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53)))
-    taken = F.floor("rate") + (drawn < F.col("rate") - F.floor("rate")).cast("long")
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").join(large, same, "left")
+    last = broadcast_if_small(_last_drawn(sizes, targets, seed))
+    same = F.col("source").eqNullSafe(F.col("last_of")) & (F.col("size") == F.col("last_size"))
+    taken = F.floor("rate") + F.coalesce(F.col("draw") <= F.col("last"), F.lit(False)).cast("long")
+    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("of")), "left").join(last, same, "left")
     return joined.select("row", F.struct("size", "source_size", "target", taken.alias("copies")).alias("mix"))
 
 

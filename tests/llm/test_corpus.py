@@ -169,6 +169,38 @@ def test_sources_come_near_their_targets(spark):
     assert source_mix.mixed(made(spark, [])).count() == 0
 
 
+def fair_targets(sizes, weights=(5, 2, 1), most=3):
+    """Share all words among the sources by weight; what a full source can't take goes round again."""
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {name: weights[i % len(weights)] for i, name in enumerate(names)}
+    target, left, rest = dict.fromkeys(names, 0.0), set(names), float(sum(sizes.values()))
+    while rest > 1e-6 and left:
+        whole = sum(weight[s] for s in left)
+        for s in left:
+            target[s] += rest * weight[s] / whole
+        rest = sum(max(0.0, target[s] - most * sizes[s]) for s in left)
+        left = {s for s in left if target[s] < most * sizes[s]}
+        target = {s: min(t, most * sizes[s]) for s, t in target.items()}
+    return target
+
+
+def test_no_source_misses_its_target_by_more_than_a_document(spark):
+    draw = random.Random(11)
+    counts = {"a": 3, "b": 40, "c": 700, "d": 1, "e": 25, None: 90, "void": 2}
+    lengths = {s: [0 if s == "void" else draw.choice((5, 5, 5, draw.randrange(1, 400))) for _ in range(n)] for s, n in counts.items()}
+    rows = [(1000 * k + i, "w " * n, None, s) for k, (s, of) in enumerate(lengths.items()) for i, n in enumerate(of)]
+    docs, targets = made(spark, rows), fair_targets({s: sum(of) for s, of in lengths.items()})
+    shares = Counter()
+    for seed in range(6):
+        found = source_mix.copies(docs, seed=seed).select("row.source", "mix.*").collect()
+        for source, of in lengths.items():
+            ours = [r for r in found if r.source == source]
+            assert len(ours) == len(of) and ours[0].target == pytest.approx(targets[source])
+            assert abs(sum(r.size * r.copies for r in ours) - targets[source]) <= max(of)
+            shares[source] += sum(r.copies for r in ours) / len(ours) / 6
+    assert all(abs(shares[s] - targets[s] / sum(lengths[s])) < 0.25 for s in ("b", "c", None))
+
+
 def test_url_list_and_mined_rules(spark):
     urls = [f"http://h{i}.org/{'casino/bonus' if i % 3 == 0 else 'news/bonus'}/{i}" for i in range(300)]
     labelled = spark.createDataFrame([(u, "casino" in u) for u in urls] + [(None, True)], "url string, bad boolean")
