@@ -108,6 +108,10 @@ def _ranks_in_runs(data: np.ndarray, count: np.ndarray, length: int) -> np.ndarr
     return np.concatenate(found)
 
 
+#: Bytes of text whose strings may meet in one task.
+BUCKET = 64 << 20
+#: No text is longer than 2 to this power in bytes.
+PART = 31
 #: Strings that one task works on at a time.
 HELD = 1 << 20
 
@@ -166,7 +170,7 @@ def _full_ranks(length: int, buckets: int):
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            docs, shared = batch["doc_id"].to_numpy(), batch["shared"]
+            docs, base, shared = batch["doc_id"].to_numpy(), batch["base"].to_numpy(), batch["shared"]
             of = np.repeat(np.arange(batch.num_rows), shared.value_lengths().to_numpy()).astype(np.uint64)
             known = np.sort(mix64(shared.flatten().to_numpy().view(np.uint32) + of * _A))
             for row, start, least, at, data in _strings(batch["text"], length):
@@ -180,7 +184,7 @@ def _full_ranks(length: int, buckets: int):
                 edges[at + length] -= 1
                 # of the bytes only those in found strings stay; a step leads from one string to the next in them
                 step = np.minimum(np.diff(at, prepend=at[0] - length), length)
-                yield docs[row[found]], start[found], least[found], ranks(data, length)[at], step, data[np.cumsum(edges[:-1]) > 0]
+                yield docs[row[found]], base[row[found]] + start[found], least[found], ranks(data, length)[at], step, data[np.cumsum(edges[:-1]) > 0]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, start, least, rank, step, data in _held(parts(batches)):
@@ -221,10 +225,10 @@ def _in_earlier_document(length: int):
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
-    """Documents whose whole text an earlier one has."""
-    digests = texts.where(F.col("doc_id") > NO_ID).select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    """Texts that a document with a smaller doc_id has as a whole."""
+    digests = texts.where(F.col("doc_id") > NO_ID).select("doc_id", "base", F.unhex(F.md5("text")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return digests.join(first, "digest").where("doc_id > first").select("doc_id").distinct()
+    return digests.join(first, "digest").where("doc_id > first").select(F.col("doc_id").alias("copy_id"), F.col("base").alias("copy_base")).distinct()
 
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -233,25 +237,30 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     ``docs`` needs doc_id and text, read as UTF-8; other columns are ignored. Strings never cross documents and are
     judged on the input. Returns one row per row of ``docs``: doc_id, text (null: empty) and spans, an array of
     (first, last) in bytes, ``last`` excluded, that may touch or overlap. Rows without doc_id have no spans and lend none; rows
-    with equal doc_ids are one document. Copies of an earlier whole text are found by digest and not searched.
+    with equal doc_ids are parts of one document, so they take nothing from each other. Copies of an earlier whole text are found by digest and not searched.
     """
-    # all joins below deal the same two columns out by doc_id, so that Spark shuffles the texts once
+    # all joins below deal the same columns out by doc_id, so that Spark shuffles the texts once
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    buckets = shuffle_partitions(docs.sparkSession)  # every task writes a row for each, so no more than needed
+    # where a text stands in its document: texts under one id get places of their own, by hash
+    texts = texts.withColumn("base", F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 32), PART))
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(shuffle_partitions(docs.sparkSession), held // BUCKET)  # every task writes a row for each, so no more than needed
     copies = staged(docs.sparkSession, _later_copies(texts))
-    searched = texts.join(copies, "doc_id", "left_anti")
+    copied = (F.col("doc_id") == F.col("copy_id")) & (F.col("base") - F.col("copy_base") == 0)
+    searched = texts.join(copies, copied, "left_anti")
     dealt = searched.mapInArrow(_short_ranks(length, buckets), "bucket long, ranks binary, docs binary")
-    shared = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_two_documents, "doc_id long, rank int")
+    shared = dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_in_two_documents, "doc_id long, rank int")
     shared = shared.groupBy("doc_id").agg(F.collect_set("rank").alias("shared"))
     full = texts.join(shared, "doc_id").mapInArrow(
         _full_ranks(length, buckets), "bucket long, docs binary, starts binary, counts binary, texts binary"
     )
-    runs = full.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_in_earlier_document(length), "doc_id long, first long, last long")
-    whole = copies.select("doc_id", F.lit(0).cast("long").alias("first"), F.lit(None).cast("long").alias("last"))
+    runs = full.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_in_earlier_document(length), "doc_id long, first long, last long")
+    whole = copies.select("copy_id", F.col("copy_base").alias("first"), F.lit(None).cast("long").alias("last"))
     found = runs.select("doc_id", "first", F.col("last") + (length - 1)).union(whole).toDF("doc_id", "first", "last")
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     size = F.octet_length("text").cast("long")
-    ended = F.transform("spans", lambda s: F.struct(s["first"].alias("first"), F.coalesce(s["last"], size).alias("last")))
+    ours = F.filter("spans", lambda s: F.shiftright(s["first"], PART) == F.shiftright("base", PART))
+    ended = F.transform(ours, lambda s: F.struct((s["first"] - F.col("base")).alias("first"), F.coalesce(s["last"] - F.col("base"), size).alias("last")))
     return texts.join(spans, "doc_id", "left").select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", F.when((size >= length) & (F.col("doc_id") > NO_ID), ended).alias("spans")
     )

@@ -117,6 +117,16 @@ def test_repeated_spans_match_brute_force(spark):
         assert got[doc_id].n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_texts_under_one_id_keep_what_only_they_have(spark):
+    one, two, three = prose(21, 20), prose(22, 20), prose(23, 20)
+    rows = [(1, one), (2, one), (2, two), (3, two + three), (3, three), (3, three), (4, None), (4, one)]
+    left = repeated_spans.without_spans(F.col("text"), F.col("spans"))
+    found = repeated_spans.repeated_spans(made(spark, rows)).select("doc_id", "text", left.alias("x")).collect()
+    got = sorted((r.doc_id, r.text, r.x.n_removed) for r in found)
+    size = lambda text: len(text.encode())
+    assert got == sorted([(1, one, 0), (2, one, size(one)), (2, two, 0), (3, two + three, size(two)), (3, three, 0), (3, three, 0), (4, "", 0), (4, one, size(one))])
+
+
 def test_distinct_strings_with_like_ranks_stay(spark):
     # made up for the test: the ranks of each pair differ in their upper 16 bits only
     pairs = """
