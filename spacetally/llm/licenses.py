@@ -1,20 +1,25 @@
 """Licence notices in texts by a positional index of rare words.
 
-Each licence has a wording and, inside it, a key phrase that a notice must hold. Among a key
-phrase's words the one found in the fewest documents serves as its anchor. A text is read
-once for its anchor positions; each is shifted by the anchor's place in the phrase, and
-the phrase checked there. The share of the wording around it gives the score.
+The index lists, for the rarest words of every licence text, where they stand in it. Each of these words in a file votes for the place at which the
+licence would start. Where enough votes fall close together, some words apart from each other at most, the licence's key phrase must
+stand near its place too. So notices are found that were cut, or reworded around the key phrase.
+
+Short notices that only name a licence are found by their key phrase alone, from its rarest word on.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable, Iterable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spacetally.llm.licence_texts import WORDINGS, Wording
+
 
 class Notice(NamedTuple):
     label: str
@@ -30,8 +35,6 @@ NOTICES = (
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification", "use in source and binary forms"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby granted free of charge to any person"),
 )
 #: The notices whose places are counted as certain.
 BASE = NOTICES[:3]
@@ -44,24 +47,70 @@ def words_of(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(F.lower(text), SEPARATORS), ""), F.array().cast("array<string>"))
 
 
-def rarity(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> dict[str, float]:
-    """Inverse document frequency, over all of ``docs``, of every word that a notice uses."""
-    known = sorted({w for n in notices for w in n.wording.split()})
-    found = F.array_intersect(words_of(F.col("text")), F.array(*map(F.lit, known)))
+def rarity(docs: DataFrame, known: Iterable[str]) -> dict[str, float]:
+    """Inverse document frequency, over all of ``docs``, of every word in ``known``."""
+    known = sorted(set(known))
+    found = F.array_distinct(F.filter(words_of(F.col("text")), lambda w: w.isin(known)))
     counts = docs.select(F.explode(F.array_append(found, "")).alias("word")).groupBy("word").count()
     seen = {row["word"]: row["count"] for row in counts.collect()}  # one row for each known word at most
     total = seen.get("", 0)
     return {w: math.log((total + 1) / (seen.get(w, 0) + 1)) + 0.01 for w in known}
 
 
-def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, base: tuple[Notice, ...] = BASE) -> DataFrame:
+def split_words(text: str) -> list[str]:
+    """What ``words_of`` gives, for a text of ASCII letters."""
+    return re.sub(SEPARATORS, " ", text.lower()).split()
+
+
+def _standing(words: Column, phrase: list[str], near: Column, slack: int) -> Column:
+    """Whether ``phrase`` stands in ``words`` from ``near`` on, up to ``slack`` words off."""
+    start = F.greatest(near - slack, F.lit(0))
+    around = F.array_join(F.slice(words, start + 1, len(phrase) + 2 * slack), " ")
+    return F.concat(F.lit(" "), around, F.lit(" ")).contains(f" {' '.join(phrase)} ")
+
+
+def indexed_places(weight: dict[str, float], wordings: tuple[Wording, ...], rare: int = 24, votes: int = 5, slack: int = 12) -> tuple[list[str], Callable[[Column, Column], Column]]:
+    """The words of the index, and a function from a text's words and the (word, at) found among them to places of licence texts.
+
+    Of each wording the ``rare`` words with the highest ``weight`` are indexed, each at its first place. A place needs ``votes`` of them (all but one in a short wording), with
+    no more than ``slack`` words put in or left out between. Its score is the share of the indexed words that agree.
+    """
+    postings = []
+    for wording in wordings:
+        words = split_words(wording.text)
+        first = {w: words.index(w) for w in dict.fromkeys(words)}
+        postings.append({w: first[w] for w in sorted(first, key=lambda w: (-weight[w], first[w]))[:rare]})
+
+    def of_wording(wording: Wording, stands: dict[str, int], words: Column, hits: Column) -> Column:
+        names, phrase, whole = sorted(stands), wording.key.split(), split_words(wording.text)
+        ahead = next(i for i in range(len(whole)) if whole[i : i + len(phrase)] == phrase)
+        place = F.array(*(F.lit(stands[w]) for w in names))
+        ours = F.filter(hits, lambda h: h["word"].isin(names))
+        starts = F.array_sort(F.transform(ours, lambda h: h["at"] - F.get(place, F.array_position(F.array(*map(F.lit, names)), h["word"]).cast("int") - 1)))
+        least = min(votes, len(names) - 1)
+        agreeing = lambda many: lambda s, i: F.coalesce(F.get(starts, i + (many - 1)) - s <= slack, F.lit(False))
+        crowded = F.filter(starts, agreeing(least))
+        # of starts that follow each other closely, the first stands for all
+        apart = F.filter(crowded, lambda s, i: (i == 0) | (s - F.get(crowded, i - 1) > slack))
+        proven = F.filter(apart, lambda s: _standing(words, phrase, s + ahead, 2 * slack))
+        steps = sorted({least, *(len(names) * part // 4 for part in (1, 2, 3, 4))} - set(range(least)), reverse=True)
+        share = F.coalesce(*(F.when(F.exists(F.transform(starts, agreeing(many)), lambda yes: yes), many / len(names)) for many in steps), F.lit(0.0))
+        return F.transform(proven, lambda s: F.struct(F.lit(wording.label).alias("label"), F.greatest(s, F.lit(0)).alias("word"), F.lit(False).alias("base"), share.alias("score")))
+
+    found = lambda words, hits: F.concat(*(of_wording(w, p, words, hits) for w, p in zip(wordings, postings)))
+    return sorted(set().union(*postings)), found
+
+
+def scan(
+    docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, base: tuple[Notice, ...] = BASE, wordings: tuple[Wording, ...] = WORDINGS
+) -> DataFrame:
     """Licence notices of every row of ``docs`` (doc_id, text; other columns are ignored).
 
-    Returns doc_id, n_words and places: an array of (label, word, base, score) for each place where a key phrase's
-    words stand consecutively. ``word`` is the phrase's first word, counted from 0; ``score`` is how much of the wording
-    stands around it, weighted by rarity, 0 to 1. Null, empty and unlicensed texts have no places.
+    Returns doc_id, n_words and places: an array of (label, word, base, score), for each place where a key phrase of ``notices``
+    stands word by word, and each where one of the licence texts in ``wordings`` does. ``word`` is the first word, counted from 0; ``score``
+    is how much of the wording stands there, 0 to 1. Null, empty and unlicensed texts have no places; repeated rows are all returned.
     """
-    weight = rarity(docs, notices)
+    weight = rarity(docs, [w for n in notices for w in n.wording.split()] + [w for wording in wordings for w in split_words(wording.text)])
     anchors = [max(enumerate(n.key.split()), key=lambda at: weight[at[1]]) for n in notices]
     rare = sorted({word for _, word in anchors})
     split = docs.select("doc_id", words_of(F.col("text")).alias("words"))
@@ -81,7 +130,10 @@ def scan(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, base: tuple[Not
             ),
         )
 
-    indexed = split.select("doc_id", "words", positions.alias("rare"))
-    found = F.concat(*(places(n, shift) for n, (shift, _) in zip(notices, anchors)))
+    listed, licensed = indexed_places(weight, wordings)
+    at = F.transform("words", lambda w, at: F.when(w.isin(listed), F.struct(w.alias("word"), at.alias("at"))))
+    indexed = split.select("doc_id", "words", positions.alias("rare"), F.filter(at, lambda hit: hit.isNotNull()).alias("hits"))
+    named = F.concat(*(places(n, shift) for n, (shift, _) in zip(notices, anchors)))
     none = F.array().cast("array<struct<label:string,word:int,base:boolean,score:double>>")
-    return indexed.select("doc_id", F.size("words").cast("long").alias("n_words"), F.when(F.size("rare") > 0, found).otherwise(none).alias("places"))
+    found = F.concat(F.when(F.size("rare") > 0, named).otherwise(none), F.when(F.size("hits") > 3, licensed(F.col("words"), F.col("hits"))).otherwise(none))
+    return indexed.select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("places"))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spacetally.llm import elias_fano, fuzzy_simhash, language_codes, licenses, quoted_threads, repeated_spans
+from spacetally.llm import elias_fano, fuzzy_simhash, language_codes, licence_texts, licenses, quoted_threads, repeated_spans
 from spacetally.llm import source_mix, spaced_seeds, token_store, url_rules, weighted_sampling
 from spacetally.llm.components import connected_components
 from spacetally.llm.jobs import END_ID, tokenizer_file
@@ -275,3 +275,28 @@ def test_licence_places(spark):
     assert [p.label for i in (2, 3, 0, 8) for p in got[i].places] == ["apache-2", "cc-by-nc"]
     assert got[0].n_words == 0 and got[1].n_words == len(re.findall(r"\w+", rows[0][1]))
     assert max(p.score for p in got[1].places) == pytest.approx(1.0)
+
+
+def test_licence_texts_are_found_when_cut_or_reworded(spark):
+    texts = {w.label: w.text for w in licence_texts.WORDINGS}
+    cut = " ".join(texts["mit"].split()[:60])
+    reworded = texts["bsd"].replace("are permitted provided that", "are fine as long as").replace("must retain", "have to keep all of")
+    without_key = texts["mit"].replace("free of charge", "for a fee")
+    rows = [(i, f"{prose(i, 70)} {text} {prose(i, 9)}") for i, text in enumerate([cut, reworded, without_key, " ".join(sorted(texts["isc"].split()))])]
+    rows += [(10 + i, "// " + text.replace("\n", "\n// ")) for i, text in enumerate(texts.values())] + [(30, texts["isc"] + prose(1, 50) + texts["isc"]), *ODD]
+    places = {r.doc_id: sorted((p.word, p.label) for p in r.places if p.score > 0.15) for r in licenses.scan(made(spark, rows)).collect() if r.places}
+    found = {i: {label for _, label in p} for i, p in places.items()}
+    assert found == {0: {"mit"}, 1: {"bsd"}, 30: {"isc"}} | {10 + i: {label} for i, label in enumerate(texts)}
+    size = len(licenses.split_words(prose(1, 70)))
+    assert places[0][0][0] == size and len(places[30]) == 2
+
+
+def test_base_places_match_brute_force(spark):
+    draw = random.Random(2)
+    pool = "under the mit license apache version 2 cc by nc MIT License, é -".split()
+    texts = [" ".join(draw.choices(pool, k=60)) + " under the mit license CC-BY-NC" * (i % 3) for i in range(60)]
+    for row in licenses.scan(made(spark, list(enumerate(texts)))).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[row.doc_id].lower())
+        phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+        wanted = [(i, label) for label, p in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        assert sorted((p.word, p.label) for p in row.places if p.base) == sorted(wanted) and row.n_words == len(words)
