@@ -63,19 +63,24 @@ def overlaps(
     known = broadcast_if_small(known.withColumnRenamed("at", "item_at"))
     named = docs.where("doc_id is not null and text is not null")
     lines = seeds(named, "doc_id", masks).join(known, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"))
-    lines = broadcast_if_small(lines.distinct())
+    # a document is split into words once for each item it may hold, however many lines join them
+    lines = broadcast_if_small(lines.groupBy("doc_id", "item_id").agg(F.collect_set("offset").alias("offsets")))
     item_words = broadcast_if_small(items.select("item_id", words_of(F.col("text")).alias("theirs")), 20_000)
-    pairs = named.join(lines, "doc_id").select("doc_id", "item_id", "offset", words_of(F.col("text")).alias("ours")).join(item_words, "item_id")
-    from_, to = F.greatest(F.lit(0), -F.col("offset")), F.least(F.size("theirs"), F.size("ours") - F.col("offset")) - 1
+    pairs = named.join(lines, "doc_id").select("doc_id", "item_id", "offsets", words_of(F.col("text")).alias("ours")).join(item_words, "item_id")
 
-    def extend(state: Column, at: Column) -> Column:
-        same = F.get("ours", at + F.col("offset")) == F.get("theirs", at)
-        now = F.greatest(F.lit(0), state["now"] + F.when(same, 1).otherwise(-penalty))
-        return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"), (state["equal"] + F.when(same, 1).otherwise(0)).alias("equal"))
+    def along(offset: Column) -> Column:
+        from_, to = F.greatest(F.lit(0), -offset), F.least(F.size("theirs"), F.size("ours") - offset) - 1
 
-    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"), F.lit(0).alias("equal"))
-    best = F.aggregate(F.sequence(from_, to), start, extend)
-    scored = pairs.select("doc_id", "item_id", "offset", F.size("theirs").alias("length"), best.alias("line"))
+        def extend(state: Column, at: Column) -> Column:
+            same = F.get("ours", at + offset) == F.get("theirs", at)
+            now = F.greatest(F.lit(0), state["now"] + F.when(same, 1).otherwise(-penalty))
+            return F.struct(now.alias("now"), F.greatest(state["best"], now).alias("best"), (state["equal"] + F.when(same, 1).otherwise(0)).alias("equal"))
+
+        start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("best"), F.lit(0).alias("equal"))
+        return F.struct(offset.alias("offset"), F.aggregate(F.sequence(from_, to), start, extend).alias("line"))
+
+    scored = pairs.select("doc_id", "item_id", F.size("theirs").alias("length"), F.explode(F.transform("offsets", along)).alias("found"))
+    scored = scored.select("doc_id", "item_id", "length", "found.*")
     passed = scored.where((F.col("line.best") >= least) | (F.col("line.equal") >= share * F.col("length")))
     passed = passed.select("doc_id", "item_id", "offset", F.col("line.best").alias("matched_words"))
     for words in (n for n in short if n < len(RUN)):

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -167,6 +168,40 @@ def test_short_benchmark_items_survive_substitutions(spark):
     assert sorted((r.doc_id, r.item_id, r.offset) for r in found) == sorted((d, d // 100, 9) for d, _ in rows)
 
 
+def test_leaks_under_random_substitutions_match_brute_force(spark):
+    draw = random.Random(13)
+    items = [(i, [f"i{i}w{draw.randrange(60)}" for _ in range(draw.randrange(20, 60))]) for i in range(25)]
+    rows = []
+    for i, words in items * 4:
+        changed = [w if draw.random() > 0.12 else f"x{draw.randrange(99)}" for w in words]
+        rows.append((len(rows), prose(len(rows), 9).split() + changed + prose(1, 5).split()))
+
+    def best(ours, theirs, offset):
+        now = most = 0
+        for k, word in enumerate(theirs):
+            now = max(0, now + (1 if 0 <= k + offset < len(ours) and ours[k + offset] == word else -2))
+            most = max(most, now)
+        return most
+
+    wanted = {(d, i) for d, ours in rows for i, theirs in items if max(best(ours, theirs, o) for o in range(-len(theirs), len(ours))) >= 12}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = spaced_seeds.overlaps(made(spark, [(d, " ".join(w)) for d, w in rows]), benchmark).collect()
+    assert wanted <= {(r.doc_id, r.item_id) for r in found} and len(wanted) > 60
+    assert all(r.item_id == r.doc_id % 25 for r in found)
+
+
+def test_leak_search_grows_with_the_document_if_words_repeat(spark):
+    benchmark = spark.createDataFrame([(1, "la " * 30)], "item_id long, text string")
+
+    def seconds(words):
+        start = time.perf_counter()
+        assert spaced_seeds.overlaps(made(spark, [(1, "la " * words)]), benchmark).first().matched_words == 30
+        return time.perf_counter() - start
+
+    seconds(500)
+    assert seconds(16_000) < 8 * seconds(4_000) + 2
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, prose(i, 20), None, s) for i, s in enumerate(["a"] * 600 + ["b"] * 300 + [None] * 100)] + [(5000, None, None, "void")]
     mix = source_mix.copies(made(spark, rows))
