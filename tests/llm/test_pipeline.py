@@ -17,10 +17,10 @@ def speech(lang, seed, words=60):
 
 @pytest.fixture
 def tables(spark, tmp_path):
-    """Writes documents and a benchmark of one item, and returns their folder."""
+    """Writes documents, with columns named like internal ones, and a benchmark of one item; returns their folder."""
 
     def write(rows):
-        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, leak string")
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, again long, other string")
         docs.write.parquet(os.path.join(tmp_path, "documents.parquet"))
         items = spark.createDataFrame([(0, speech("aa", 999, 30)), (None, None)], "item_id long, text string")
         items.write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
@@ -42,7 +42,7 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, tables):
     docs, left = spark.read.parquet(f"{root}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, root)
-        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "leak"]
+        assert docs.columns == ["doc_id", "text", "lang", "source", "again", "other"]
         left.append(sorted(r.doc_id for r in docs.select("doc_id").collect()))
     assert left[0] == sorted([*range(40), 5, 5, 60, 70])
     assert left[1] == [*range(40), 70]
