@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -38,6 +38,7 @@ NOTICES = (
 )
 #: The notices whose places are counted as certain.
 BASE = NOTICES[:3]
+PLACES = "array<struct<label:string,word:int,base:boolean,score:double>>"
 #: Anything but ASCII letters and digits and non-ASCII characters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -69,36 +70,51 @@ def _standing(words: Column, phrase: list[str], near: Column, slack: int) -> Col
     return F.concat(F.lit(" "), around, F.lit(" ")).contains(f" {' '.join(phrase)} ")
 
 
-def indexed_places(weight: dict[str, float], wordings: tuple[Wording, ...], rare: int = 24, votes: int = 5, slack: int = 12) -> tuple[list[str], Callable[[Column, Column], Column]]:
-    """The words of the index, and a function from a text's words and the (word, at) found among them to places of licence texts.
+def postings(wording: Wording, weight: dict[str, float], rare: int) -> dict[str, int]:
+    """The index's words of one licence text, ``rare`` and half of its words at most, and where each first stands."""
+    words = split_words(wording.text)
+    first = {w: words.index(w) for w in dict.fromkeys(words)}
+    return {w: first[w] for w in sorted(first, key=lambda w: (-weight[w], first[w]))[: min(rare, len(first) // 2)]}
 
-    Of each wording the ``rare`` words with the highest ``weight`` are indexed, each at its first place. A place needs ``votes`` of them (all but one in a short wording), with
-    no more than ``slack`` words put in or left out between. Its score is the share of the indexed words that agree.
+
+def with_licence_texts(split: DataFrame, weight: dict[str, float], wordings: tuple[Wording, ...], rare: int = 24, votes: int = 5, slack: int = 12) -> DataFrame:
+    """Adds ``licensed`` to rows with ``words``: the places of licence texts.
+
+    A place needs ``votes`` indexed words, with no more than ``slack`` words put in or left out between. Its score is the share of the indexed words that agree.
     """
-    postings = []
-    for wording in wordings:
-        words = split_words(wording.text)
-        first = {w: words.index(w) for w in dict.fromkeys(words)}
-        postings.append({w: first[w] for w in sorted(first, key=lambda w: (-weight[w], first[w]))[:rare]})
-
-    def of_wording(wording: Wording, stands: dict[str, int], words: Column, hits: Column) -> Column:
-        names, phrase, whole = sorted(stands), wording.key.split(), split_words(wording.text)
+    index = [postings(wording, weight, rare) for wording in wordings]
+    listed = sorted(set().union(*index))
+    hit = F.transform("words", lambda w, at: F.when(w.isin(listed), F.struct(w.alias("word"), at.alias("at"))))
+    rows = split.withColumn("hits", F.filter(hit, lambda h: h.isNotNull()))
+
+    # each step is a column of its own, as an expression inside a lambda is worked out again for every element
+    def starts(stands: dict[str, int]) -> Column:
+        names, places = F.array(*map(F.lit, stands)), F.array(*map(F.lit, stands.values()))
+        ours = F.filter("hits", lambda h: h["word"].isin(list(stands)))
+        found = F.transform(ours, lambda h: h["at"] - F.get(places, F.array_position(names, h["word"]).cast("int") - 1))
+        return F.when(F.size("hits") >= votes, F.array_sort(found)).otherwise(F.array().cast("array<int>"))
+
+    def reach(start: str, many: int):
+        return lambda s, i: F.coalesce(F.get(start, i + (many - 1)) - s <= slack, F.lit(False))
+
+    each = range(len(index))
+    rows = rows.withColumns({f"start{k}": starts(index[k]) for k in each})
+    rows = rows.withColumns({f"crowd{k}": F.filter(f"start{k}", reach(f"start{k}", votes)) for k in each})
+
+    def places(k: int) -> Column:
+        wording, size = wordings[k], len(index[k])
+        phrase, whole, crowd = wording.key.split(), split_words(wording.text), f"crowd{k}"
         ahead = next(i for i in range(len(whole)) if whole[i : i + len(phrase)] == phrase)
-        place = F.array(*(F.lit(stands[w]) for w in names))
-        ours = F.filter(hits, lambda h: h["word"].isin(names))
-        starts = F.array_sort(F.transform(ours, lambda h: h["at"] - F.get(place, F.array_position(F.array(*map(F.lit, names)), h["word"]).cast("int") - 1)))
-        least = min(votes, len(names) - 1)
-        agreeing = lambda many: lambda s, i: F.coalesce(F.get(starts, i + (many - 1)) - s <= slack, F.lit(False))
-        crowded = F.filter(starts, agreeing(least))
         # of starts that follow each other closely, the first stands for all
-        apart = F.filter(crowded, lambda s, i: (i == 0) | (s - F.get(crowded, i - 1) > slack))
-        proven = F.filter(apart, lambda s: _standing(words, phrase, s + ahead, 2 * slack))
-        steps = sorted({least, *(len(names) * part // 4 for part in (1, 2, 3, 4))} - set(range(least)), reverse=True)
-        share = F.coalesce(*(F.when(F.exists(F.transform(starts, agreeing(many)), lambda yes: yes), many / len(names)) for many in steps), F.lit(0.0))
-        return F.transform(proven, lambda s: F.struct(F.lit(wording.label).alias("label"), F.greatest(s, F.lit(0)).alias("word"), F.lit(False).alias("base"), share.alias("score")))
+        apart = F.filter(crowd, lambda s, i: (i == 0) | (s - F.get(crowd, i - 1) > slack))
+        proven = F.filter(apart, lambda s: _standing(F.col("words"), phrase, s + ahead, 2 * slack))
+        agree = lambda s: F.size(F.filter(f"start{k}", lambda other: other.between(s, s + slack)))
+        place = lambda s: F.struct(
+            F.lit(wording.label).alias("label"), F.greatest(s, F.lit(0)).alias("word"), F.lit(False).alias("base"), F.least(agree(s) / size, F.lit(1.0)).alias("score")
+        )
+        return F.when(F.size(crowd) > 0, F.transform(proven, place)).otherwise(F.array().cast(PLACES))
 
-    found = lambda words, hits: F.concat(*(of_wording(w, p, words, hits) for w, p in zip(wordings, postings)))
-    return sorted(set().union(*postings)), found
+    return rows.withColumn("licensed", F.concat(*map(places, each)))
 
 
 def scan(
@@ -130,10 +146,6 @@ def scan(
             ),
         )
 
-    listed, licensed = indexed_places(weight, wordings)
-    at = F.transform("words", lambda w, at: F.when(w.isin(listed), F.struct(w.alias("word"), at.alias("at"))))
-    indexed = split.select("doc_id", "words", positions.alias("rare"), F.filter(at, lambda hit: hit.isNotNull()).alias("hits"))
-    named = F.concat(*(places(n, shift) for n, (shift, _) in zip(notices, anchors)))
-    none = F.array().cast("array<struct<label:string,word:int,base:boolean,score:double>>")
-    found = F.concat(F.when(F.size("rare") > 0, named).otherwise(none), F.when(F.size("hits") > 3, licensed(F.col("words"), F.col("hits"))).otherwise(none))
-    return indexed.select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("places"))
+    indexed = with_licence_texts(split.withColumn("rare", positions), weight, wordings)
+    named = F.when(F.size("rare") > 0, F.concat(*(places(n, shift) for n, (shift, _) in zip(notices, anchors)))).otherwise(F.array().cast(PLACES))
+    return indexed.select("doc_id", F.size("words").cast("long").alias("n_words"), F.concat(named, "licensed").alias("places"))
