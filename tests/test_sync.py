@@ -85,7 +85,8 @@ def test_calendars_after_one_sync(spark, tmp_path):
 def test_event_export_text(spark, tmp_path):
     # Made-up driver with characters that need escaping.
     it = item(1, 0, 42, "2026-07-01T09:00:00+01:00", "2026-07-01T12:00:00Z", name="Ann <A&B>", phone="",
-              registration="", make=None, model="Focus", colour=None, earnings=10.0, paid=12.5)
+              registration="", make=None, model="Focus", colour=None,
+              **{"driver_price.data.formatted": "£12.50", "space_owner_earnings.data.formatted": "£10.00"})
     root = land(spark, str(tmp_path), [it], [])
     row = sync.calendar_event_export(spark, root).first()
     assert row.summary == "Parking space booked" and row.time_zone == "Europe/London"
