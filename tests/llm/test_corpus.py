@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,7 @@ def test_token_store_round_trip(spark, scratch_dir):
     for (doc_id, text), found in zip(sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]), index, strict=True):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
         assert (found.doc_id, found.start, found.n_tokens) == (doc_id, at, len(ids))
+        assert found.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         assert token_store.read_document(spark, path, doc_id)[0].tolist() == ids
         at += len(ids)
 
