@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spacetally.functions import times
 from spacetally.functions.fingerprint import with_fingerprint
 from spacetally.operators import bookings as ops
-from spacetally.operators import drivers, earnings, occupancy, validate
+from spacetally.operators import clashes, drivers, earnings, occupancy, validate
 from spacetally.operators.reports import format_driver_stats
 from spacetally.plans import defaults
 from spacetally.session import staged
@@ -52,6 +52,11 @@ def late_exports(spark: SparkSession, root: str) -> DataFrame:
     return exports.late_exports(Tables(spark, root).snapshots)
 
 
+def double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of current bookings that claim the same space at the same time."""
+    return clashes.double_bookings(current(spark, root))
+
+
 def filter_status(spark: SparkSession, root: str) -> DataFrame:
     return ops.filter_status(current(spark, root))
 

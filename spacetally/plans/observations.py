@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from spacetally.functions import times
 from spacetally.operators import observations as obs
-from spacetally.operators import measured, occupancy
+from spacetally.operators import measured, occupancy, stays
 from spacetally.plans import defaults
 from spacetally.plans.bookings import current
 from spacetally.session import run_dir
-from spacetally.sources import observation_table, sensors
+from spacetally.sources import month_documents, observation_table, sensors
 from spacetally.sources.tables import Tables
 
 
@@ -90,6 +90,22 @@ def measured_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return measured.measured_occupancy(current(spark, root), Tables(spark, root).observations)
 
 
+def parking_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival, departure, plate, booking and overstay of every car that parked."""
+    return stays.parking_stays(current(spark, root), Tables(spark, root).observations)
+
+
+def publish_observation_months(spark: SparkSession, root: str, store: str | None = None, generated_at: str | None = None) -> DataFrame:
+    """Write one document per listing and local month with every event of a usable file once, and list what was written.
+
+    An event goes where its time belongs, whatever month its file is for.
+    """
+    path = store or run_dir(spark, "observation_months")
+    stamp = generated_at or dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
+    month_documents.publish(spark, path, obs.distinct_observations(_counted(spark, root)), stamp)
+    return month_documents.read_published(spark, path)
+
+
 def observation_timeline(
     spark: SparkSession, root: str, first: dt.date = defaults.TIMELINE_FIRST, last: dt.date = defaults.TIMELINE_LAST
 ) -> DataFrame:

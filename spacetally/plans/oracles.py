@@ -667,6 +667,58 @@ SELECT owner_id, day, minutes, ratio, occupied, 'days' AS signal,
   {", ".join(_window_mean("occupied", n) for n in (7, 14, 30, 90))} FROM daily
 """
 
+PARKING_STAYS_SQL = f"""WITH {CURRENT_ROWS},
+live AS (SELECT * FROM ok WHERE active AND st < en),
+seen AS (SELECT DISTINCT ON (id) id, listing_id, observed_at, plate, status IN ('occupied', 'car entering') AS parked FROM observations ORDER BY id),
+marked AS (SELECT *, lead(observed_at) OVER w AS following, parked AND NOT coalesce(lag(parked) OVER w, false) AS arrives
+  FROM seen WINDOW w AS (PARTITION BY listing_id ORDER BY observed_at, id)),
+numbered AS (SELECT *, sum(CAST(arrives AS INT)) OVER (PARTITION BY listing_id ORDER BY observed_at, id) AS stay FROM marked),
+stays AS (SELECT listing_id, stay, arg_min(id, (observed_at, id)) AS arrival_id, min(observed_at) AS arrival,
+    arg_max(struct_pack(f := following), (observed_at, id)).f AS departure,
+    arg_min(plate, (observed_at, id)) FILTER (WHERE plate IS NOT NULL) AS plate, count(*) AS observations
+  FROM numbered WHERE parked GROUP BY ALL),
+matched AS (SELECT n.listing_id, n.stay, l.snapshot_id, l.pos, l.id AS booking_id, l.en,
+    row_number() OVER (PARTITION BY n.listing_id, n.stay ORDER BY n.observed_at, n.id, l.st, l.pos, l.snapshot_id) AS r
+  FROM numbered n JOIN live l ON n.listing_id = l.listing_id AND l.st <= n.observed_at AND n.observed_at < l.en WHERE n.parked),
+whole AS (SELECT s.*, m.snapshot_id, m.pos, m.booking_id, m.en FROM stays s LEFT JOIN (SELECT * FROM matched WHERE r = 1) m USING (listing_id, stay)),
+edges AS (SELECT w.arrival_id, w.en AS moment FROM whole w WHERE en < departure UNION SELECT arrival_id, departure FROM whole WHERE en < departure
+  UNION SELECT w.arrival_id, unnest([l.st, l.en]) FROM whole w JOIN live l ON w.listing_id = l.listing_id AND l.st < w.departure AND l.en > w.en),
+gaps AS (SELECT arrival_id, moment, lead(moment) OVER (PARTITION BY arrival_id ORDER BY moment) AS until FROM edges),
+free AS (SELECT g.arrival_id, sum(epoch_us(g.until) - epoch_us(g.moment)) / 60000000.0 AS minutes FROM gaps g JOIN whole w USING (arrival_id)
+  WHERE g.moment >= w.en AND g.until <= w.departure
+    AND NOT EXISTS (SELECT 1 FROM live l WHERE l.listing_id = w.listing_id AND l.st <= g.moment AND l.en >= g.until) GROUP BY ALL)
+SELECT listing_id, arrival_id, arrival, departure, plate, observations, snapshot_id, pos, booking_id,
+  CASE WHEN snapshot_id IS NOT NULL AND departure IS NOT NULL THEN coalesce(minutes, 0.0) END::DOUBLE AS overstay
+FROM whole LEFT JOIN free USING (arrival_id)
+"""
+
+PUBLISH_OBSERVATION_MONTHS_SQL = """
+WITH events AS (SELECT DISTINCT o.id, o.listing_id, o.observed_at, o.plate,
+    strftime(timezone('Europe/London', o.observed_at), '%Y-%m') AS month
+  FROM observations o JOIN sensor_files f USING (file_id)
+  WHERE f.schema_version = 1 AND regexp_full_match(f.month, '[0-9]{4}-[0-9]{2}') AND suffix(f.path, '/' || f.month || '.json'))
+SELECT listing_id, month, 'observations/' || listing_id || '/' || month || '.json' AS path, count(*) AS observations,
+  arg_min(id, (observed_at, id)) AS first_id, arg_max(id, (observed_at, id)) AS last_id, count(plate) AS plates
+FROM events GROUP BY ALL
+"""
+
+SPACE_STATUS_STREAM_SQL = """
+WITH newest AS (SELECT DISTINCT ON (listing_id) * FROM observations ORDER BY listing_id, observed_at DESC, id DESC),
+earlier AS (SELECT DISTINCT ON (o.listing_id) o.* FROM observations o JOIN newest n ON o.listing_id = n.listing_id AND o.status <> n.status
+  ORDER BY o.listing_id, o.observed_at DESC, o.id DESC)
+SELECT n.listing_id, n.id AS event_id, n.status, n.observed_at, n.plate, e.status AS previous_status, e.observed_at AS previous_at
+FROM newest n LEFT JOIN earlier e USING (listing_id)
+"""
+
+DOUBLE_BOOKINGS_SQL = f"""WITH {CURRENT_ROWS},
+last_rows AS (SELECT * FROM ok WHERE id IS NULL UNION ALL
+  SELECT o.* FROM ok o JOIN (SELECT snapshot_id, id, max(pos) AS pos FROM cur WHERE id IS NOT NULL GROUP BY ALL) USING (snapshot_id, id, pos)),
+live AS (SELECT DISTINCT listing_id, snapshot_id, pos, id, st, en FROM last_rows WHERE active AND st < en)
+SELECT a.listing_id, a.snapshot_id, a.pos, a.id AS booking_id, b.snapshot_id AS other_snapshot_id, b.pos AS other_pos, b.id AS other_booking_id,
+  greatest(a.st, b.st) AS clash_start, least(a.en, b.en) AS clash_end
+FROM live a JOIN live b ON a.listing_id = b.listing_id AND a.st < b.en AND b.st < a.en AND (a.st, a.snapshot_id, a.pos) < (b.st, b.snapshot_id, b.pos)
+"""
+
 ORACLES: dict[str, str] = {
     "latest_snapshots": LATEST_SNAPSHOTS_SQL,
     "filter_status": FILTER_STATUS_SQL,
@@ -724,4 +776,8 @@ ORACLES: dict[str, str] = {
     "observation_timeline": OBSERVATION_TIMELINE_SQL,
     "format_report": FORMAT_REPORT_SQL,
     "occupancy_by_owner": OCCUPANCY_BY_OWNER_SQL,
+    "parking_stays": PARKING_STAYS_SQL,
+    "publish_observation_months": PUBLISH_OBSERVATION_MONTHS_SQL,
+    "space_status_stream": SPACE_STATUS_STREAM_SQL,
+    "double_bookings": DOUBLE_BOOKINGS_SQL,
 }

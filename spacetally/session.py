@@ -74,6 +74,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a place where nothing is yet, making the folders above it."""
+    fs, old = _fs(spark, source)
+    _, new = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/spacetally/{job}/{uuid.uuid4().hex}"

@@ -62,6 +62,39 @@ def export_items(pages: DataFrame) -> DataFrame:
     )
 
 
+def run_checks(pages: DataFrame) -> DataFrame:
+    """One row per fetch run that says whether it got everything.
+
+    ``pages`` it has, how many numbers up to its last page are ``missing``, ``unusable`` pages (without an item array), ``items`` with repeats, the
+    greatest ``declared`` total in the pages' ``meta``, and ``complete``: nothing missing or unusable, and no fewer items than declared.
+    """
+    body = F.try_parse_json("body")
+    read = pages.select(
+        "fetch_id", "page_no", "owner_id", "fetched_at", F.size(page_items(body)).alias("size"),
+        _member(body, "meta.total", "BIGINT", "bigint").alias("declared"),
+    )
+    none = F.col("size").isNull() | (F.col("size") < 0)
+    numbers = F.count_distinct(F.when(F.col("page_no") >= 1, F.col("page_no")))
+    runs = read.groupBy("fetch_id").agg(
+        F.min_by("owner_id", "page_no").alias("owner_id"), F.min_by("fetched_at", "page_no").alias("fetched_at"),
+        F.count(F.lit(1)).alias("pages"), (F.greatest(F.max("page_no"), F.lit(0)) - numbers).alias("missing"),
+        F.count_if(none).alias("unusable"), F.sum(F.when(none, 0).otherwise(F.col("size"))).alias("items"), F.max("declared").alias("declared"),
+    )
+    enough = F.coalesce(F.col("items") >= F.col("declared"), F.lit(True))
+    return runs.withColumn("complete", (F.col("missing") == 0) & (F.col("unusable") == 0) & enough)
+
+
+def objection(checked: DataFrame) -> DataFrame:
+    """Why each run of ``run_checks`` that isn't complete may not be used, in words."""
+    said = F.concat_ws(
+        ", ",
+        F.when(F.col("missing") > 0, F.format_string("%d pages missing", "missing")),
+        F.when(F.col("unusable") > 0, F.format_string("%d pages unusable", "unusable")),
+        F.when(F.col("items") < F.col("declared"), F.format_string("%d of %d items", "items", "declared")),
+    )
+    return checked.filter(~F.col("complete")).withColumn("reason", said)
+
+
 def fetch_runs(pages: DataFrame, items: DataFrame) -> DataFrame:
     """One row per fetch run: owner_id, fetched_at (from its pages), total items (0 allowed),
     and the integer ids of its first and last item."""

@@ -20,6 +20,10 @@ from spacetally.sources import versioned
 
 RUNS = "fetch_id bigint, owner_id bigint, fetched_at timestamp, total bigint, landing int"
 ITEMS = "fetch_id bigint, owner_id bigint, fetched_at timestamp, total bigint, pos bigint, id bigint, status string, item string, landing int"
+SET_ASIDE = (
+    "fetch_id bigint, owner_id bigint, fetched_at timestamp, pages bigint, missing bigint, unusable bigint, items bigint, declared bigint, "
+    "complete boolean, reason string"
+)
 RUN = ("fetch_id", "owner_id", "fetched_at", "total")
 COPY = ("fetch_id", "landing")
 
@@ -69,3 +73,17 @@ def write_runs(spark: SparkSession, store: str, pages: DataFrame, items: DataFra
     latest = versioned.write_buckets(spark, store, run, before, tables, "owner_id", touched)
     versioned.publish(spark, store, before, archive | latest)
     return spark.read.parquet(f"{store}/{run}/archive_runs").drop("landing")
+
+
+def set_aside(spark: SparkSession, store: str, runs: DataFrame) -> None:
+    """Note runs (the columns of ``SET_ASIDE``) that were not landed, beside those noted before."""
+    before = versioned.current(spark, store)
+    run = versioned.new_run(before)
+    runs.write.parquet(f"{store}/{run}/set_aside")
+    noted = before.folders.get("set_aside", {}) | {str(before.version + 1): f"{run}/set_aside"}
+    versioned.publish(spark, store, before, {"set_aside": noted})
+
+
+def read_set_aside(spark: SparkSession, store: str) -> DataFrame:
+    """Runs that were not landed, with the reason. A run that was checked several times has equal rows once."""
+    return versioned.read(spark, store, versioned.current(spark, store), "set_aside", SET_ASIDE).distinct()

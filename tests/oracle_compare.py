@@ -9,10 +9,10 @@ import os
 import duckdb
 
 from spacetally.plans import bookings, changes, dashboard, fetch, observations, sync
-from spacetally.streaming import bins, refresh
+from spacetally.streaming import bins, board, refresh
 
 TABLES = ("snapshots", "booking_items", "sensor_files", "observations", "calendar_events", "landed_pages")
-MODULES = (bookings, observations, sync, fetch, changes, dashboard, bins, refresh)
+MODULES = (bookings, observations, sync, fetch, changes, dashboard, bins, board, refresh)
 
 
 def job(name):
