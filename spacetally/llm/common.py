@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +53,19 @@ def text_pieces(texts: pa.Array, size: int = 1 << 20, overlap: int = 0) -> Itera
         row = until
 
 
+def releasing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task``, a function for ``mapInArrow``, that gives memory back at its end.
+
+    Arrow keeps freed memory for reuse, and Python workers live on between tasks, where the executor's other work needs it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers so that every bit depends on all input bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

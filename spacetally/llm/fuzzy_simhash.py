@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spacetally.llm.common import shuffle_partitions
+from spacetally.llm.common import releasing, shuffle_partitions
 from spacetally.llm.components import connected_components
 from spacetally.session import staged
 
@@ -207,10 +207,10 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, crowd: int = CRO
     if distance not in (0, 2, MAX_DISTANCE):
         raise ValueError("distance must be 0, 2 or 4")
     spark = prints.sparkSession
-    keyed = prints.select("fingerprint", "doc").mapInArrow(_keys, "key long, fingerprint long, doc long")
+    keyed = prints.select("fingerprint", "doc").mapInArrow(releasing(_keys), "key long, fingerprint long, doc long")
     link = _linker(distance, crowd)
     ordered = keyed.repartition("key").sortWithinPartitions("key")
-    found = staged(spark, ordered.mapInArrow(link, "a long, b long, fingerprint long").distinct())
+    found = staged(spark, ordered.mapInArrow(releasing(link), "a long, b long, fingerprint long").distinct())
     links, crowds = found.where("b is not null").select("a", "b"), found.where("b is null")
     if crowds.isEmpty():
         return links

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spacetally.llm import elias_fano
+from spacetally.llm.common import releasing
 
 CODE = "struct<count: long, width: int, low: binary, high: binary, samples: binary>"
 BLOCK = f"part int, block int, id_bytes int, tokens binary, n_tokens long, ends {CODE}, first_id long, last_id long, ids {CODE}"
@@ -149,7 +150,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, b
     with open(tokenizer_file, encoding="utf-8") as f:
         pack = _packer(f.read(), end_id, block_tokens)
     ordered = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(pack, BLOCK).write.parquet(path)
+    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(releasing(pack), BLOCK).write.parquet(path)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
