@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from spacetally.operators import occupancy
 from spacetally.plans import bookings
 from tests.builders import export, item
 
@@ -182,3 +183,16 @@ def test_until_clips_open_ended_bookings(spark, tmp_path):
     clipped = {r.day: r.minutes for r in bookings.daily_occupancy(spark, root, until=dt.date(2026, 1, 20)).collect()}
     assert max(full) == dt.date(2099, 12, 31) and max(clipped) == dt.date(2026, 1, 20)
     assert all(full[d] == m for d, m in clipped.items())
+
+
+def test_merging_reads_intervals_off_sorted_segments(spark):
+    at = lambda text: dt.datetime.fromisoformat(f"2026-03-02T{text}")
+    # made up for the test: nested, touching, repeated and separate pieces of one day
+    pieces = [("09:00", "12:00"), ("10:00", "11:00"), ("12:00", "13:00"), ("15:00", "16:00"), ("15:00", "16:00"), ("20:00", "21:00")]
+    rows = [(7, dt.date(2026, 3, 2), at(a), at(b), 1, i) for i, (a, b) in enumerate(pieces)]
+    segments = spark.createDataFrame(rows, "listing_id long, day date, seg_start timestamp_ntz, seg_end timestamp_ntz, snapshot_id long, pos long")
+    merged = occupancy.merge_intervals(segments)
+    assert [(r.start, r.end, r.minutes, r.parts) for r in merged.orderBy("start").collect()] == [
+        (at("09:00"), at("13:00"), 240.0, 3), (at("15:00"), at("16:00"), 60.0, 2), (at("20:00"), at("21:00"), 60.0, 1)]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "REPARTITION_BY_NUM" in plan  # neither a second copy of the rows in memory nor joined partitions
