@@ -144,3 +144,11 @@ def test_raw_month_files(spark, tmp_path):
     kept = counted_observations(obs, valid_files(files)).collect()
     assert sorted((r.id, r.listing_id, r.month) for r in kept) == [(1, 5, "2026-03"), (2, 5, "2026-03")]
     assert [r.observed_at for r in kept if r.id == 2] == [dt.datetime(2026, 3, 31, 23, 30, 0, 500000)]
+
+
+def test_markers_and_stays_keep_little_in_one_task(spark, sf001):
+    markers = plans.timeline_markers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in markers  # matches are sorted in small partitions
+    stays = plans.parking_stays(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    relations = [line for line in stays.splitlines() if "Relation" in line and "vehicle_description" in line]
+    assert len(relations) <= 1  # only for the days observed: the stays are stored, not worked out twice
