@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from spacetally.functions.times import MICROS_PER_MINUTE
 from spacetally.operators.measured import PARKED
 from spacetally.operators.observations import booking_days, contains, distinct_observations, with_utc_day
+from spacetally.session import dealt, stored
 
 _SEEN = "struct(observed_at, id)"
 
 
 def numbered_by_stay(observations: DataFrame) -> DataFrame:
-    """Parked observations and the one that ends each stay, with ``parked`` and the 1-based ``stay`` of their listing."""
+    """Parked observations and the one that ends each stay, with ``parked`` and the 1-based ``stay`` of their listing.
+
+    ``day`` is the UTC day of an observation."""
     parked = F.coalesce(F.col("status").isin(*PARKED), F.lit(False))
-    rows = with_utc_day(observations).select("listing_id", "day", "id", "observed_at", "plate", parked.alias("parked"))
+    rows = observations.select("listing_id", "day", "id", "observed_at", "plate", parked.alias("parked"))
     in_day = Window.partitionBy("listing_id", "day").orderBy("observed_at", "id")
     rows = rows.withColumn("before", F.lag("parked").over(in_day))
     days = rows.groupBy("listing_id", "day").agg(
@@ -69,19 +72,24 @@ def parking_stays(bookings: DataFrame, observations: DataFrame) -> DataFrame:
     counts the minutes from that booking's end to the departure in which no booking of the listing runs; it is null without booking or departure.
     Repeated observations count once.
     """
-    seen = distinct_observations(observations)
-    rows, days = numbered_by_stay(seen), booking_days(bookings, seen)
-    o, b = rows.filter("parked").alias("o"), days.alias("b")
-    match = F.struct("o.observed_at", "o.id", "b.start", "b.pos", "b.snapshot_id", "b.booking_id", "b.end")
-    inside = o.join(b, contains(o, b)).select("o.listing_id", "o.stay", match.alias("match"))
+    place = ["listing_id", "day"]
+    seen = distinct_observations(dealt(with_utc_day(observations), *place), ["observed_at", "status", "plate"], [*place, "id"])
+    o, days = numbered_by_stay(seen).alias("o"), booking_days(bookings, observations)
+    b = days.alias("b")
+    match = F.when(F.col("b.start").isNotNull(), F.struct("o.observed_at", "o.id", "b.start", "b.pos", "b.snapshot_id", "b.booking_id", "b.end"))
+    # Back to one row for each observation where the join has dealt them out, so they are numbered and shuffled once.
+    rows = o.join(b, contains(o, b) & F.col("o.parked"), "left").groupBy("o.listing_id", "o.day", "o.id").agg(
+        *(F.min(f"o.{c}").alias(c) for c in ("observed_at", "plate", "parked", "stay")), F.min(match).alias("match")
+    )
     parked = F.col("parked")
-    stays = rows.drop("day").unionByName(inside, allowMissingColumns=True).groupBy("listing_id", "stay").agg(
+    stays = rows.groupBy("listing_id", "stay").agg(
         F.min(F.when(parked, F.expr(_SEEN))).alias("first"),
         F.min(F.when(~parked, F.col("observed_at"))).alias("departure"),
         F.min(F.when(parked & F.col("plate").isNotNull(), F.struct("observed_at", "id", "plate"))).alias("read"),
         F.count_if(parked).alias("observations"),
         F.min("match").alias("match"),
     ).withColumn("arrival_id", F.col("first.id"))
+    stays = stored(observations.sparkSession, stays)  # read twice below, found once
     beyond = F.greatest(F.unix_micros("departure") - F.unix_micros("match.end"), F.lit(0)) - F.coalesce("booked", F.lit(0))
     known = F.col("match").isNotNull() & F.col("departure").isNotNull()
     return stays.join(_booked_after(stays, days), ["listing_id", "arrival_id"], "left").select(
