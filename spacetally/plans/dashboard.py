@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spacetally.functions import times
 from spacetally.operators import dashboard, validate
 from spacetally.plans import defaults
-from spacetally.session import run_dir, staged
+from spacetally.session import run_dir, stored
 from spacetally.sources import exports
 from spacetally.sources.tables import Tables
 
@@ -29,15 +29,15 @@ def dashboard_inputs(
     """(newest export per owner, its current bookings, violations of its items).
 
     Every section leaves out only what it can't read itself, as the flat reports do, so a booking
-    without a title still counts. The current rows feed every section, so they are staged once in the
-    shared checkpoint folder.
+    without a title still counts. The current rows feed every section, so they are stored once in the
+    shared folder, and each reads its own columns only.
     """
     latest = exports.latest_exports(snapshots)
     chosen = items.join(latest.select("snapshot_id"), "snapshot_id", "left_semi")
     found = validate.violations(chosen)
     if strict:
         validate.require_valid(found)
-    return latest, staged(spark, exports.current_bookings(snapshots, chosen)), found
+    return latest, stored(spark, exports.current_bookings(snapshots, chosen)), found
 
 
 def _inputs(spark: SparkSession, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -65,20 +65,20 @@ def read_all(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(f"{path}/documents").withColumn("file", F.col("_metadata.file_path"))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, listed: DataFrame | None = None) -> DataFrame:
     """Published documents, one row per owner. Those of another version and unreadable ones are left out; ``rejected_documents`` lists them."""
     good = F.col("unreadable").isNull() & F.coalesce(F.col("schemaVersion") == dashboard.SCHEMA_VERSION, F.lit(False))
     known = F.when(F.to_json("driverHighlights") != "{}", F.col("driverHighlights"))
-    found = read_all(spark, path).filter(good).drop("unreadable", "file").withColumn("driverHighlights", known)
+    found = (listed or read_all(spark, path)).filter(good).drop("unreadable", "file").withColumn("driverHighlights", known)
     return found.select("owner_id", *[c for c in found.columns if c != "owner_id"])
 
 
-def rejected_documents(spark: SparkSession, path: str) -> DataFrame:
+def rejected_documents(spark: SparkSession, path: str, listed: DataFrame | None = None) -> DataFrame:
     """Documents that ``read_documents`` leaves out: owner_id, file, reason and the start of the unreadable text."""
     reason = F.when(F.col("unreadable").isNotNull(), F.lit("unreadable")).when(F.col("schemaVersion").isNull(), F.lit("no version")).when(
         F.col("schemaVersion") != dashboard.SCHEMA_VERSION, F.concat(F.lit("version "), F.col("schemaVersion").cast("string"))
     )
-    found = read_all(spark, path).select("owner_id", "file", reason.alias("reason"), F.left("unreadable", F.lit(200)).alias("text"))
+    found = (listed or read_all(spark, path)).select("owner_id", "file", reason.alias("reason"), F.left("unreadable", F.lit(200)).alias("text"))
     return found.filter(F.col("reason").isNotNull())
 
 
@@ -103,16 +103,14 @@ def export_to_dashboard(
     """Validate each owner's newest export, compute every section, write the section tables
     and one document per owner; return a manifest per owner (rows, violations, path)."""
     path = out or run_dir(spark, "dashboards")
-    latest, cur, found = _documents(spark, root, path, as_of, strict)
-    sections = {
-        "bookings": dashboard.booking_section(cur),
-        "drivers": dashboard.driver_section(cur),
-        "vehicles": dashboard.vehicle_section(cur),
-        "earnings_series": dashboard.earnings_points(cur),
-        "occupancy_series": dashboard.occupancy_points(cur),
-    }
-    for name, rows in sections.items():
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("owner_id").parquet(f"{path}/sections/{name}")
+    latest, cur, found = _inputs(spark, root, strict)
+    # Each section is computed once, for the documents and its table. An owner's rows meet before they are written, else every task
+    # would write a file for every owner.
+    lists = {name: stored(spark, rows) for name, rows in dashboard.sections(cur).items()}
+    write_documents(dashboard.fragments(latest, cur, as_of, generated_at(as_of), lists), path)
+    for name, rows in lists.items():
+        writer = rows.hint("rebalance", "owner_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("owner_id").parquet(f"{path}/sections/{name}")
     invalid = found.select("snapshot_id", "pos").distinct().groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("invalid"))
     written = cur.groupBy("owner_id").agg(F.count_if(F.col("start").isNotNull() & F.col("end").isNotNull()).alias("bookings"))
     return latest.select("owner_id", "snapshot_id").join(invalid, "snapshot_id", "left").join(written, "owner_id", "left").select(
@@ -125,7 +123,8 @@ def export_to_dashboard(
 
 def read_sections(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Every section of the published documents as its own table keyed by owner_id, and the rejected documents."""
-    docs = read_documents(spark, path)
+    listed = read_all(spark, path)  # finding every owner's file takes long, so it is done once
+    docs = read_documents(spark, path, listed)
     series = F.array(*(F.struct(F.lit(p).alias("period"), F.col(f"earnings.periods.{p}").alias("points")) for p in times.PERIODS))
     return {
         "summary": docs.select("owner_id", "summary.*"),
@@ -139,7 +138,7 @@ def read_sections(spark: SparkSession, path: str) -> dict[str, DataFrame]:
         "occupancy_minutes": docs.select("owner_id", F.inline("occupancy.minutes")),
         "occupancy_days": docs.select("owner_id", F.inline("occupancy.days")),
         "highlights": docs.filter(F.col("driverHighlights").isNotNull()).select("owner_id", "driverHighlights.*"),
-        "rejected": rejected_documents(spark, path),
+        "rejected": rejected_documents(spark, path, listed),
     }
 
 

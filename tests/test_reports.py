@@ -160,3 +160,16 @@ def test_section_tables_hold_flat_rows(spark, tmp_path):
     assert points == doc.earnings.periods.day
     plan = dashboard_ops.booking_section(bookings.current(spark, str(tmp_path / "in")))._jdf.queryExecution().optimizedPlan().toString()
     assert "collect_list" not in plan
+
+
+def test_each_owner_has_one_file_in_a_section_table(spark, tmp_path):
+    rows = [item(1, i, i, f"2026-01-{10 + i}T09:00:00Z", f"2026-01-{10 + i}T11:00:00Z", driver_id=i) for i in range(12)]
+    root, out, joined = export(spark, str(tmp_path / "in"), rows), tmp_path / "out", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")  # as with large tables, where no task has all rows
+    try:
+        dashboard.export_to_dashboard(spark, root, out=str(out))
+    finally:
+        spark.conf.set(joined, before)
+    for name in ("bookings", "drivers", "vehicles", "earnings_series", "occupancy_series"):
+        assert len(list((out / "sections" / name).glob("owner_id=1/*.parquet"))) == 1
