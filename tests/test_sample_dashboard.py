@@ -8,7 +8,9 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from spacetally.operators import occupancy
 from spacetally.plans import bookings, dashboard
 from tests.builders import export, item
 
@@ -127,3 +129,12 @@ def test_document_holds_the_reports(spark, root):
 def test_published_earnings_equal_the_report(spark, root):
     report = bookings.earnings_by_period(spark, root).select("owner_id", "period", "period_start", "value")
     assert sorted(dashboard.published_earnings(spark, root).collect()) == sorted(report.collect())
+
+
+def test_occupied_days_are_not_broadcast(spark):
+    day = F.date_add(F.lit("2026-03-01").cast("date"), F.col("id").cast("int")).alias("day")
+    spine = spark.range(4).select(F.lit(1).alias("listing_id"), day)
+    merged = spark.range(1, 3).select(F.lit(1).alias("listing_id"), day, F.lit(720.0).alias("minutes"))
+    daily = occupancy.daily_occupancy(spine, merged)
+    assert [r.minutes for r in daily.orderBy("day").collect()] == [0.0, 720.0, 720.0, 0.0]
+    assert "Broadcast" not in daily._jdf.queryExecution().executedPlan().toString()
