@@ -23,6 +23,10 @@ from spacetally.sources import exports
 from spacetally.sources.tables import Tables
 
 
+#: What no section shows or reckons with.
+UNUSED = ("item_owner_id", "type", "timezone", "photos", "infinite", "auto_pay", "ev_charging", "driver_price", "space_owner_earnings", "end_text")
+
+
 def dashboard_inputs(
     spark: SparkSession, snapshots: DataFrame, items: DataFrame, strict: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -37,7 +41,7 @@ def dashboard_inputs(
     found = validate.violations(chosen)
     if strict:
         validate.require_valid(found)
-    return latest, stored(spark, exports.current_bookings(snapshots, chosen)), found
+    return latest, stored(spark, exports.current_bookings(snapshots, chosen).drop(*UNUSED)), found
 
 
 def _inputs(spark: SparkSession, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -108,7 +112,7 @@ def export_to_dashboard(
     # would write a file for every owner.
     lists = {name: stored(spark, rows) for name, rows in dashboard.sections(cur).items()}
     write_documents(dashboard.fragments(latest, cur, as_of, generated_at(as_of), lists), path)
-    for name, rows in lists.items():
+    for name, rows in (lists | {"occupancy_series": dashboard.occupancy_points(lists["occupancy_series"])}).items():
         writer = rows.hint("rebalance", "owner_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("owner_id").parquet(f"{path}/sections/{name}")
     invalid = found.select("snapshot_id", "pos").distinct().groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("invalid"))

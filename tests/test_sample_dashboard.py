@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from spacetally.operators import dashboard as sections
 from spacetally.operators import occupancy
 from spacetally.plans import bookings, dashboard
 from tests.builders import export, item
@@ -138,3 +139,26 @@ def test_occupied_days_are_not_broadcast(spark):
     daily = occupancy.daily_occupancy(spine, merged)
     assert [r.minutes for r in daily.orderBy("day").collect()] == [0.0, 720.0, 720.0, 0.0]
     assert "Broadcast" not in daily._jdf.queryExecution().executedPlan().toString()
+
+
+def test_years_of_a_stay_cost_few_rows(spark, tmp_path):
+    stays = [
+        ("2026-01-05T10:00:00Z", "2031-03-01T09:00:00Z"),
+        ("2027-01-01T00:00:00Z", "2027-12-31T12:00:00Z"),  # within the first
+        ("2031-01-10T08:00:00Z", "2032-06-01T00:00:00Z"),  # begins in the first
+        ("2032-06-01T00:00:00Z", "2032-11-20T07:00:00Z"),  # follows at once
+        ("2033-02-01T08:00:00Z", "2033-02-01T20:00:00Z"),
+        ("2033-02-03T00:00:00Z", "2033-05-06T00:00:00Z"),
+    ]
+    cur = bookings.current(spark, export(spark, str(tmp_path / "long"), [item(1, i, i, *stay) for i, stay in enumerate(stays)]))
+    by = ["owner_id"]
+    merged = occupancy.merge_intervals(occupancy.day_segments(cur, keys=by), by)
+    daily = occupancy.rolling_occupancy(occupancy.daily_occupancy(occupancy.date_spine(cur, by), merged, by), by)
+    runs = sections.occupancy_runs(cur)
+    points = sections.occupancy_points(runs).selectExpr("owner_id", "cast(date as date) day", "signal", "`7` w7", "`14` w14", "`30` w30", "`90` w90")
+    assert daily.count() == 2 * 2679 and sorted(points.collect(), key=str) == sorted(daily.collect(), key=str)
+    assert occupancy.day_segments(cur, keys=by, steady=False).count() < 500 and runs.count() < 800
+    doc = dashboard.build_dashboard(spark, str(tmp_path / "long")).first()
+    assert [p.date for p in doc.occupancy.days] == [str(r.day) for r in daily.filter("signal = 'days'").orderBy("day").collect()]
+    backwards = export(spark, str(tmp_path / "backwards"), [item(1, 0, 1, "2027-01-05T10:00:00Z", "2026-01-05T10:00:00Z")])
+    assert sections.occupancy_runs(bookings.current(spark, backwards)).count() == 0
